@@ -370,6 +370,34 @@ def evaluation_by_aircraft(spark: SparkSession, folder: str) -> DataFrame:
     return ME.evaluation_by_aircraft(matrix(spark, folder))
 
 
+STAGES = ("prepare", "train", "score")
+
+
+def run_all(spark: SparkSession, folder: str, out: str | None = None,
+            stage: str | None = None) -> DataFrame:
+    """Prepare, train and score in order, or one ``stage`` alone from the saved previous output.
+
+    ``prepare`` stores ``out/matrix`` and ``out/export``; ``train`` reads ``out/matrix`` and
+    stores ``out/model`` and ``out/metrics``; ``score`` loads ``out/model`` once and stores one
+    answer per request in ``out/answers``. Each stage replaces its previous output. Returns the
+    stored answers.
+    """
+    if stage is not None and stage not in STAGES:
+        raise ValueError(f"unknown stage {stage!r}; expected one of {STAGES}")
+    out = out or new_workspace(spark, "run")
+    if stage in (None, "prepare"):
+        prepare_matrix(spark, folder, out)
+    if stage in (None, "train"):
+        metrics = MO.train_and_evaluate(M.read_matrix(spark, f"{out}/matrix"), f"{out}/model")
+        metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    if stage in (None, "score"):
+        model = MO.load_model(f"{out}/model")
+        answers = S.score_requests(T.requests(spark, folder), T.sensor_readings(spark, folder),
+                                   T.utilization(spark, folder), model)
+        answers.write.mode("overwrite").parquet(f"{out}/answers")
+    return spark.read.parquet(f"{out}/answers")
+
+
 def train(spark: SparkSession, folder: str, out: str) -> DataFrame:
     """Prepare the matrix under ``out``, train on it, save ``out/model`` and ``out/metrics``."""
     stored = prepare_matrix(spark, folder, out)
