@@ -18,13 +18,10 @@ HORIZON_DAYS = 7
 SPLIT_SALT = 1504010
 TRAIN_BUCKETS = 70
 
-# A reading day: yyyy-mm-dd at the start of the text, followed by nothing, a space or T.
-DAY_AT_START = r"^(\d{4}-\d{2}-\d{2})(?:[ T]|$)"
 # A full reading time: yyyy-mm-dd hh:mm:ss with a space or T in between, nothing else.
-FULL_TIME = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})$"
+FULL_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}$"
 # A decimal number with optional sign and exponent, or one of the special float words.
-NUMBER = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
-FLOAT_WORD = r"^[+-]?(?i:nan|inf|infinity)$"
+NUMBER_OR_WORD = r"^[+-]?(?:(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan|inf|infinity))$"
 # A requested day: four-digit year, one- or two-digit month and day, nothing before or after.
 REQUEST_DAY = r"^\d{4}-\d{1,2}-\d{1,2}$"
 
@@ -41,25 +38,28 @@ def aircraft_from_file_name(file_name: Column | str) -> Column:
 def reading_day(text: Column | str) -> Column:
     """The calendar day written at the start of a reading time, or NULL.
 
-    The written day is kept as it is, independent of the session time zone; an impossible date
-    such as month 13 gives NULL.
+    The first ten characters must be ``dddd-dd-dd`` followed by nothing, a space or ``T``; an
+    impossible date such as month 13 or 30 February gives NULL. The written day is kept as it is,
+    independent of the session time zone. The shape test uses plain string functions, cheaper per
+    row than a regular expression.
     """
-    day = F.regexp_extract(_col(text), DAY_AT_START, 1)
-    return F.try_to_date(F.nullif(day, F.lit("")), "yyyy-MM-dd")
+    c = _col(text)
+    head = F.substring(c, 1, 10)
+    shaped = (
+        (F.translate(head, "0123456789", "") == F.lit("--"))
+        & (F.length(head) == 10)
+        & (F.substring(c, 5, 1) == F.lit("-"))
+        & (F.substring(c, 8, 1) == F.lit("-"))
+        & F.substring(c, 11, 1).isin("", " ", "T")
+    )
+    return F.when(shaped, head.try_cast("date"))
 
 
 def reading_time(text: Column | str) -> Column:
     """The local reading time (TIMESTAMP_NTZ) of a full yyyy-mm-dd hh:mm:ss text, or NULL."""
     c = _col(text)
-    ok = c.rlike(FULL_TIME)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(c, FULL_TIME, i).cast("int")
-
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), part(6)),
-    )
+    normal = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
+    return F.when(c.rlike(FULL_TIME), normal.try_cast("timestamp_ntz"))
 
 
 def reading_value(text: Column | str) -> Column:
@@ -69,7 +69,7 @@ def reading_value(text: Column | str) -> Column:
     ``#N/A``, ``1,5e1``) gives NULL. Extreme values such as the fault value 9999.0 are kept.
     """
     t = F.trim(_col(text))
-    return F.when(t.rlike(NUMBER) | t.rlike(FLOAT_WORD), t.try_cast("double"))
+    return F.when(t.rlike(NUMBER_OR_WORD), t.try_cast("double"))
 
 
 def is_bad_number(c: Column | str) -> Column:

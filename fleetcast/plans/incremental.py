@@ -24,7 +24,15 @@ from fleetcast.sources.storage import delete_own, path_exists
 LANDED_COLUMNS = ["file_name", "aircraftid", "timeid", "value"]
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
+def _overwrite_partitions(df: DataFrame, path: str, partition_col: str,
+                          one_file_each: bool = True) -> None:
+    """Replace the partitions present in ``df``; with ``one_file_each`` each is one file.
+
+    One file per partition suits day-keyed tables, whose days hold one row per aircraft; landed
+    lines keep the writing tasks' parallelism, since one delivery can be arbitrarily large.
+    """
+    if one_file_each:
+        df = df.repartition(partition_col)
     (df.write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col)
@@ -91,7 +99,8 @@ def land_files(
     new = delivered.select("file_name").distinct().join(
         landed_files(spark, log_path, except_run=run), "file_name", "left_anti")
     lines = typed_readings(readings.join(new, "file_name", "left_semi")).select(*LANDED_COLUMNS)
-    _overwrite_partitions(lines.withColumn("run", F.lit(run)), table_path, "run")
+    _overwrite_partitions(lines.withColumn("run", F.lit(run)), table_path, "run",
+                          one_file_each=False)
     _overwrite_partitions(new.withColumn("run", F.lit(run)), log_path, "run")
     return spark.read.parquet(log_path).where(F.col("run") == run).select("file_name")
 
@@ -171,7 +180,7 @@ def start_matrix(features: DataFrame, path: str) -> None:
     """Store every distinct feature row with label 0, before any interruption is applied."""
     rows = features.select(*KEY, *KPIS, "sensorvalue").distinct().withColumn(
         "maintenance", F.lit(0).cast("int"))
-    rows.write.mode("overwrite").partitionBy("timeid").parquet(path)
+    rows.repartition("timeid").write.mode("overwrite").partitionBy("timeid").parquet(path)
 
 
 def admitted_matrix(spark: SparkSession, matrix_path: str, schema: StructType,

@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     StructType,
 )
 
-from fleetcast import FEATURES, KEY, KPIS, MATRIX_KEY
+from fleetcast import FEATURES, KEY, KPIS
 from fleetcast.functions.columns import HORIZON_DAYS
 from fleetcast.operators.interruptions import unscheduled_interruptions
 from fleetcast.operators.labels import label_horizon, sensor_kpi_features
@@ -86,8 +86,13 @@ def matrix_as_of(
 
 
 def write_matrix(matrix: DataFrame, path: str) -> None:
-    """Store the matrix with its key as Parquet partitioned by day, replacing the previous one."""
+    """Store the matrix with its key as Parquet partitioned by day, replacing the previous one.
+
+    Rows are first clustered by day so that each day is one file, written by one task; a day holds
+    one row per aircraft, so its size is bounded by the fleet, not by the volume of readings.
+    """
     (matrix.select(*MATRIX_COLUMNS)
+     .repartition("timeid")
      .write.mode("overwrite")
      .partitionBy("timeid")
      .parquet(path))
@@ -121,16 +126,13 @@ def rebuild_matrix_days(
     fresh = training_matrix(readings, utilization, interruptions, horizon)
     fresh = matrix_days(fresh, first, last)
     (fresh.select(*MATRIX_COLUMNS)
+     .repartition("timeid")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("timeid")
      .parquet(path))
 
 
-def key_columns() -> list[str]:
-    return list(MATRIX_KEY)
-
-
 __all__ = [
     "EXPORT_COLUMNS",
     "KEY",
