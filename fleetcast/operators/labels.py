@@ -52,7 +52,7 @@ def label_horizon(
 
     ``maintenance`` is 1 when an event of the aircraft starts from ``timeid`` to
     ``timeid + horizon``. Unless ``keep_event_free`` is set, aircraft without any event (an event
-    with a NULL start counts) are left out, as the original data preparation did.
+    with a NULL start counts) are left out: without any event there is nothing to learn from.
     """
     rows = features.select(*KEY, *KPIS, "sensorvalue").distinct()
     positive = labelled_days(events, horizon).withColumn("_hit", F.lit(1))

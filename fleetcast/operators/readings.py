@@ -17,7 +17,7 @@ from fleetcast.functions.columns import (
     reading_value,
 )
 
-# DuckDB SQL of the typed readings, shared by the reference queries of this module.
+# DuckDB SQL of the typed readings, shared by the SQL statements of this module's results.
 TYPED_READINGS_SQL = r"""
 SELECT file_name,
        substr(file_name, length(file_name) - 9, 6) AS aircraftid,

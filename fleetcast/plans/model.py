@@ -124,7 +124,7 @@ def fit_model(
 ) -> PipelineModel:
     """Fit the indexers on all usable rows and the tree on the training rows.
 
-    The indexers see every row, as the original training step did, so a category present only in
+    The indexers see every row, so a category present only in
     test rows is still known. The tree uses Spark's defaults (gini, depth 5, 32 bins, one row per
     leaf, no minimum gain) unless ``tree_params`` say otherwise.
     """
