@@ -132,7 +132,8 @@ def unmatched_interruptions(interruptions: DataFrame, known: DataFrame) -> DataF
     ``near_match`` is the known registration equal to the entry after trimming surrounding white
     space and upper-casing, or NULL.
     """
-    known = known.select("aircraftid").distinct()
+    # One row per aircraft, used twice below: materialised once instead of recomputed.
+    known = known.select("aircraftid").distinct().checkpoint()
     unmatched = interruptions.join(
         known, interruptions["aircraftregistration"] == known["aircraftid"], "left_anti")
     normal = F.upper(F.regexp_replace("aircraftregistration", r"^\s+|\s+$", ""))

@@ -129,13 +129,13 @@ GROUP BY d.aircraftid, d.timeid
 """
 
 
-def next_event_gap(days: DataFrame, events: DataFrame) -> DataFrame:
-    """Adds ``days_to_next``: days from each row's ``timeid`` to its aircraft's next event day.
+def next_event_gap(rows: DataFrame, events: DataFrame) -> DataFrame:
+    """Adds ``days_to_next`` to ``rows``: days from ``timeid`` to the aircraft's next event day.
 
-    Days and event days of one aircraft are merged into one ordered sequence and the nearest
-    following event is a running minimum over it. The window is partitioned by aircraft and holds
-    one row per distinct day, so its size is bounded by the calendar, not by the volume of
-    readings, whichever aircraft is busiest.
+    The rows and the event days of each aircraft are merged into one ordered sequence and the
+    nearest following event is a running minimum over it, so the rows are computed once and never
+    joined back. The window is partitioned by aircraft; it holds that aircraft's rows (one per day
+    and feature version) and event days, bounded by the calendar, not by the volume of readings.
     """
     ev = (
         events.where(F.col("startday").isNotNull())
@@ -143,20 +143,21 @@ def next_event_gap(days: DataFrame, events: DataFrame) -> DataFrame:
                 F.col("startday").alias("timeid"))
         .distinct()
         .withColumn("_event_day", F.col("timeid"))
+        .withColumn("_is_row", F.lit(False))
     )
-    keys = days.select(*KEY).distinct().withColumn("_event_day", F.lit(None).cast("date"))
-    merged = keys.withColumn("_is_day", F.lit(True)).unionByName(
-        ev.withColumn("_is_day", F.lit(False)))
+    tagged = rows.withColumn("_event_day", F.lit(None).cast("date")).withColumn(
+        "_is_row", F.lit(True))
+    merged = tagged.unionByName(ev, allowMissingColumns=True)
     following = (
         Window.partitionBy("aircraftid").orderBy("timeid")
         .rangeBetween(Window.currentRow, Window.unboundedFollowing)
     )
-    gaps = (
+    return (
         merged.withColumn("_next", F.min("_event_day").over(following))
-        .where(F.col("_is_day"))
-        .select(*KEY, F.datediff("_next", "timeid").alias("days_to_next"))
+        .where(F.col("_is_row"))
+        .withColumn("days_to_next", F.datediff("_next", "timeid"))
+        .drop("_event_day", "_is_row", "_next")
     )
-    return days.join(gaps, KEY, "left")
 
 
 def days_to_next_unscheduled(features: DataFrame, events: DataFrame) -> DataFrame:

@@ -267,10 +267,14 @@ def duplicate_sensor_files(readings: DataFrame) -> DataFrame:
     64-bit hash sums over its ``(date, value)`` lines (weighted by repeats, summed as exact
     decimals). Files with equal summaries are candidates; each candidate is then checked line by
     line against the group's first file, so a hash collision cannot merge different files.
+    Needs the session's checkpoint folder (``spark.checkpoint.dir``).
     """
+    # Every later step reads these per-line counts; they are written once to the checkpoint
+    # folder so the readings are scanned and aggregated once, and lineage is cut there.
     lines = (
         readings.groupBy("file_name", "date", "value")
         .agg(F.count(F.lit(1)).alias("copies"))
+        .checkpoint()
     )
 
     def line_hash(seed: str) -> F.Column:
