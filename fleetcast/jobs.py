@@ -410,6 +410,19 @@ def train_evaluate(spark: SparkSession, folder: str) -> DataFrame:
     return train(spark, folder, new_workspace(spark, "train"))
 
 
+def train_evaluate_random_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out metrics with a seeded random 70/30 split instead of the key-hash split.
+
+    Shows how far the metrics move with the split; membership depends on partitioning, so the
+    key-hash split stays the reference for comparisons.
+    """
+    out = new_workspace(spark, "train-random")
+    stored = prepare_matrix(spark, folder, out)
+    metrics = MO.train_and_evaluate(stored, f"{out}/model", split=MO.random_split)
+    metrics.write.mode("overwrite").parquet(f"{out}/metrics")
+    return spark.read.parquet(f"{out}/metrics")
+
+
 _MODELS: dict[str, str] = {}
 
 

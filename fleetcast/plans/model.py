@@ -167,14 +167,17 @@ def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
 
-def train_and_evaluate(matrix: DataFrame, model_path: str, **tree_params) -> DataFrame:
+def train_and_evaluate(matrix: DataFrame, model_path: str, split=None,
+                       **tree_params) -> DataFrame:
     """Train on the key-hash training rows, save the model and evaluate it on the test rows.
 
-    Rows with a NULL or NaN feature are skipped and counted. The model is saved before the metrics
+    ``split`` adds the ``split`` column (train or test); by default the key-hash split, so results
+    do not depend on partitioning. Rows with a NULL or NaN feature are skipped and counted. The
+    model is saved before the metrics
     are computed, so it is written even when a metric is NULL. Returns one row of counts and
     metrics; the counts compare the decoded prediction with the original label.
     """
-    split = key_hash_split(matrix)
+    split = (split or key_hash_split)(matrix)
     usable = usable_rows(split)
     train = usable.where(F.col("split") == "train")
     model = fit_model(usable, train, **tree_params)
