@@ -13,6 +13,7 @@ def fname(reg, n=1):
     return f"AAABBB_20240101_0800_{n}_{reg}.csv"
 
 
+# Made-up fleet for the test: readings, KPI rows and interruptions around the horizon's edges.
 READINGS = [
     (fname("XY-AAA", 1), "2024-01-01 08:00:00", "10"),
     (fname("XY-AAA", 1), "2024-01-01 08:05:00", "20"),

@@ -11,6 +11,7 @@ D = dt.date
 
 
 def planted_matrix(spark, n=300):
+    """A made-up matrix whose label is flightcycles >= 2, which a tree can learn exactly."""
     rows = []
     for i in range(n):
         cycles = float(1 + i % 3)
