@@ -418,7 +418,9 @@ def train_evaluate_random_split(spark: SparkSession, folder: str) -> DataFrame:
     """
     out = new_workspace(spark, "train-random")
     stored = prepare_matrix(spark, folder, out)
-    metrics = MO.train_and_evaluate(stored, f"{out}/model", split=MO.random_split)
+    # The random draw is materialised once, so every pass over the split sees the same sides.
+    metrics = MO.train_and_evaluate(stored, f"{out}/model",
+                                    split=lambda m: MO.random_split(m).checkpoint())
     metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     return spark.read.parquet(f"{out}/metrics")
 
