@@ -152,12 +152,16 @@ def matrix(spark: SparkSession, folder: str, keep_event_free: bool = False) -> D
 
 
 def prepare_matrix(spark: SparkSession, folder: str, out: str) -> DataFrame:
-    """Build the matrix, store it with its key under ``out/matrix`` and export ``out/export``.
+    """Build and store the prepare stage's outputs under ``out``; return the stored matrix.
 
-    Returns the stored matrix. Later steps read this table, so their plans start from a short
-    lineage instead of recomputing the readings aggregate.
+    ``out/daily`` holds the daily sensor means by day, ``out/matrix`` the labelled matrix with its
+    key by day, ``out/export`` the five-column CSV hand-off. The readings are aggregated once: the
+    matrix is built from the stored daily means, and scoring reuses them too.
     """
-    M.write_matrix(matrix(spark, folder), f"{out}/matrix")
+    M.write_daily(R.daily_sensor_mean(T.sensor_readings(spark, folder)), f"{out}/daily")
+    built = M.matrix_from_daily(M.read_daily(spark, f"{out}/daily"), T.utilization(spark, folder),
+                                T.interruptions(spark, folder))
+    M.write_matrix(built, f"{out}/matrix")
     stored = M.read_matrix(spark, f"{out}/matrix")
     write_matrix_csv(stored, f"{out}/export")
     return stored
@@ -377,9 +381,10 @@ def run_all(spark: SparkSession, folder: str, out: str | None = None,
             stage: str | None = None) -> DataFrame:
     """Prepare, train and score in order, or one ``stage`` alone from the saved previous output.
 
-    ``prepare`` stores ``out/matrix`` and ``out/export``; ``train`` reads ``out/matrix`` and
-    stores ``out/model`` and ``out/metrics``; ``score`` loads ``out/model`` once and stores one
-    answer per request in ``out/answers``. Each stage replaces its previous output. Returns the
+    ``prepare`` stores ``out/daily``, ``out/matrix`` and ``out/export``; ``train`` reads
+    ``out/matrix`` and stores ``out/model`` and ``out/metrics``; ``score`` loads ``out/model`` once,
+    joins the requests with the stored daily means (not the raw readings) and stores one answer
+    per request in ``out/answers``. Each stage replaces its previous output. Returns the
     stored answers.
     """
     if stage is not None and stage not in STAGES:
@@ -392,8 +397,9 @@ def run_all(spark: SparkSession, folder: str, out: str | None = None,
         metrics.write.mode("overwrite").parquet(f"{out}/metrics")
     if stage in (None, "score"):
         model = MO.load_model(f"{out}/model")
-        answers = S.score_requests(T.requests(spark, folder), T.sensor_readings(spark, folder),
-                                   T.utilization(spark, folder), model)
+        answers = S.score_requests_from_daily(T.requests(spark, folder),
+                                              M.read_daily(spark, f"{out}/daily"),
+                                              T.utilization(spark, folder), model)
         answers.write.mode("overwrite").parquet(f"{out}/answers")
     return spark.read.parquet(f"{out}/answers")
 

@@ -60,6 +60,44 @@ def training_matrix(
     return label_horizon(features, events, horizon, keep_event_free).select(*MATRIX_COLUMNS)
 
 
+DAILY_SCHEMA = StructType([
+    StructField("aircraftid", StringType()),
+    StructField("timeid", DateType()),
+    StructField("sensorvalue", DoubleType()),
+])
+
+
+def write_daily(daily: DataFrame, path: str) -> None:
+    """Store daily sensor means partitioned by day (one file per day), replacing the last ones.
+
+    Later steps (the matrix, scoring) read this table instead of re-aggregating the raw
+    readings; a join on the day lets Spark prune the day partitions it does not need.
+    """
+    (daily.select("aircraftid", "timeid", "sensorvalue")
+     .repartition("timeid")
+     .write.mode("overwrite")
+     .partitionBy("timeid")
+     .parquet(path))
+
+
+def read_daily(spark: SparkSession, path: str) -> DataFrame:
+    return (spark.read.schema(DAILY_SCHEMA).parquet(path)
+            .select("aircraftid", "timeid", "sensorvalue"))
+
+
+def matrix_from_daily(
+    daily: DataFrame,
+    utilization: DataFrame,
+    interruptions: DataFrame,
+    horizon: int = HORIZON_DAYS,
+    keep_event_free: bool = False,
+) -> DataFrame:
+    """The labelled matrix from daily sensor means that are already computed."""
+    features = sensor_kpi_features(daily, daily_kpis(utilization))
+    events = unscheduled_interruptions(interruptions)
+    return label_horizon(features, events, horizon, keep_event_free).select(*MATRIX_COLUMNS)
+
+
 def delivered_readings(files: DataFrame, readings: DataFrame, cutoff) -> DataFrame:
     """Readings of the files delivered at or before ``cutoff``."""
     delivered = files.where(F.col("delivered_at") <= F.lit(cutoff)).select("file_name")
@@ -139,7 +177,11 @@ __all__ = [
     "KPIS",
     "MATRIX_COLUMNS",
     "MATRIX_SCHEMA",
+    "DAILY_SCHEMA",
     "build_features",
+    "matrix_from_daily",
+    "read_daily",
+    "write_daily",
     "delivered_readings",
     "matrix_as_of",
     "matrix_days",

@@ -124,8 +124,18 @@ def score_requests(
     requests: DataFrame, readings: DataFrame, utilization: DataFrame, model: PipelineModel
 ) -> DataFrame:
     """One answer per request: status, the features found, and the verdict when scored."""
-    rows = with_status(parsed_requests(requests), daily_sensor_mean(readings),
-                       chosen_kpis(utilization))
+    return score_requests_from_daily(requests, daily_sensor_mean(readings), utilization, model)
+
+
+def score_requests_from_daily(
+    requests: DataFrame, daily: DataFrame, utilization: DataFrame, model: PipelineModel
+) -> DataFrame:
+    """As :func:`score_requests`, from stored daily means instead of the raw readings.
+
+    ``daily`` must hold every aircraft-day with at least one reading line (NULL or NaN means
+    included), as :func:`~fleetcast.operators.readings.daily_sensor_mean` gives.
+    """
+    rows = with_status(parsed_requests(requests), daily, chosen_kpis(utilization))
     for c in FEATURES:
         rows = rows.withColumn(c, F.col(c).cast("double"))
     return apply_model(model, rows, F.col("status") == "scored").select(*SCORE_COLUMNS)
