@@ -434,13 +434,23 @@ def train_evaluate_random_split(spark: SparkSession, folder: str) -> DataFrame:
 _MODELS: dict[str, str] = {}
 
 
-def trained_model(spark: SparkSession, folder: str):
-    """The model trained on ``folder``'s tables, trained once per process and loaded from disk."""
+def trained_model_path(spark: SparkSession, folder: str) -> str:
+    """Where the model trained on ``folder``'s tables is saved; trained once per process."""
     if folder not in _MODELS:
         out = new_workspace(spark, "model")
         train(spark, folder, out)
         _MODELS[folder] = f"{out}/model"
-    return MO.load_model(_MODELS[folder])
+    return _MODELS[folder]
+
+
+def trained_model(spark: SparkSession, folder: str):
+    """The model trained on ``folder``'s tables, loaded from where it was saved."""
+    return MO.load_model(trained_model_path(spark, folder))
+
+
+def tree_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The trained tree's split rules and leaves as rows, to review what the model learned."""
+    return MO.tree_rules(spark, trained_model_path(spark, folder))
 
 
 def train_tree(spark: SparkSession, folder: str) -> DataFrame:

@@ -194,3 +194,53 @@ def train_and_evaluate(matrix: DataFrame, model_path: str, split=None,
         *confusion_aggs(PREDICTION, LABEL),
     )
     return evaluation(counts)
+
+
+def tree_rules(spark, model_path: str) -> DataFrame:
+    """The saved tree's nodes as rows, in the features' and labels' own terms.
+
+    Reads the node table that Spark ML stores with the tree and decodes it with the model's own
+    small lookups: feature index to name, renumbered category to original value, class index to
+    label. ``threshold`` is set for continuous splits (left when the value is at most it),
+    ``left_values`` for categorical ones, and both are NULL on leaves.
+    """
+    model = load_model(model_path)
+    assembler, indexer, _, decoder = model.stages
+    names = F.array(*[F.lit(c) for c in assembler.getInputCols()])
+    labels = F.array(*[F.lit(v) for v in decoder.getLabels()])
+    # Per categorical feature: category number -> original value (at most MAX_CATEGORIES each).
+    pairs = []
+    for feature, mapping in indexer.categoryMaps.items():
+        inner = []
+        for value, category in mapping.items():
+            inner += [F.lit(int(category)), F.lit(float(value))]
+        pairs += [F.lit(int(feature)), F.create_map(*inner)]
+    categories = F.create_map(*pairs) if pairs else None
+    nodes = spark.read.parquet(f"{model_path}/stages/2_*/data")
+    split = F.col("split")
+    is_leaf = F.col("leftChild") < 0
+    continuous = ~is_leaf & (split["numCategories"] < 0)
+    categorical = ~is_leaf & (split["numCategories"] >= 0)
+    if categories is not None:
+        left = F.transform(split["leftCategoriesOrThreshold"],
+                           lambda c: F.element_at(F.element_at(categories, split["featureIndex"]),
+                                                  c.cast("int")))
+        left_values = F.when(categorical, F.array_join(F.transform(left, lambda v: v.cast(
+            "string")), ","))
+    else:
+        left_values = F.lit(None).cast("string")
+    return nodes.select(
+        F.col("id").alias("node"),
+        F.when(~is_leaf, F.element_at(names, split["featureIndex"] + 1)).alias("feature"),
+        F.when(continuous, F.lit("continuous")).when(categorical, F.lit("categorical"))
+        .otherwise(F.lit("leaf")).alias("split_kind"),
+        F.when(continuous, split["leftCategoriesOrThreshold"][0]).alias("threshold"),
+        left_values.alias("left_values"),
+        F.when(~is_leaf, F.col("leftChild")).alias("left_node"),
+        F.when(~is_leaf, F.col("rightChild")).alias("right_node"),
+        F.col("rawCount").alias("rows"),
+        F.element_at(labels, F.col("prediction").cast("int") + 1).cast("double")
+        .alias("prediction"),
+        "impurity",
+        F.when(~is_leaf, F.col("gain")).alias("gain"),
+    )

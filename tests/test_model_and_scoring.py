@@ -90,3 +90,18 @@ def test_request_statuses(spark, scratch):
     assert rows[3].flighthours == 9.5
     assert all((r.prediction is not None) == (r.status == "scored") for r in rows.values())
     assert rows[1].verdict in ("no_maintenance", "unscheduled_maintenance")
+
+
+def test_tree_rules_decode_categories_and_labels(spark, scratch):
+    m = planted_matrix(spark)
+    MO.train_and_evaluate(m, f"{scratch}/model")
+    rules = {r.node: r for r in MO.tree_rules(spark, f"{scratch}/model").collect()}
+    root = rules[0]
+    assert root.feature == "flightcycles" and root.split_kind == "categorical"
+    assert root.threshold is None and root.left_values in ("1.0", "2.0,3.0")
+    left, right = rules[root.left_node], rules[root.right_node]
+    # The side holding one cycle predicts no maintenance, decoded to the label's own meaning.
+    left_label = 0.0 if root.left_values == "1.0" else 1.0
+    assert (left.split_kind, left.prediction) == ("leaf", left_label)
+    assert (right.split_kind, right.prediction) == ("leaf", 1.0 - left_label)
+    assert left.rows + right.rows == root.rows
