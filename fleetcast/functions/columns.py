@@ -110,6 +110,15 @@ def key_bucket(aircraft: Column | str, day: Column | str, salt: int = SPLIT_SALT
     return (F.conv(head, 16, 10).cast("bigint") % 100).cast("int")
 
 
+def local_time(value) -> Column:
+    """A TIMESTAMP_NTZ literal with the wall-clock time of a naive ``datetime``.
+
+    Built from text, so comparing it with local-time columns never depends on the session's or
+    the Python process's time zone.
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def verdict(prediction: Column | str) -> Column:
     """The answer given to a user for a decoded prediction."""
     p = _col(prediction)

@@ -22,7 +22,7 @@ from pyspark.sql.types import (
 )
 
 from fleetcast import FEATURES, KEY, KPIS
-from fleetcast.functions.columns import HORIZON_DAYS
+from fleetcast.functions.columns import HORIZON_DAYS, local_time
 from fleetcast.operators.interruptions import unscheduled_interruptions
 from fleetcast.operators.labels import label_horizon, sensor_kpi_features
 from fleetcast.operators.readings import daily_sensor_mean
@@ -100,7 +100,7 @@ def matrix_from_daily(
 
 def delivered_readings(files: DataFrame, readings: DataFrame, cutoff) -> DataFrame:
     """Readings of the files delivered at or before ``cutoff``."""
-    delivered = files.where(F.col("delivered_at") <= F.lit(cutoff)).select("file_name")
+    delivered = files.where(F.col("delivered_at") <= local_time(cutoff)).select("file_name")
     return readings.join(delivered, "file_name", "left_semi")
 
 
@@ -117,7 +117,7 @@ def matrix_as_of(
     Only files delivered and interruptions reported by then are used; utilization has no load time
     and is used whole. Only days before the calendar day of the cutoff are kept.
     """
-    known_events = interruptions.where(F.col("reported_at") <= F.lit(cutoff))
+    known_events = interruptions.where(F.col("reported_at") <= local_time(cutoff))
     matrix = training_matrix(
         delivered_readings(files, readings, cutoff), utilization, known_events, horizon)
     return matrix.where(F.col("timeid") < F.lit(cutoff.date()))

@@ -114,3 +114,23 @@ def test_random_split_is_complete_and_near_70_percent(spark, data_root):
     train = df.where("split = 'train'").count()
     assert df.where("split in ('train', 'test')").count() == n
     assert abs(train / n - 0.7) <= 4 * math.sqrt(0.21 / n)
+
+
+def test_matrix_as_of_is_the_same_in_every_session_time_zone(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+
+    def rows():
+        out = jobs.matrix_as_of(spark, folder).collect()
+        return sorted((tuple(norm(v) for v in r) for r in out), key=sort_key)
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        base = rows()
+        for other in ("Pacific/Kiritimati", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            got = rows()
+            assert len(got) == len(base)
+            assert all(all(same(a, b) for a, b in zip(x, y)) for x, y in zip(got, base))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
