@@ -32,10 +32,13 @@ def read_jdbc(
     The bounds only decide how the ranges are cut; rows outside them are still read by the first
     and last range.
     """
+    # Database timestamps without a zone stay local times (TIMESTAMP_NTZ), so calendar days
+    # derived from them do not move with the session's time zone.
     reader = (spark.read.format("jdbc")
               .option("url", url)
               .option("dbtable", table)
-              .option("fetchsize", fetch_size))
+              .option("fetchsize", fetch_size)
+              .option("preferTimestampNTZ", True))
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
     if partition_column:
