@@ -1,4 +1,4 @@
-"""Runnable jobs over a folder of input tables: one function per report or pipeline step.
+"""Runnable jobs over a folder of input tables: one function per report or processing step.
 
 Each function takes a ``SparkSession`` and the folder holding the Parquet input tables and returns
 a DataFrame. Jobs that store tables, models or exports write them to a fresh folder under the
