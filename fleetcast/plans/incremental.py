@@ -12,7 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
 
 from fleetcast import KEY, KPIS, MATRIX_KEY
 from fleetcast.functions.columns import HORIZON_DAYS
@@ -22,6 +22,13 @@ from fleetcast.operators.utilization import daily_kpis
 from fleetcast.sources.storage import delete_own, path_exists
 
 LANDED_COLUMNS = ["file_name", "aircraftid", "timeid", "value"]
+LANDED_SCHEMA = StructType([
+    StructField("file_name", StringType()),
+    StructField("aircraftid", StringType()),
+    StructField("value", DoubleType()),
+    StructField("run", StringType()),
+    StructField("timeid", DateType()),
+])
 
 
 def _overwrite_partitions(df: DataFrame, path: str, partition_col: str,
@@ -91,22 +98,34 @@ def land_files(
 ) -> DataFrame:
     """One landing run: append the typed lines of delivered files not landed by another run.
 
-    The lines go to partition ``run=<run>`` of the table and the file names to the same partition
-    of the log, both by dynamic overwrite. Re-running a run (for instance after a stop between the
-    two writes) recomputes and replaces its own partitions, so no file is landed twice; files
-    landed by any other run are skipped. Returns the names of the files this run landed.
+    The lines go to partitions ``run=<run>/timeid=<day>`` of the table and the file names to
+    partition ``run=<run>`` of the log, both by dynamic overwrite. Re-running a run (for instance
+    after a stop between the two writes) recomputes and replaces its own partitions, so no file is
+    landed twice; files landed by any other run are skipped. An interrupted run is to be repeated
+    under the same run name. Returns the names of the files this run landed.
     """
     new = delivered.select("file_name").distinct().join(
         landed_files(spark, log_path, except_run=run), "file_name", "left_anti")
     lines = typed_readings(readings.join(new, "file_name", "left_semi")).select(*LANDED_COLUMNS)
-    _overwrite_partitions(lines.withColumn("run", F.lit(run)), table_path, "run",
-                          one_file_each=False)
+    (lines.withColumn("run", F.lit(run))
+     .write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run", "timeid")
+     .parquet(table_path))
     _overwrite_partitions(new.withColumn("run", F.lit(run)), log_path, "run")
     return spark.read.parquet(log_path).where(F.col("run") == run).select("file_name")
 
 
 def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*LANDED_COLUMNS)
+    return spark.read.schema(LANDED_SCHEMA).parquet(table_path).select(*LANDED_COLUMNS)
+
+
+def landed_days(spark: SparkSession, table_path: str, run: str) -> list:
+    """The reading days that run ``run`` landed lines for (bounded by the calendar)."""
+    days = (spark.read.schema(LANDED_SCHEMA).parquet(table_path)
+            .where((F.col("run") == run) & F.col("timeid").isNotNull())
+            .select("timeid").distinct())
+    return [r.timeid for r in days.collect()]
 
 
 # ---- features kept current per delivery ------------------------------------------------------
@@ -129,12 +148,22 @@ def upsert_features(
     features_path: str,
     schema: StructType,
     landed_table: str,
-    new_files: DataFrame,
+    run: str,
     utilization: DataFrame,
 ) -> None:
-    """Recompute and replace the feature rows of every aircraft-day the new files touched."""
-    landed = read_landed(spark, landed_table)
-    keys = touched_keys(landed.join(new_files, "file_name", "left_semi"))
+    """Recompute and replace the feature rows of every aircraft-day that run ``run`` touched.
+
+    The landed table is partitioned by run and day: the touched keys come from the run's own
+    partitions, and their complete lines are read from the touched days' partitions only, so the
+    work per run follows the delivery, not the whole history.
+    """
+    days = landed_days(spark, landed_table, run)
+    if not days:
+        return
+    landed = read_landed(spark, landed_table).where(F.col("timeid").isin(days))
+    fresh = spark.read.schema(LANDED_SCHEMA).parquet(landed_table).where(
+        (F.col("run") == run) & F.col("timeid").isin(days))
+    keys = touched_keys(fresh)
     rows = features_for_keys(landed, utilization, keys)
     replace_keys(spark, features_path, schema, rows, keys)
 
