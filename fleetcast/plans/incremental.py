@@ -46,6 +46,15 @@ def _overwrite_partitions(df: DataFrame, path: str, partition_col: str,
      .parquet(path))
 
 
+def partition_values(df: DataFrame, partition_col: str) -> list:
+    """The distinct days in ``df``, as a literal list for static partition pruning.
+
+    Days are bounded by the calendar, so the list stays small whatever the data volume; reading
+    only those partitions is guaranteed, unlike pruning inferred from a join at run time.
+    """
+    return [r[0] for r in df.select(partition_col).distinct().collect()]
+
+
 def replace_keys(
     spark: SparkSession,
     path: str,
@@ -63,8 +72,8 @@ def replace_keys(
     touched = touched.select(*keys).distinct()
     rows = rows.select(*[f.name for f in schema.fields])
     if path_exists(spark, path):
-        days = touched.select(partition_col).distinct()
-        current = spark.read.schema(schema).parquet(path).join(days, partition_col, "left_semi")
+        days = partition_values(touched, partition_col)
+        current = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(days))
         merged = current.join(touched, keys, "left_anti").unionByName(rows)
     else:
         merged = rows
@@ -197,7 +206,10 @@ def relabel(
     stored rows of admitted aircraft (:func:`admitted_matrix`).
     """
     keys = affected_keys(new_events, horizon)
-    current = spark.read.schema(schema).parquet(matrix_path).join(keys, KEY, "left_semi")
+    days = partition_values(keys, "timeid")
+    current = (spark.read.schema(schema).parquet(matrix_path)
+               .where(F.col("timeid").isin(days))
+               .join(keys, KEY, "left_semi"))
     rows = label_horizon(current.drop("maintenance"), known_events, horizon,
                          keep_event_free=True)
     replace_keys(spark, matrix_path, schema, rows, keys)
