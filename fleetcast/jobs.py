@@ -534,6 +534,11 @@ def score_all_days(spark: SparkSession, folder: str) -> DataFrame:
                             trained_model(spark, folder))
 
 
+def verdicts_by_aircraft_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly alert volume per aircraft over every scorable aircraft-day of the history."""
+    return S.verdicts_by_aircraft_week(score_all_days(spark, folder))
+
+
 def score_fleet_day(spark: SparkSession, folder: str,
                     day: dt.date = DEFAULT_FLEET_DAY) -> DataFrame:
     return S.score_fleet_day(T.sensor_readings(spark, folder), T.utilization(spark, folder),

@@ -244,3 +244,16 @@ SELECT r.request_id, r.aircraftid, r.day, r.requested_at, r.timeid,
 FROM r LEFT JOIN d ON d.aircraftid = r.aircraftid AND d.timeid = r.timeid
        LEFT JOIN k ON k.aircraftid = r.aircraftid AND k.timeid = r.timeid
 """
+
+
+def verdicts_by_aircraft_week(scored_days: DataFrame) -> DataFrame:
+    """Per aircraft and week (starting Monday): scored days, flagged days and the flagged share.
+
+    A way to watch alert volume: a sudden rise for one aircraft, or for the whole fleet, shows in
+    the share before anyone reads individual verdicts.
+    """
+    week = F.date_trunc("week", F.col("timeid")).cast("date")
+    return (scored_days.groupBy("aircraftid", week.alias("week"))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("scored_days"),
+                 F.count_if(F.col(PREDICTION) == 1).cast("bigint").alias("flagged_days"))
+            .withColumn("flagged_share", F.col("flagged_days") / F.col("scored_days")))

@@ -134,3 +134,14 @@ def test_matrix_as_of_is_the_same_in_every_session_time_zone(spark, data_root):
             assert all(all(same(a, b) for a, b in zip(x, y)) for x, y in zip(got, base))
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_weekly_verdicts_add_up_to_the_scored_days(spark, data_root):
+    from pyspark.sql import functions as F
+    folder = f"{data_root}/sf0.001"
+    weekly = jobs.verdicts_by_aircraft_week(spark, folder)
+    days = jobs.score_all_days(spark, folder)
+    total = weekly.agg(F.sum("scored_days").alias("d"), F.sum("flagged_days").alias("f")).first()
+    assert total.d == days.count()
+    assert total.f == days.where("prediction = 1").count()
+    assert weekly.where(F.dayofweek("week") != 2).count() == 0
