@@ -108,3 +108,13 @@ def test_replace_keys_rewrites_only_touched_keys(spark, scratch):
                  .select("aircraftid", "timeid", "sensorvalue").collect())
     assert got == [("A", dt.date(2024, 1, 1), 9.0), ("A", dt.date(2024, 1, 2), 3.0),
                    ("B", dt.date(2024, 1, 1), 2.0)]
+
+
+def test_jdbc_ranges_need_bounds_and_a_partition_count(spark):
+    from fleetcast.sources.jdbc import read_jdbc
+    # Rejected before any connection is made; the URL is a placeholder for the test.
+    with pytest.raises(ValueError, match="bounds"):
+        read_jdbc(spark, "jdbc:placeholder://nowhere", "t", partition_column="timeid")
+    with pytest.raises(ValueError, match="bounds"):
+        read_jdbc(spark, "jdbc:placeholder://nowhere", "t", partition_column="timeid",
+                  lower_bound=dt.date(2025, 1, 1), upper_bound=dt.date(2025, 12, 31))
