@@ -73,11 +73,13 @@ def daily_sensor_mean(readings: DataFrame) -> DataFrame:
     )
 
 
-def sensor_value_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def sensor_value_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate median, 95th and 99th percentile of each aircraft's readings.
 
     ``percentile_approx`` keeps a mergeable quantile sketch per aircraft, so a high-rate aircraft is
-    summarised in parallel and merged; the rank error is about ``1/accuracy`` of the count.
+    summarised in parallel and merged; the rank error is about ``1/accuracy`` of the count (0.1% by
+    default, well inside a 1% tolerance), and a sketch's size grows with ``accuracy``, which
+    matters when one partition holds many aircraft.
     """
     values = (
         normalize_readings(readings)
