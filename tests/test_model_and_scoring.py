@@ -105,3 +105,33 @@ def test_tree_rules_decode_categories_and_labels(spark, scratch):
     assert (left.split_kind, left.prediction) == ("leaf", left_label)
     assert (right.split_kind, right.prediction) == ("leaf", 1.0 - left_label)
     assert left.rows + right.rows == root.rows
+
+
+def test_answers_as_of_request_time_ignore_later_files(spark, scratch):
+    # Made-up deliveries for the test: the 1 January readings of XY-AAA arrive in two files,
+    # the second one late.
+    readings = spark.createDataFrame([
+        ("F1_XY-AAA.csv", "2024-01-01 08:00:00", "10"),
+        ("F2_XY-AAA.csv", "2024-01-01 09:00:00", "30"),
+    ], "file_name string, date string, value string")
+    files = spark.createDataFrame([
+        ("F1_XY-AAA.csv", dt.datetime(2024, 1, 1, 12)),
+        ("F2_XY-AAA.csv", dt.datetime(2024, 1, 5, 12)),
+    ], "file_name string, delivered_at timestamp_ntz")
+    util = spark.createDataFrame([("XY-AAA", D(2024, 1, 1), 1.0, 2, 5)],
+                                 "aircraftid string, timeid date, flighthours double, "
+                                 "flightcycles int, delayedminutes int")
+    reqs = spark.createDataFrame([
+        (1, "XY-AAA", "2024-01-01", dt.datetime(2024, 1, 1, 10)),   # before any delivery
+        (2, "XY-AAA", "2024-01-01", dt.datetime(2024, 1, 2, 10)),   # first file only
+        (3, "XY-AAA", "2024-01-01", dt.datetime(2024, 1, 6, 10)),   # both files
+    ], "request_id long, aircraftid string, day string, requested_at timestamp_ntz")
+    MO.train_and_evaluate(planted_matrix(spark), f"{scratch}/model")
+    model = MO.load_model(f"{scratch}/model")
+    got = {r.request_id: (r.status, r.sensorvalue)
+           for r in S.score_requests_as_of(reqs, files, readings, util, model).collect()}
+    assert got == {1: ("no_sensor_data", None), 2: ("scored", 10.0), 3: ("scored", 20.0)}
+    # Without the delivery times every request sees both files.
+    batch = {r.request_id: r.sensorvalue
+             for r in S.score_requests(reqs, readings, util, model).collect()}
+    assert batch == {1: 20.0, 2: 20.0, 3: 20.0}
