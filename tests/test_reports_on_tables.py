@@ -145,3 +145,24 @@ def test_weekly_verdicts_add_up_to_the_scored_days(spark, data_root):
     assert total.d == days.count()
     assert total.f == days.where("prediction = 1").count()
     assert weekly.where(F.dayofweek("week") != 2).count() == 0
+
+
+def test_fleet_day_equals_all_days_on_that_day(spark, data_root):
+    import datetime as dt
+    folder = f"{data_root}/sf0.001"
+    all_days = jobs.score_all_days(spark, folder)
+    day = all_days.agg({"timeid": "max"}).first()[0]
+    got = sorted(tuple(norm(v) for v in r)
+                 for r in jobs.score_fleet_day(spark, folder, day).collect())
+    want = sorted(tuple(norm(v) for v in r)
+                  for r in all_days.where(all_days.timeid == day).collect())
+    assert got == want and len(got) > 0 and isinstance(day, dt.date)
+
+
+def test_train_evaluate_counts_add_up(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    out = jobs.train_evaluate(spark, folder).first()
+    rows = jobs.matrix(spark, folder).count()
+    assert out.n_train + out.n_test + out.n_skipped == rows
+    assert out.tp + out.fp + out.fn + out.tn == out.n_test
+    assert out.test_error is None or math.isclose(out.test_error, 1 - out.accuracy)
