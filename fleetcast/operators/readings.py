@@ -265,27 +265,20 @@ FROM groups WHERE copies >= 2
 def duplicate_sensor_files(readings: DataFrame) -> DataFrame:
     """Files delivered again under another name with exactly the same multiset of lines.
 
-    A file's content is summarised without gathering it: the line count and two independent
-    64-bit hash sums over its ``(date, value)`` lines (weighted by repeats, summed as exact
-    decimals). Files with equal summaries are candidates; each candidate is then checked line by
-    line against the group's first file, so a hash collision cannot merge different files.
-    Needs the session's checkpoint folder (``spark.checkpoint.dir``).
+    A file's content is summarised without gathering it: its line count and two independent
+    64-bit hash sums over its ``(date, value)`` lines, summed as exact decimals straight over the
+    raw rows (a repeated line adds its hash once per copy). Files with equal summaries are
+    candidates; only their lines are then counted and checked against the group's first file, so
+    a hash collision cannot merge different files. The readings are read twice (summaries, then
+    candidate lines); nothing of readings' size is written.
     """
-    # Every later step reads these per-line counts; they are written once to the checkpoint
-    # folder so the readings are scanned and aggregated once, and lineage is cut there.
-    lines = (
-        readings.groupBy("file_name", "date", "value")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .checkpoint()
-    )
-
     def line_hash(seed: str) -> F.Column:
         h = F.xxhash64(F.lit(seed), F.col("date").isNull(), F.col("date"),
                        F.col("value").isNull(), F.col("value"))
-        return (h.cast("decimal(20,0)") * F.col("copies")).cast("decimal(38,0)")
+        return h.cast("decimal(20,0)")
 
-    summary = lines.groupBy("file_name").agg(
-        F.sum("copies").alias("n"),
+    summary = readings.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("n"),
         F.sum(line_hash("a")).alias("h1"),
         F.sum(line_hash("b")).alias("h2"),
     )
@@ -293,36 +286,37 @@ def duplicate_sensor_files(readings: DataFrame) -> DataFrame:
     groups = summary.groupBy(*fingerprint).agg(
         F.min("file_name").alias("group_first"), F.count(F.lit(1)).alias("candidates")
     ).where(F.col("candidates") >= 2)
-    candidates = summary.join(groups, fingerprint).select("file_name", "group_first", "n")
+    candidates = summary.join(groups, fingerprint).select("file_name", "group_first")
 
     # Exact check: every distinct line of a candidate occurs in its group's first file with the
     # same count. With equal totals this makes the two multisets equal.
-    first_lines = lines.select(
-        F.col("file_name").alias("group_first"),
+    lines = (readings.join(candidates, "file_name")
+             .groupBy("file_name", "group_first", "date", "value")
+             .agg(F.count(F.lit(1)).alias("copies")))
+    first_lines = lines.where(F.col("file_name") == F.col("group_first")).select(
+        F.col("group_first").alias("f_group"),
         F.col("date").alias("f_date"),
         F.col("value").alias("f_value"),
         F.col("copies").alias("f_copies"),
     )
-    cand_lines = lines.join(candidates.select("file_name", "group_first"), "file_name")
-    matched = cand_lines.join(
+    matched = lines.join(
         first_lines,
-        (cand_lines["group_first"] == first_lines["group_first"])
-        & cand_lines["date"].eqNullSafe(first_lines["f_date"])
-        & cand_lines["value"].eqNullSafe(first_lines["f_value"])
-        & (cand_lines["copies"] == first_lines["f_copies"]),
+        (F.col("group_first") == F.col("f_group"))
+        & F.col("date").eqNullSafe(F.col("f_date"))
+        & F.col("value").eqNullSafe(F.col("f_value"))
+        & (F.col("copies") == F.col("f_copies")),
         "left",
     )
     verified = (
-        matched.groupBy("file_name")
+        matched.groupBy("file_name", "group_first")
         .agg(F.count(F.lit(1)).alias("distinct_lines"),
-             F.count(first_lines["f_copies"]).alias("matched_lines"))
+             F.count("f_copies").alias("matched_lines"))
         .where(F.col("distinct_lines") == F.col("matched_lines"))
-        .select("file_name")
+        .select("file_name", "group_first")
     )
-    members = candidates.join(verified, "file_name")
-    sizes = members.groupBy("group_first").agg(F.count(F.lit(1)).alias("copies"))
+    sizes = verified.groupBy("group_first").agg(F.count(F.lit(1)).alias("copies"))
     return (
-        members.join(sizes, "group_first")
+        verified.join(sizes, "group_first")
         .where(F.col("copies") >= 2)
         .select(
             "file_name",

@@ -119,3 +119,19 @@ def test_jdbc_ranges_need_bounds_and_a_partition_count(spark):
     with pytest.raises(ValueError, match="bounds"):
         read_jdbc(spark, "jdbc:placeholder://nowhere", "t", partition_column="timeid",
                   lower_bound=dt.date(2025, 1, 1), upper_bound=dt.date(2025, 12, 31))
+
+
+def test_duplicate_files_compare_line_multisets(spark):
+    from fleetcast.operators.readings import duplicate_sensor_files
+    # Made-up files for the test.
+    rows = [
+        ("A_XY-AAA.csv", "d1", "1"), ("A_XY-AAA.csv", "d2", "2"),
+        ("B_XY-AAA.csv", "d2", "2"), ("B_XY-AAA.csv", "d1", "1"),           # A reordered
+        ("C_XY-AAA.csv", "d1", "1"), ("C_XY-AAA.csv", "d1", "1"),
+        ("C_XY-AAA.csv", "d2", "2"),                                         # other counts
+        ("D_XY-BBB.csv", None, "x"), ("E_XY-BBB.csv", "x", None),            # NULLs swapped
+    ]
+    df = spark.createDataFrame(rows, "file_name string, date string, value string")
+    got = sorted(tuple(r) for r in duplicate_sensor_files(df).collect())
+    assert got == [("A_XY-AAA.csv", "XY-AAA", "A_XY-AAA.csv", 2),
+                   ("B_XY-AAA.csv", "XY-AAA", "A_XY-AAA.csv", 2)]
