@@ -28,7 +28,6 @@ DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 DEFAULT_FIRST_DAY = dt.date(2025, 6, 1)
 DEFAULT_LAST_DAY = dt.date(2025, 6, 30)
 DEFAULT_FLEET_DAY = dt.date(2025, 8, 31)
-DEFAULT_AIRCRAFT = "QZ-HOT"
 
 
 # ---- readings -------------------------------------------------------------------------------

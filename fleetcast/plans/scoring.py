@@ -19,6 +19,7 @@ from fleetcast.operators.readings import daily_sensor_mean, typed_readings
 from fleetcast.operators.utilization import daily_kpis, utilization_one_per_day
 from fleetcast.plans.model import PREDICTION, has_bad_feature, predict
 
+# Request statuses in order of precedence; only "scored" requests get a prediction.
 STATUSES = ("invalid_request", "no_sensor_data", "no_kpi_data", "invalid_features", "scored")
 
 PARSE_REQUEST_DAYS_SQL = r"""
