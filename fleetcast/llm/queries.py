@@ -6,9 +6,10 @@ import hashlib
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetcast.llm import byte_pairs, quality
-from fleetcast.llm.common import documents, map_texts
+from fleetcast.llm import byte_pairs, mixing, quality
+from fleetcast.llm.common import documents, map_texts, saved, small_side
 from fleetcast.llm.near_duplicates import near_duplicates
 from fleetcast.sources.tables import read_table
 
@@ -46,3 +47,16 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     return map_texts(documents(spark, folder), run, "n_tokens long, ids_sha256 string, decoded_sha256 string",
                      keep=["doc_id"])
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix all documents to the default source weights and say how many words each one gives."""
+    docs = documents(spark, folder).select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
+    docs = saved(docs, "sizes")
+    plan = mixing.source_plan(docs)
+    taken = mixing.mix(docs, plan=plan).groupBy(F.col("doc_id").alias("taken_id")) \
+        .agg(F.sum("size").alias("taken"), F.array_sort(F.collect_list("shard")).alias("shards"))
+    targets = plan.select(F.col("source").alias("target_source"), "source_size", "target")
+    return docs.join(small_side(targets), F.col("source").eqNullSafe(F.col("target_source"))) \
+        .join(taken, F.col("doc_id") == F.col("taken_id"), "left") \
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "shards")
