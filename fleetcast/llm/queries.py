@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm import byte_pairs, mixing, quality
 from fleetcast.llm.common import documents, map_texts, saved, small_side
+from fleetcast.llm.lines import remove_repeated_lines
 from fleetcast.llm.near_duplicates import near_duplicates
 from fleetcast.sources.tables import read_table
 
@@ -60,3 +61,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return docs.join(small_side(targets), F.col("source").eqNullSafe(F.col("target_source"))) \
         .join(taken, F.col("doc_id") == F.col("taken_id"), "left") \
         .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "shards")
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with lines removed that nearly repeat elsewhere, and how many were removed."""
+    return remove_repeated_lines(documents(spark, folder)).select("doc_id", "lines_removed", "text")
