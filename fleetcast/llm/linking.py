@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.common import saved
 
+#: Members from which on a bucket is compared in blocks, if the caller can do so.
+LARGE = 32
+
 
 def _flat(parents: DataFrame) -> DataFrame:
     """Point every id at the end of its chain of parents; each step halves the chains."""
@@ -64,13 +67,17 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
         .select("id", "other")
 
 
-def similar_components(buckets: DataFrame, elements_of: Callable[[DataFrame], DataFrame],
-                       min_percent: int) -> DataFrame:
+def similar_components(buckets: DataFrame, elements_of: Callable[[DataFrame], DataFrame], min_percent: int,
+                       plausible: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+                       compare_large: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components (id, root) of the items that share a bucket and are similar enough.
 
     ``buckets`` is a saved table (bucket, id, size), ``size`` being the size of the item's set.
     ``elements_of`` gets a table of distinct ids and returns their whole sets (id, elements), where
-    elements is an array without repeats.
+    elements is an array without repeats. ``plausible`` may drop pairs (id, other) that a sketch rules
+    out. ``compare_large`` gets the members (bucket, id, root) of buckets with over ``LARGE`` of them,
+    and the sets, and returns the links (id, other) between different roots; without it they are
+    compared as pairs like the others.
     """
     centres = saved(buckets.groupBy("bucket").agg(F.min("id").alias("other"), F.max("id").alias("last"))
                     .where("other <> last").select("bucket", "other"), "centres")
@@ -83,12 +90,15 @@ def similar_components(buckets: DataFrame, elements_of: Callable[[DataFrame], Da
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("n")).where("low <> high and n > 2")
-    loose = saved(placed.join(split.select("bucket"), "bucket", "left_semi")
-                  .select("bucket", "id", "size", "root").where(F.col("id") != F.col("other")), "loose")
-    again = loose.select("bucket", F.col("id").alias("other"), F.col("size").alias("other_size"),
-                         F.col("root").alias("other_root"))
-    near = (100 * F.least("size", "other_size") >= min_percent * F.greatest("size", "other_size"))
-    rest = loose.join(again, "bucket").where((F.col("root") < F.col("other_root")) & near) \
+    loose = saved(placed.where(F.col("id") != F.col("other")).join(split.select("bucket", "n"), "bucket")
+                  .select("bucket", "id", "size", "root", "n"), "loose")
+    few = loose.where(F.col("n") <= LARGE) if compare_large else loose
+    again = few.select("bucket", F.col("id").alias("other"), F.col("size").alias("other_size"),
+                       F.col("root").alias("other_root"))
+    near = 100 * F.least("size", "other_size") >= min_percent * F.greatest("size", "other_size")
+    rest = few.join(again, "bucket").where((F.col("root") < F.col("other_root")) & near) \
         .select("id", "other").distinct()
-    more = saved(confirmed(saved(rest, "pairs"), sets, min_percent), "similar")
+    more = saved(confirmed(saved(plausible(rest), "pairs"), sets, min_percent), "similar")
+    if compare_large:
+        more = more.unionByName(saved(compare_large(loose.where(F.col("n") > LARGE), sets), "similar"))
     return roots if more.isEmpty() else connected_components(links.unionByName(more))

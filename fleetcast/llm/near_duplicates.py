@@ -16,9 +16,11 @@ are kept; rows that share an id count as one document.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,18 +74,82 @@ def bands(signature: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+#: Signature values that give one bit each to a sketch, and the bits in which a pair may differ. At
+#: 75 percent similarity 16 of 128 differ on average, and more than 40 once in ten billion pairs.
+SKETCH_BITS = 128
+MAX_DIFFERENT_BITS = 40
+#: Texts of a large bucket are compared in blocks of about this many.
+BLOCK = 256
+
+
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """One bit of each of the first values, as two 64-bit numbers."""
+    bits = (mix(signature[:, :SKETCH_BITS]) & np.uint64(1)).astype(np.uint8)
+    return np.ascontiguousarray(np.packbits(bits, axis=1)).view(np.int64)
+
+
+def block_links(mine: tuple, theirs: tuple, min_percent: int = MIN_PERCENT) -> list[tuple]:
+    """Links between two blocks, each of ids, roots and sets, except within a root.
+
+    All intersections come from one matrix product over the shingles that both blocks have.
+    """
+    (ids, roots, sets), (other_ids, other_roots, other_sets) = mine, theirs
+    a, b = np.concatenate(sets), np.concatenate(other_sets)
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    other_owner = np.repeat(np.arange(len(other_sets)), [len(s) for s in other_sets])
+    shared = np.intersect1d(a, b)
+    common = np.zeros((len(sets), len(other_sets)), np.float32)
+    for k in range(0, len(shared), 4096):
+        part = shared[k: k + 4096]
+        tables = []
+        for values, of, n in ((a, owner, len(sets)), (b, other_owner, len(other_sets))):
+            at = np.minimum(np.searchsorted(part, values), len(part) - 1)
+            hit = part[at] == values
+            table = np.zeros((n, len(part)), np.float32)
+            table[of[hit], at[hit]] = 1
+            tables.append(table)
+        common += tables[0] @ tables[1].T
+    sizes = np.array([len(s) for s in sets])[:, None] + np.array([len(s) for s in other_sets])[None, :]
+    found = (100 * common >= min_percent * (sizes - common)) & (roots[:, None] != other_roots[None, :])
+    return [(int(ids[i]), int(other_ids[j])) for i, j in np.argwhere(found)]
+
+
+def compare_large_buckets(loose: DataFrame, sets: DataFrame) -> DataFrame:
+    """All links between different roots within each bucket; only links leave a task, not pairs."""
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).alias("block")
+    blocks = saved(loose.select("bucket", "id", "root", block).join(sets, "id").groupBy("bucket", "block")
+                   .agg(F.collect_list(F.struct("id", "root", "elements")).alias("members")), "blocks")
+    again = blocks.select("bucket", F.col("block").alias("other_block"), F.col("members").alias("others"))
+    both = blocks.join(again, "bucket").where("block <= other_block").select("members", "others")
+
+    def unpack(cell: pa.ListScalar) -> tuple:
+        ids, roots, elements = cell.values.flatten()
+        flat, ends = elements.flatten().to_numpy(), np.cumsum(pc.list_value_length(elements).to_numpy())
+        return ids.to_numpy(), roots.to_numpy(), np.split(flat, ends[:-1])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for mine, theirs in zip(batch.column("members"), batch.column("others")):
+                links = block_links(unpack(mine), unpack(theirs))
+                yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in links], pa.int64()) for k in (0, 1)],
+                                                 names=["id", "other"])
+
+    return both.repartition(F.xxhash64("members.id", "others.id")).mapInArrow(run, "id long, other long")
+
+
 def _fingerprints(column: pa.Array) -> dict[str, pa.Array]:
     sets = shingle_sets(column)
     full = [i for i, s in enumerate(sets) if len(s)]
-    print_of, bands_of = [None] * len(sets), [None] * len(sets)
+    print_of, bands_of, sketch_of = [None] * len(sets), [None] * len(sets), [None] * len(sets)
     if full:
-        keys = bands(signatures([sets[i] for i in full]))
-        for i, key in zip(full, keys):
+        signature = signatures([sets[i] for i in full])
+        for i, key, sketch in zip(full, bands(signature), sketches(signature)):
             print_of[i] = hashlib.blake2b(sets[i].tobytes(), digest_size=16).digest()
-            bands_of[i] = key
+            bands_of[i], sketch_of[i] = key, sketch
     return {"n_shingles": pa.array([len(s) for s in sets], pa.int64()),
             "set_print": pa.array(print_of, pa.binary()),
-            "bands": pa.array(bands_of, pa.list_(pa.int64()))}
+            "bands": pa.array(bands_of, pa.list_(pa.int64())),
+            "sketch": pa.array(sketch_of, pa.list_(pa.int64()))}
 
 
 def _elements(column: pa.Array) -> dict[str, pa.Array]:
@@ -97,8 +163,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     ``MIN_PERCENT`` percent similarity; the document that has it is the one kept.
     """
     texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    prints = saved(map_texts(texts, _fingerprints, "n_shingles long, set_print binary, bands array<long>",
-                             keep=["id"]), "prints")
+    prints = saved(map_texts(texts, _fingerprints, "n_shingles long, set_print binary, bands array<long>, "
+                             "sketch array<long>", keep=["id"]), "prints")
     # Equal sets are one item from here on, however many documents have them.
     copies = prints.where("set_print is not null and id is not null").groupBy("set_print") \
         .agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -111,7 +177,13 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         wanted = texts.join(small_side(ids), "id", "left_semi")
         return map_texts(wanted, _elements, "elements array<long>", keep=["id"]).dropDuplicates(["id"])
 
-    roots = similar_components(buckets, elements_of, MIN_PERCENT)
+    def plausible(pairs: DataFrame) -> DataFrame:
+        mine = firsts.select("id", F.col("sketch").alias("mine"))
+        theirs = firsts.select(F.col("id").alias("other"), F.col("sketch").alias("theirs"))
+        different = sum(F.bit_count(F.col("mine")[k].bitwiseXOR(F.col("theirs")[k])) for k in range(SKETCH_BITS // 64))
+        return pairs.join(mine, "id").join(theirs, "other").where(different <= MAX_DIFFERENT_BITS).select("id", "other")
+
+    roots = similar_components(buckets, elements_of, MIN_PERCENT, plausible, compare_large_buckets)
     first = F.coalesce("first_id", "id")
     return prints.select("id", "n_shingles", "set_print").join(copies, "set_print", "left") \
         .select("id", "n_shingles", first.alias("first_id")) \
