@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import byte_pairs, mixing, quality
+from fleetcast.llm import byte_pairs, mixing, quality, text_classifier
 from fleetcast.llm.common import documents, map_texts, saved, small_side
 from fleetcast.llm.lines import remove_repeated_lines
 from fleetcast.llm.near_duplicates import near_duplicates
@@ -66,3 +66,17 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with lines removed that nearly repeat elsewhere, and how many were removed."""
     return remove_repeated_lines(documents(spark, folder)).select("doc_id", "lines_removed", "text")
+
+
+#: One in this many documents is held out from training.
+HOLD_OUT = 5
+GOOD_FROM = 0.3
+
+
+def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document's quality; the network sees no label of a held-out document."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % HOLD_OUT == 0
+    docs = documents(spark, folder).select("doc_id", "text")
+    network = text_classifier.train_on_sample(docs, read_table(spark, folder, "labels").where(~held_out), "quality")
+    return text_classifier.score_texts(docs, network, keep=["doc_id"]) \
+        .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
