@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm import byte_pairs, mixing, quality, text_classifier
 from fleetcast.llm.common import documents, map_texts, saved, small_side
+from fleetcast.llm.licenses import scan_licenses
 from fleetcast.llm.lines import remove_repeated_lines
 from fleetcast.llm.near_duplicates import near_duplicates
 from fleetcast.sources.tables import read_table
@@ -80,3 +81,8 @@ def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
     network = text_classifier.train_on_sample(docs, read_table(spark, folder, "labels").where(~held_out), "quality")
     return text_classifier.score_texts(docs, network, keep=["doc_id"]) \
         .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= GOOD_FROM).cast("int").alias("predicted"))
+
+
+def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Scan every document for licence phrases and notices."""
+    return scan_licenses(documents(spark, folder), keep=["doc_id"])
