@@ -13,6 +13,7 @@ from fleetcast.llm.common import documents, map_texts, saved, small_side
 from fleetcast.llm.licenses import scan_licenses
 from fleetcast.llm.lines import remove_repeated_lines
 from fleetcast.llm.near_duplicates import near_duplicates
+from fleetcast.llm.nearest import nearest_neighbours
 from fleetcast.sources.tables import read_table
 
 
@@ -86,3 +87,8 @@ def classified_documents(spark: SparkSession, folder: str) -> DataFrame:
 def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Scan every document for licence phrases and notices."""
     return scan_licenses(documents(spark, folder), keep=["doc_id"])
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one."""
+    return nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
