@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import byte_pairs, mixing, quality, text_classifier
+from fleetcast.llm import byte_pairs, mixing, quality, text_classifier, web_archive
 from fleetcast.llm.common import documents, map_texts, saved, small_side
 from fleetcast.llm.licenses import scan_licenses
 from fleetcast.llm.lines import remove_repeated_lines
@@ -92,3 +92,14 @@ def licenses_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one."""
     return nearest_neighbours(read_table(spark, folder, "embeddings"), "vec_id % 50 = 0")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, then look all of them up in the archives' index and read them back."""
+    pages = read_table(spark, folder, "pages")
+    archives = web_archive.archive_folder(spark)
+    web_archive.write_archives(pages, archives)
+    captures = web_archive.look_up(web_archive.build_index(spark, archives), pages.select("url").distinct())
+    records = web_archive.read_records(spark, archives, captures.distinct())
+    intact = (F.col("record_type") == "revisit") | (F.sha1("payload") == F.col("payload_digest"))
+    return records.withColumn("intact", intact).drop("payload")
