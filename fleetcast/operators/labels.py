@@ -133,8 +133,8 @@ def next_event_gap(rows: DataFrame, events: DataFrame) -> DataFrame:
     """Adds ``days_to_next`` to ``rows``: days from ``timeid`` to the aircraft's next event day.
 
     The rows and the event days of each aircraft are merged into one ordered sequence and the
-    nearest following event is a running minimum over it, so the rows are computed once and never
-    joined back. The window is partitioned by aircraft; it holds that aircraft's rows (one per day
+    nearest following event is a running minimum from the last day backwards, which Spark updates row
+    by row, so the rows are computed once and never joined back. The window is partitioned by aircraft; it holds that aircraft's rows (one per day
     and feature version) and event days, bounded by the calendar, not by the volume of readings.
     """
     ev = (
@@ -149,8 +149,8 @@ def next_event_gap(rows: DataFrame, events: DataFrame) -> DataFrame:
         "_is_row", F.lit(True))
     merged = tagged.unionByName(ev, allowMissingColumns=True)
     following = (
-        Window.partitionBy("aircraftid").orderBy("timeid")
-        .rangeBetween(Window.currentRow, Window.unboundedFollowing)
+        Window.partitionBy("aircraftid").orderBy(F.col("timeid").desc())
+        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
     )
     return (
         merged.withColumn("_next", F.min("_event_day").over(following))

@@ -7,6 +7,8 @@ results on the map side before the shuffle, and a hot aircraft or file never lan
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +60,16 @@ def normalize_readings(readings: DataFrame) -> DataFrame:
     return typed_readings(readings).select("aircraftid", "timeid", "value")
 
 
+def readings_of_days(readings: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+    """Raw lines written on the days ``first`` to ``last``, none if a day is missing.
+
+    The range is compared with the text as it is stored, so Parquet can skip row groups.
+    """
+    if first is None or last is None:
+        return readings.where(F.lit(False))
+    return readings.where((F.col("date") >= first.isoformat()) & (F.col("date") < last.isoformat() + "~"))
+
+
 def daily_sensor_mean(readings: DataFrame) -> DataFrame:
     """Mean reading per aircraft and day over all lines of all files of that day.
 

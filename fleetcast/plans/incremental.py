@@ -67,34 +67,67 @@ def replace_keys(
     """Replace every row of the ``touched`` keys in the table at ``path`` with ``rows``.
 
     ``rows`` holds the complete new rows of the touched keys. Only the day partitions of touched
-    keys are rewritten; the merged rows are staged in a folder of this call's own first.
+    keys are rewritten, from a staged copy (:func:`replace_days`).
     """
     touched = touched.select(*keys).distinct()
     rows = rows.select(*[f.name for f in schema.fields])
     if path_exists(spark, path):
         days = partition_values(touched, partition_col)
-        current = spark.read.schema(schema).parquet(path).where(F.col(partition_col).isin(days))
+        current = without_markers(spark.read.schema(schema).parquet(path)
+                                  .where(F.col(partition_col).isin(days)), keys)
         merged = current.join(touched, keys, "left_anti").unionByName(rows)
     else:
-        merged = rows
+        days, merged = [], rows
+    replace_days(spark, path, schema, merged, days, partition_col)
+
+
+def replace_days(spark: SparkSession, path: str, schema: StructType, rows: DataFrame, days: list,
+                 partition_col: str = "timeid") -> None:
+    """Replace the partitions of the days in ``rows``, and empty those of ``days`` that have no rows.
+
+    The rows are staged in a folder of this call's own. If the overwrite fails they stay there, and
+    :func:`finish_replacement` completes it.
+    """
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    merged.write.parquet(staging)
+    rows.write.parquet(staging)
     try:
-        _overwrite_partitions(spark.read.schema(schema).parquet(staging), path, partition_col)
-    finally:
-        delete_own(spark, staging)
+        finish_replacement(spark, path, schema, staging, days, partition_col)
+    except Exception as error:
+        error.add_note(f"The new rows are kept in {staging}; finish_replacement() writes them.")
+        raise
+    delete_own(spark, staging)
+
+
+def finish_replacement(spark: SparkSession, path: str, schema: StructType, staging: str, days: list,
+                       partition_col: str = "timeid") -> None:
+    """Write staged rows over the table's partitions of the same days; can be repeated.
+
+    An overwrite replaces only partitions it has rows for. A day that became empty therefore gets a
+    marker, a row that is null but for the day, which readers skip (:func:`without_markers`).
+    """
+    rows = spark.read.schema(schema).parquet(staging)
+    if days:
+        kind = schema[partition_col].dataType.simpleString()
+        empty = spark.createDataFrame([(d,) for d in days], f"{partition_col} {kind}") \
+            .join(rows.select(partition_col).distinct(), partition_col, "left_anti")
+        rows = rows.unionByName(empty, allowMissingColumns=True)
+    _overwrite_partitions(rows, path, partition_col)
+
+
+def without_markers(rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    return rows.where(F.col(keys[0]).isNotNull())
 
 
 # ---- landing sensor files exactly once ------------------------------------------------------
 
-def landed_files(spark: SparkSession, log_path: str, except_run: str | None = None) -> DataFrame:
-    """File names already landed, optionally ignoring those recorded by run ``except_run``."""
+LOG_SCHEMA = "file_name STRING, attempt STRING, run STRING"
+
+
+def landing_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The landed files, each with the run and the attempt that landed it."""
     if not path_exists(spark, log_path):
-        return spark.createDataFrame([], "file_name STRING")
-    log = spark.read.parquet(log_path)
-    if except_run is not None:
-        log = log.where(F.col("run") != except_run)
-    return log.select("file_name")
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(log_path)
 
 
 def land_files(
@@ -105,36 +138,38 @@ def land_files(
     log_path: str,
     run: str,
 ) -> DataFrame:
-    """One landing run: append the typed lines of delivered files not landed by another run.
+    """One landing run: append the typed lines of delivered files that no run has landed yet.
 
-    The lines go to partitions ``run=<run>/timeid=<day>`` of the table and the file names to
-    partition ``run=<run>`` of the log, both by dynamic overwrite. Re-running a run (for instance
-    after a stop between the two writes) recomputes and replaces its own partitions, so no file is
-    landed twice; files landed by any other run are skipped. An interrupted run is to be repeated
-    under the same run name. Returns the names of the files this run landed.
+    Each attempt writes its lines to partitions of its own, ``run=<attempt>/timeid=<day>``, and then
+    records its file names in the log, in one file. Only recorded attempts are read, so the lines of
+    an attempt that stopped before that never count, whichever run comes next. Returns the names of
+    the files that run ``run`` has landed.
     """
+    attempt = f"{run}.{uuid.uuid4().hex[:12]}"
     new = delivered.select("file_name").distinct().join(
-        landed_files(spark, log_path, except_run=run), "file_name", "left_anti")
+        landing_log(spark, log_path).select("file_name"), "file_name", "left_anti")
     lines = typed_readings(readings.join(new, "file_name", "left_semi")).select(*LANDED_COLUMNS)
-    (lines.withColumn("run", F.lit(run))
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
+    (lines.withColumn("run", F.lit(attempt))
+     .write.mode("append")
      .partitionBy("run", "timeid")
      .parquet(table_path))
-    _overwrite_partitions(new.withColumn("run", F.lit(run)), log_path, "run")
-    return spark.read.parquet(log_path).where(F.col("run") == run).select("file_name")
+    (new.withColumn("attempt", F.lit(attempt)).withColumn("run", F.lit(run))
+     .coalesce(1).write.mode("append").partitionBy("run").parquet(log_path))
+    return landing_log(spark, log_path).where(F.col("run") == run).select("file_name")
 
 
-def read_landed(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.schema(LANDED_SCHEMA).parquet(table_path).select(*LANDED_COLUMNS)
+def recorded_attempts(spark: SparkSession, log_path: str, run: str | None = None) -> list[str]:
+    """Attempts that finished: about one for each run, so the list stays short."""
+    log = landing_log(spark, log_path)
+    log = log if run is None else log.where(F.col("run") == run)
+    return [r.attempt for r in log.select("attempt").distinct().collect()]
 
 
-def landed_days(spark: SparkSession, table_path: str, run: str) -> list:
-    """The reading days that run ``run`` landed lines for (bounded by the calendar)."""
-    days = (spark.read.schema(LANDED_SCHEMA).parquet(table_path)
-            .where((F.col("run") == run) & F.col("timeid").isNotNull())
-            .select("timeid").distinct())
-    return [r.timeid for r in days.collect()]
+def read_landed(spark: SparkSession, table_path: str, log_path: str, run: str | None = None) -> DataFrame:
+    """The landed lines of all runs, or of one."""
+    return (spark.read.schema(LANDED_SCHEMA).parquet(table_path)
+            .where(F.col("run").isin(recorded_attempts(spark, log_path, run)))
+            .select(*LANDED_COLUMNS))
 
 
 # ---- features kept current per delivery ------------------------------------------------------
@@ -157,6 +192,7 @@ def upsert_features(
     features_path: str,
     schema: StructType,
     landed_table: str,
+    log_path: str,
     run: str,
     utilization: DataFrame,
 ) -> None:
@@ -166,12 +202,11 @@ def upsert_features(
     partitions, and their complete lines are read from the touched days' partitions only, so the
     work per run follows the delivery, not the whole history.
     """
-    days = landed_days(spark, landed_table, run)
+    fresh = read_landed(spark, landed_table, log_path, run)
+    days = partition_values(fresh.where(F.col("timeid").isNotNull()), "timeid")
     if not days:
         return
-    landed = read_landed(spark, landed_table).where(F.col("timeid").isin(days))
-    fresh = spark.read.schema(LANDED_SCHEMA).parquet(landed_table).where(
-        (F.col("run") == run) & F.col("timeid").isin(days))
+    landed = read_landed(spark, landed_table, log_path).where(F.col("timeid").isin(days))
     keys = touched_keys(fresh)
     rows = features_for_keys(landed, utilization, keys)
     replace_keys(spark, features_path, schema, rows, keys)

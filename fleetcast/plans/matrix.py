@@ -25,8 +25,10 @@ from fleetcast import FEATURES, KEY, KPIS
 from fleetcast.functions.columns import HORIZON_DAYS, local_time
 from fleetcast.operators.interruptions import unscheduled_interruptions
 from fleetcast.operators.labels import label_horizon, sensor_kpi_features
-from fleetcast.operators.readings import daily_sensor_mean
+from fleetcast.operators.readings import daily_sensor_mean, readings_of_days
 from fleetcast.operators.utilization import daily_kpis
+from fleetcast.plans.incremental import partition_values, replace_days, without_markers
+from fleetcast.sources.storage import path_exists
 
 MATRIX_SCHEMA = StructType([
     StructField("aircraftid", StringType()),
@@ -138,7 +140,7 @@ def write_matrix(matrix: DataFrame, path: str) -> None:
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     """A matrix stored by :func:`write_matrix`, with its declared schema."""
-    return spark.read.schema(MATRIX_SCHEMA).parquet(path).select(*MATRIX_COLUMNS)
+    return without_markers(spark.read.schema(MATRIX_SCHEMA).parquet(path)).select(*MATRIX_COLUMNS)
 
 
 def matrix_days(matrix: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -159,16 +161,14 @@ def rebuild_matrix_days(
 
     Readings and KPIs are restricted to the range before aggregation; events are not, so those
     after ``last`` still label the final days and admit their aircraft. Dynamic partition
-    overwrite leaves every other day's files untouched.
+    overwrite leaves every other day's files untouched, and a day that has no rows any more is
+    overwritten with a marker that :func:`read_matrix` skips.
     """
-    fresh = training_matrix(readings, utilization, interruptions, horizon)
-    fresh = matrix_days(fresh, first, last)
-    (fresh.select(*MATRIX_COLUMNS)
-     .repartition("timeid")
-     .write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy("timeid")
-     .parquet(path))
+    held = []
+    if path_exists(spark, path):
+        held = partition_values(matrix_days(spark.read.schema(MATRIX_SCHEMA).parquet(path), first, last), "timeid")
+    fresh = training_matrix(readings_of_days(readings, first, last), utilization, interruptions, horizon)
+    replace_days(spark, path, MATRIX_SCHEMA, matrix_days(fresh, first, last).select(*MATRIX_COLUMNS), held)
 
 
 __all__ = [

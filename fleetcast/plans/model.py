@@ -57,11 +57,11 @@ def key_hash_split(matrix: DataFrame, salt: int = SPLIT_SALT,
 def random_split(matrix: DataFrame, seed: int = SPLIT_SALT, train_share: float = 0.7) -> DataFrame:
     """Adds ``split``: each row goes to train with probability ``train_share``, independently.
 
-    ``rand(seed)`` draws per partition, so the same input and partitioning give the same split;
-    unlike ``randomSplit`` it labels every row in one pass instead of sampling twice.
+    The draw is a hash of the seed and the whole row, so the split does not depend on the order or
+    partitioning of the rows; equal rows fall on the same side.
     """
-    return matrix.withColumn(
-        "split", F.when(F.rand(seed) < train_share, "train").otherwise("test"))
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *matrix.columns), 11) / F.lit(float(1 << 53))
+    return matrix.withColumn("split", F.when(draw < train_share, "train").otherwise("test"))
 
 
 def label_index(matrix: DataFrame, label: str = LABEL) -> DataFrame:

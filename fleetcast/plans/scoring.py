@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetcast import FEATURES, KEY, KPIS
 from fleetcast.functions.columns import request_day, verdict
-from fleetcast.operators.readings import daily_sensor_mean, typed_readings
+from fleetcast.operators.readings import daily_sensor_mean, readings_of_days, typed_readings
 from fleetcast.operators.utilization import daily_kpis, utilization_one_per_day
 from fleetcast.plans.model import PREDICTION, has_bad_feature, predict
 
@@ -49,9 +49,15 @@ def asked_keys(requests: DataFrame) -> DataFrame:
             .select(*KEY).distinct())
 
 
+def readings_asked_about(readings: DataFrame, requests: DataFrame) -> DataFrame:
+    """Raw lines from the first to the last day that some valid request asks about."""
+    days = parsed_requests(requests).agg(F.min("timeid").alias("first"), F.max("timeid").alias("last")).first()
+    return readings_of_days(readings, days["first"], days["last"])
+
+
 def readings_for_requests(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Typed sensor lines whose key some valid request asks about; repeats kept, none multiplied."""
-    return (typed_readings(readings).join(asked_keys(requests), KEY, "left_semi")
+    return (typed_readings(readings_asked_about(readings, requests)).join(asked_keys(requests), KEY, "left_semi")
             .select("file_name", *KEY, "value"))
 
 
@@ -116,7 +122,8 @@ SCORE_COLUMNS = ["request_id", "aircraftid", "day", "timeid", "status", *FEATURE
 
 def request_status(requests: DataFrame, readings: DataFrame, utilization: DataFrame) -> DataFrame:
     """Status of each request without applying the model."""
-    return with_status(parsed_requests(requests), daily_sensor_mean(readings),
+    return with_status(parsed_requests(requests),
+                       daily_sensor_mean(readings_asked_about(readings, requests)),
                        chosen_kpis(utilization)).select("request_id", "aircraftid", "timeid",
                                                         "status")
 
@@ -125,7 +132,8 @@ def score_requests(
     requests: DataFrame, readings: DataFrame, utilization: DataFrame, model: PipelineModel
 ) -> DataFrame:
     """One answer per request: status, the features found, and the verdict when scored."""
-    return score_requests_from_daily(requests, daily_sensor_mean(readings), utilization, model)
+    daily = daily_sensor_mean(readings_asked_about(readings, requests))
+    return score_requests_from_daily(requests, daily, utilization, model)
 
 
 def score_requests_from_daily(
@@ -146,7 +154,8 @@ def request_status_summary(
     requests: DataFrame, readings: DataFrame, utilization: DataFrame
 ) -> DataFrame:
     """Requests per calendar day asked and status, with the number of distinct questions."""
-    rows = with_status(parsed_requests(requests), daily_sensor_mean(readings),
+    rows = with_status(parsed_requests(requests),
+                       daily_sensor_mean(readings_asked_about(readings, requests)),
                        chosen_kpis(utilization))
     return rows.groupBy(F.col("requested_at").cast("date").alias("asked_day"), "status").agg(
         F.count(F.lit(1)).cast("bigint").alias("requests"),
@@ -202,7 +211,7 @@ def score_requests_as_of(
     parsed = parsed_requests(requests)
     asked = parsed.where(F.col("timeid").isNotNull()).select(*KEY).distinct()
     per_file = (
-        typed_readings(readings)
+        typed_readings(readings_asked_about(readings, requests))
         .where(F.col("timeid").isNotNull())
         .groupBy(*KEY, "file_name")
         .agg(F.sum("value").alias("_sum"), F.count("value").alias("_n"))

@@ -88,13 +88,65 @@ def test_landing_is_exactly_once_whatever_the_cuts(spark, scratch):
             end = dt.datetime(2024, 1, day)
             delivered = files.where(F.col("delivered_at") < local_time(end))
             INC.land_files(spark, delivered, readings, table, log, run=str(day))
-        return sorted(tuple(r) for r in INC.read_landed(spark, table).collect())
+        return sorted(tuple(r) for r in INC.read_landed(spark, table, log).collect())
 
     daily = run([2, 3, 4, 5, 6, 7, 8], "daily")
     coarse = run([4, 4, 8, 8], "coarse")
     assert daily == coarse and len(daily) == 12
 
 
+def test_a_run_that_stopped_before_its_record_lands_nothing_twice(spark, scratch, monkeypatch):
+    readings = spark.createDataFrame(
+        [("F1_XY-AAA.csv", "2024-01-01 10:00:00", "1"), ("F2_XY-AAA.csv", "2024-01-02 10:00:00", "2")],
+        "file_name string, date string, value string")
+    files = readings.select("file_name")
+    table, log = f"{scratch}/t", f"{scratch}/log"
+
+    def landed():
+        return sorted(r.value for r in INC.read_landed(spark, table, log).collect())
+
+    with monkeypatch.context() as stop:
+        # The stand-in log can't be written, so the run stops between its two writes.
+        stop.setattr(INC, "landing_log", lambda *a: spark.createDataFrame([], INC.LOG_SCHEMA))
+        with pytest.raises(Exception):
+            INC.land_files(spark, files.where("file_name like 'F1%'"), readings, table, "nosuchscheme://log", run="1")
+    assert landed() == []
+    INC.land_files(spark, files, readings, table, log, run="2")
+    assert landed() == [1.0, 2.0]
+    INC.land_files(spark, files.where("file_name like 'F1%'"), readings, table, log, run="1")
+    assert landed() == [1.0, 2.0]
+
+
+def test_a_day_that_becomes_empty_loses_its_rows(spark, scratch):
+    from fleetcast.streaming.sensor_streams import DAILY_SCHEMA
+    path, day = f"{scratch}/daily", dt.date(2024, 1, 1)
+    first = spark.createDataFrame([("A", day, 1.0), ("A", dt.date(2024, 1, 2), 3.0)], DAILY_SCHEMA)
+    INC.replace_keys(spark, path, DAILY_SCHEMA, first, first)
+    INC.replace_keys(spark, path, DAILY_SCHEMA, first.limit(0), first.where("sensorvalue = 1"))
+    got = INC.without_markers(spark.read.schema(DAILY_SCHEMA).parquet(path)).collect()
+    assert [(r.aircraftid, r.sensorvalue) for r in got] == [("A", 3.0)]
+
+
+def test_a_failed_overwrite_is_finished_from_the_staged_rows(spark, scratch, monkeypatch):
+    from fleetcast.streaming.sensor_streams import DAILY_SCHEMA
+    path, day = f"{scratch}/daily", dt.date(2024, 1, 1)
+    first = spark.createDataFrame([("A", day, 1.0), ("B", day, 2.0)], DAILY_SCHEMA)
+    INC.replace_keys(spark, path, DAILY_SCHEMA, first, first)
+    new = spark.createDataFrame([("A", day, 9.0)], DAILY_SCHEMA)
+
+    def broken(*args, **kwargs):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as stop:
+        stop.setattr(INC, "_overwrite_partitions", broken)
+        with pytest.raises(OSError) as failure:
+            INC.replace_keys(spark, path, DAILY_SCHEMA, new, new)
+    staging = failure.value.__notes__[0].split(" kept in ")[1].split(";")[0]
+    INC.finish_replacement(spark, path, DAILY_SCHEMA, staging, [day])
+    got = sorted((r.aircraftid, r.sensorvalue) for r in spark.read.schema(DAILY_SCHEMA).parquet(path).collect())
+    assert got == [("A", 9.0), ("B", 2.0)]
+
+
 def test_replace_keys_rewrites_only_touched_keys(spark, scratch):
     from fleetcast.streaming.sensor_streams import DAILY_SCHEMA
     path = f"{scratch}/daily"

@@ -135,3 +135,12 @@ def test_answers_as_of_request_time_ignore_later_files(spark, scratch):
     batch = {r.request_id: r.sensorvalue
              for r in S.score_requests(reqs, readings, util, model).collect()}
     assert batch == {1: 20.0, 2: 20.0, 3: 20.0}
+
+
+def test_random_split_does_not_depend_on_row_order(spark):
+    from fleetcast.plans.model import random_split
+    rows = spark.range(2000).selectExpr("id", "cast(id % 7 as double) AS x")
+    first = {r.id: r.split for r in random_split(rows).collect()}
+    again = {r.id: r.split for r in random_split(rows.repartition(7, "x").orderBy("x")).collect()}
+    assert first == again
+    assert 0.65 < sum(s == "train" for s in first.values()) / 2000 < 0.75
