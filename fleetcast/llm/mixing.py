@@ -145,7 +145,7 @@ def shard_quotas(plan: DataFrame, shards: int) -> DataFrame:
         nodes = nodes.withColumn("left", F.when(F.col("n") > 1, F.expr(left))) \
             .select(F.explode(halves).alias("node")).select("node.*")
         width *= 2
-    return nodes.select(F.col("first").alias("shard"), "quota")
+    return nodes.select(F.col("first").cast("int").alias("shard"), "quota")
 
 
 def block_shards(plan: DataFrame, shards: int) -> DataFrame:

@@ -96,7 +96,8 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         if len(left) > neighbours:
             last = np.partition(partial[i, left], neighbours - 1)[neighbours - 1]
             left = left[partial[i, left] <= last + 1e-5]
-        cosines = unit_vectors[left] @ unit_queries[i]
+        # Summed row by row: a matrix product may give equal vectors different last digits.
+        cosines = (unit_vectors[left] * unit_queries[i]).sum(axis=1)
         best = np.lexsort((ids[left], -cosines))[:neighbours]
         found += [(int(query_ids[i]), int(ids[left[k]]), float(cosines[k])) for k in best]
     return found

@@ -40,13 +40,18 @@ CAPTURE = "path string, offset long, length long"
 RECORD = "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"
 
 
+def escaped(url: str | None) -> str:
+    """The URL with white space, control and non-ASCII characters escaped; escapes stay as they are."""
+    return urllib.parse.quote(url or "", safe=":/?#[]@!$&()*+,;=%'")
+
+
 def url_key(url: str | None) -> str:
     """The URL with its host reversed, so that captures of a site are neighbours."""
     try:
-        parts = urllib.parse.urlsplit(url or "")
+        parts = urllib.parse.urlsplit(escaped(url))
         host = ",".join(reversed((parts.hostname or "").split(".")))
     except ValueError:
-        return url or ""
+        return escaped(url)
     return f"{host}){parts.path}" + (f"?{parts.query}" if parts.query else "")
 
 
@@ -56,7 +61,7 @@ def _record(page_id: int | None, url: str | None, html: str | None, digest: str,
     block = http if refers_to is not None else http + payload
     name = lambda page: f"<{PAGE}{'' if page is None else page}>"
     lines = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}", f"WARC-Record-ID: {name(page_id)}",
-             f"WARC-Target-URI: {urllib.parse.quote(url or '', safe=':/?#[]@!$&()*+,;=%' + chr(39))}", f"WARC-Date: {date}",
+             f"WARC-Target-URI: {escaped(url)}", f"WARC-Date: {date}",
              f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}"]
     if refers_to is not None:
         lines += [f"WARC-Refers-To: {name(refers_to)}", "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
