@@ -150,14 +150,20 @@ def matrix(spark: SparkSession, folder: str, keep_event_free: bool = False) -> D
                              T.interruptions(spark, folder), keep_event_free=keep_event_free)
 
 
-def prepare_matrix(spark: SparkSession, folder: str, out: str) -> DataFrame:
+def prepare_matrix(spark: SparkSession, folder: str, out: str,
+                   readings: DataFrame | None = None) -> DataFrame:
     """Build and store the prepare stage's outputs under ``out``; return the stored matrix.
 
     ``out/daily`` holds the daily sensor means by day, ``out/matrix`` the labelled matrix with its
     key by day, ``out/export`` the five-column CSV hand-off. The readings are aggregated once: the
     matrix is built from the stored daily means, and scoring reuses them too.
+
+    ``readings`` are the sensor files' lines, for example from ``read_sensor_files``; without them
+    the table ``sensor_readings`` in ``folder`` is read.
     """
-    M.write_daily(R.daily_sensor_mean(T.sensor_readings(spark, folder)), f"{out}/daily")
+    if readings is None:
+        readings = T.sensor_readings(spark, folder)
+    M.write_daily(R.daily_sensor_mean(readings), f"{out}/daily")
     built = M.matrix_from_daily(M.read_daily(spark, f"{out}/daily"), T.utilization(spark, folder),
                                 T.interruptions(spark, folder))
     M.write_matrix(built, f"{out}/matrix")
@@ -377,20 +383,20 @@ STAGES = ("prepare", "train", "score")
 
 
 def run_all(spark: SparkSession, folder: str, out: str | None = None,
-            stage: str | None = None) -> DataFrame:
+            stage: str | None = None, readings: DataFrame | None = None) -> DataFrame:
     """Prepare, train and score in order, or one ``stage`` alone from the saved previous output.
 
     ``prepare`` stores ``out/daily``, ``out/matrix`` and ``out/export``; ``train`` reads
     ``out/matrix`` and stores ``out/model`` and ``out/metrics``; ``score`` loads ``out/model`` once,
     joins the requests with the stored daily means (not the raw readings) and stores one answer
     per request in ``out/answers``. Each stage replaces its previous output. Returns the
-    stored answers.
+    stored answers. ``readings`` may replace the stored sensor lines, as in ``prepare_matrix``.
     """
     if stage is not None and stage not in STAGES:
         raise ValueError(f"unknown stage {stage!r}; expected one of {STAGES}")
     out = out or new_workspace(spark, "run")
     if stage in (None, "prepare"):
-        prepare_matrix(spark, folder, out)
+        prepare_matrix(spark, folder, out, readings)
     if stage in (None, "train"):
         metrics = MO.train_and_evaluate(M.read_matrix(spark, f"{out}/matrix"), f"{out}/model")
         metrics.write.mode("overwrite").parquet(f"{out}/metrics")

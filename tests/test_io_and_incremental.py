@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fleetcast.functions.columns import local_time
 from fleetcast.plans import incremental as INC
+from fleetcast.plans.matrix import training_matrix
 from fleetcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
 from fleetcast.sources.sensor_csv import read_aircraft_files, read_sensor_files
 
@@ -47,6 +48,35 @@ def test_scan_fails_on_a_header_without_date_and_value(spark, scratch):
         read_sensor_files(spark, scratch).collect()
 
 
+@pytest.mark.parametrize("header", ["time;value", "date", ""])
+def test_counting_fails_on_a_bad_header_too(spark, scratch, header):
+    write_files(scratch, {**FILES, "AAABBB_20240104_0800_1_XY-CCC.csv": f"{header}\n1;2\n"})
+    with pytest.raises(Exception, match="header"):
+        read_sensor_files(spark, scratch).count()
+
+
+def test_scan_accepts_other_columns_and_line_ends(spark, scratch):
+    write_files(scratch, {"F1_XY-AAA.csv": 'sensor;date;value\r\ns1;2024-01-01 08:00:00;10\r\ns1;"x";\r\ns1\r\n',
+                          "F2_XY-AAA.csv": ""})
+    got = sorted(((r.date, r.value) for r in read_sensor_files(spark, scratch).collect()), key=str)
+    assert got == [("2024-01-01 08:00:00", "10"), ("x", None), (None, None)]
+
+
+def test_files_are_scanned_once_without_a_shuffle(spark, scratch):
+    write_files(scratch, FILES)
+    plan = read_sensor_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
+
+
+def test_matrix_is_built_from_files(spark, scratch):
+    write_files(f"{scratch}/in", FILES)
+    kpis = spark.sql("SELECT 'XY-AAA' aircraftid, DATE'2024-01-01' timeid, 1.5D flighthours, 2 flightcycles, 3 delayedminutes")
+    log = spark.sql("SELECT 1L interruption_id, 'XY-AAA' aircraftregistration, TIMESTAMP_NTZ'2024-01-05 10:00:00' starttime, "
+                    "'Delay' kind, '3453' subsystem")
+    found = training_matrix(read_sensor_files(spark, f"{scratch}/in"), kpis, log).collect()
+    assert [(r.aircraftid, r.sensorvalue, r.maintenance) for r in found] == [("XY-AAA", 11.0, 1)]
+
+
 def test_scan_of_one_aircraft_skips_other_files(spark, scratch):
     write_files(scratch, FILES)
     df = read_aircraft_files(spark, scratch, "XY-BBB")
