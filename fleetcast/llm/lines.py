@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import saved, small_side
-from fleetcast.llm.linking import similar_components
+from fleetcast.llm.linking import different_bits, similar_components
 
 MIN_PERCENT = 75
 BANDS = 12
@@ -26,6 +26,8 @@ BAND_VALUES = 3
 SHINGLE = r"(?s)(?=(.{1,12}))\S{1,8}\s*"
 #: Each hash gives two MinHash values, one from either half of its bits.
 LOW_BITS = (1 << 32) - 1
+#: A line's sketch has this many longs (a power of two). Each shingle flips one of its bits.
+SKETCH_LONGS = 4
 
 
 def shingles(line: Column) -> Column:
@@ -43,11 +45,10 @@ def text_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         .where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
-def line_buckets(lines: DataFrame) -> DataFrame:
-    """The bands of each different line: (bucket, id, size)."""
-    hashed = lines.select("id", shingles(F.col("line")).alias("all")) \
-        .select("id", F.size("all").alias("size"), F.explode("all").alias("shingle")) \
-        .select("id", "size", F.xxhash64("shingle").alias("h"))
+def line_signatures(lines: DataFrame) -> DataFrame:
+    """The bands of each different line: (id, size, bands)."""
+    hashed = lines.select("id", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("all")) \
+        .select("id", F.size("all").alias("size"), F.explode_outer("all").alias("h"))
     values = []
     for k in range(BANDS * BAND_VALUES // 2):
         h = F.xxhash64("h", F.lit(k))
@@ -55,7 +56,20 @@ def line_buckets(lines: DataFrame) -> DataFrame:
     names = [f"v{k}" for k in range(len(values))]
     minima = hashed.groupBy("id", "size").agg(*[v.alias(n) for v, n in zip(values, names)])
     keys = [F.xxhash64(F.lit(b), *names[b * BAND_VALUES:(b + 1) * BAND_VALUES]) for b in range(BANDS)]
-    return minima.select(F.explode(F.array(*keys)).alias("bucket"), "id", "size")
+    return minima.select("id", "size", F.array(*keys).alias("bands"))
+
+
+def sketches(sets: DataFrame) -> DataFrame:
+    """A sketch of each set (id, elements): (id, sketch)."""
+    bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
+    part = F.shiftright("h", 6).bitwiseAND(F.lit(SKETCH_LONGS - 1))
+    parities = [F.bit_xor(F.when(part == k, bit).otherwise(F.lit(0).cast("long"))) for k in range(SKETCH_LONGS)]
+    return sets.select("id", F.explode("elements").alias("h")).groupBy("id").agg(F.array(*parities).alias("sketch"))
+
+
+def may_be_similar(mine: Column, theirs: Column, sizes: Column) -> Column:
+    """False only for pairs under ``MIN_PERCENT``: each differing bit is an element that one set lacks."""
+    return (100 + MIN_PERCENT) * different_bits(mine, theirs, SKETCH_LONGS) <= (100 - MIN_PERCENT) * sizes
 
 
 def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -67,7 +81,9 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         return wanted.dropDuplicates(["id"]) \
             .select("id", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("elements"))
 
-    roots = similar_components(saved(line_buckets(text_lines(docs, text)), "line-buckets"), elements_of, MIN_PERCENT)
+    signatures = saved(line_signatures(text_lines(docs, text)), "signatures")
+    buckets = signatures.select(F.explode("bands").alias("bucket"), "id", "size")
+    roots = similar_components(buckets, elements_of, MIN_PERCENT, sketches, may_be_similar)
     grouped = saved(places.join(roots, "id", "left")
                     .select("doc_id", "document", "pos", F.coalesce("root", "id").alias("root")), "line-groups")
     place = F.struct("doc_id", "document", "pos")

@@ -2,14 +2,14 @@
 
 Works on DataFrames alone. No bucket is ever expanded into all of its pairs: its members are first
 compared with one centre, and only members that are still in different components afterwards are
-compared with each other.
+compared with each other, inside a join that lets through just the pairs whose sketches agree.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import saved
@@ -67,17 +67,24 @@ def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
         .select("id", "other")
 
 
+def different_bits(mine: Column, theirs: Column, longs: int) -> Column:
+    """The number of bits in which two sketches, arrays of that many longs, differ."""
+    return sum(F.bit_count(mine[k].bitwiseXOR(theirs[k])) for k in range(longs))
+
+
 def similar_components(buckets: DataFrame, elements_of: Callable[[DataFrame], DataFrame], min_percent: int,
-                       plausible: Callable[[DataFrame], DataFrame] = lambda pairs: pairs,
+                       sketches: Callable[[DataFrame], DataFrame],
+                       plausible: Callable[[Column, Column, Column], Column],
                        compare_large: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
     """Components (id, root) of the items that share a bucket and are similar enough.
 
     ``buckets`` is a saved table (bucket, id, size), ``size`` being the size of the item's set.
     ``elements_of`` gets a table of distinct ids and returns their whole sets (id, elements), where
-    elements is an array without repeats. ``plausible`` may drop pairs (id, other) that a sketch rules
-    out. ``compare_large`` gets the members (bucket, id, root) of buckets with over ``LARGE`` of them,
-    and the sets, and returns the links (id, other) between different roots; without it they are
-    compared as pairs like the others.
+    elements is an array without repeats. ``sketches`` gets those sets and returns a short summary of
+    each (id, sketch); ``plausible`` gets two sketches and the sum of the sets' sizes, and is false for
+    pairs that cannot be similar enough. ``compare_large`` gets the members (bucket, id, root) of buckets
+    with over ``LARGE`` of them, and the sets, and returns the links (id, other) between different roots;
+    without it they are compared as pairs like the others.
     """
     centres = saved(buckets.groupBy("bucket").agg(F.min("id").alias("other"), F.max("id").alias("last"))
                     .where("other <> last").select("bucket", "other"), "centres")
@@ -90,15 +97,16 @@ def similar_components(buckets: DataFrame, elements_of: Callable[[DataFrame], Da
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("n")).where("low <> high and n > 2")
-    loose = saved(placed.where(F.col("id") != F.col("other")).join(split.select("bucket", "n"), "bucket")
-                  .select("bucket", "id", "size", "root", "n"), "loose")
+    loose = placed.where(F.col("id") != F.col("other")).join(split.select("bucket", "n"), "bucket")
+    loose = saved(loose.join(sketches(sets), "id").select("bucket", "id", "size", "root", "n", "sketch"), "loose")
     few = loose.where(F.col("n") <= LARGE) if compare_large else loose
     again = few.select("bucket", F.col("id").alias("other"), F.col("size").alias("other_size"),
-                       F.col("root").alias("other_root"))
+                       F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"))
     near = 100 * F.least("size", "other_size") >= min_percent * F.greatest("size", "other_size")
-    rest = few.join(again, "bucket").where((F.col("root") < F.col("other_root")) & near) \
+    alike = plausible(F.col("sketch"), F.col("other_sketch"), F.col("size") + F.col("other_size"))
+    rest = few.join(again, "bucket").where((F.col("root") < F.col("other_root")) & near & alike) \
         .select("id", "other").distinct()
-    more = saved(confirmed(saved(plausible(rest), "pairs"), sets, min_percent), "similar")
+    more = saved(confirmed(saved(rest, "pairs"), sets, min_percent), "similar")
     if compare_large:
         more = more.unionByName(saved(compare_large(loose.where(F.col("n") > LARGE), sets), "similar"))
     return roots if more.isEmpty() else connected_components(links.unionByName(more))

@@ -21,11 +21,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import map_texts, saved, small_side
-from fleetcast.llm.linking import similar_components
+from fleetcast.llm.linking import different_bits, similar_components
 from fleetcast.llm.words import BASE, Words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -177,13 +177,11 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         wanted = texts.join(small_side(ids), "id", "left_semi")
         return map_texts(wanted, _elements, "elements array<long>", keep=["id"]).dropDuplicates(["id"])
 
-    def plausible(pairs: DataFrame) -> DataFrame:
-        mine = firsts.select("id", F.col("sketch").alias("mine"))
-        theirs = firsts.select(F.col("id").alias("other"), F.col("sketch").alias("theirs"))
-        different = sum(F.bit_count(F.col("mine")[k].bitwiseXOR(F.col("theirs")[k])) for k in range(SKETCH_BITS // 64))
-        return pairs.join(mine, "id").join(theirs, "other").where(different <= MAX_DIFFERENT_BITS).select("id", "other")
+    def plausible(mine: Column, theirs: Column, _: Column) -> Column:
+        return different_bits(mine, theirs, SKETCH_BITS // 64) <= MAX_DIFFERENT_BITS
 
-    roots = similar_components(buckets, elements_of, MIN_PERCENT, plausible, compare_large_buckets)
+    roots = similar_components(buckets, elements_of, MIN_PERCENT, lambda _: firsts.select("id", "sketch"), plausible,
+                               compare_large_buckets)
     first = F.coalesce("first_id", "id")
     return prints.select("id", "n_shingles", "set_print").join(copies, "set_print", "left") \
         .select("id", "n_shingles", first.alias("first_id")) \
