@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetcast.llm.common import saved
+from fleetcast.llm.common import saved, small_side
 
 #: Members from which on a bucket is compared in blocks, if the caller can do so.
 LARGE = 32
@@ -86,9 +86,9 @@ def similar_components(buckets: DataFrame, elements_of: Callable[[DataFrame], Da
     with over ``LARGE`` of them, and the sets, and returns the links (id, other) between different roots;
     without it they are compared as pairs like the others.
     """
-    centres = saved(buckets.groupBy("bucket").agg(F.min("id").alias("other"), F.max("id").alias("last"))
-                    .where("other <> last").select("bucket", "other"), "centres")
-    members = saved(buckets.join(centres, "bucket"), "members")
+    centres = saved(buckets.groupBy("bucket").agg(F.min("id").alias("other"), F.count("*").alias("n"))
+                    .where("n > 1").select("bucket", "other"), "centres")
+    members = saved(buckets.join(small_side(centres), "bucket"), "members")
     pairs = saved(members.where("id <> other").select("id", "other").distinct(), "pairs")
     sets = saved(elements_of(saved(members.select("id").distinct(), "candidates")), "sets")
     links = saved(confirmed(pairs, sets, min_percent), "similar")
