@@ -8,7 +8,8 @@ by a multivariate hypergeometric draw, each half likewise, down to single shards
 blocks of its own, and its texts are shuffled within it.
 
 Defined results: null and empty texts have no words and are drawn like others; a null source is a
-source of its own and comes last; an empty table gives an empty mix; equal rows are drawn together.
+source of its own and comes last; a source without any word has target 0 and gives nothing; an empty
+table gives an empty mix; equal rows are drawn together.
 """
 
 from __future__ import annotations
@@ -92,10 +93,10 @@ def source_plan(docs: DataFrame, size: str = "size", shards: int | None = None)
                                   F.min("rest").alias("rest"))
     share = F.when(F.col("rest") < F.col("best.off"), 0.0).otherwise(F.col("best.end") / F.lit(float(PARTS)))
     total = F.sum("source_size").over(Window.partitionBy())
-    blocks = F.greatest(F.lit(1), F.round(F.col("target") / total * (_shards(docs, shards) * BLOCKS_PER_SHARD)))
+    blocks = F.greatest(F.lit(1), F.round(F.try_divide("target", total) * (_shards(docs, shards) * BLOCKS_PER_SHARD)))
     return saved(targets.join(cut, "source_no", "left").select(
         "source", "source_no", "source_size", "target",
-        F.coalesce(F.floor(F.col("target") / F.col("source_size")) + share, F.lit(0.0)).alias("reach"),
+        F.coalesce(F.floor(F.try_divide("target", "source_size")) + share, F.lit(0.0)).alias("reach"),
         F.when(F.col("source_size") > 0, blocks).otherwise(0).cast("int").alias("blocks")), "sources")
 
 

@@ -72,6 +72,15 @@ def test_mix_meets_targets_and_blocks_are_disjoint(spark):
     assert mixing.mix(docs.limit(0), shards=5).count() == 0
 
 
+def test_sources_without_words_leave_the_others_mixed(spark):
+    docs = spark.range(300).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "if(id % 3 = 1, 0, 10) AS size")
+    plan = {r.source: r for r in mixing.source_plan(docs, shards=4).collect()}
+    assert (plan["s1"].target, plan["s1"].reach, plan["s1"].blocks) == (0, 0, 0)
+    mixed = mixing.mix(docs, shards=4).collect()
+    assert {r.source for r in mixed} == {"s0", "s2"} and abs(sum(r["size"] for r in mixed) - 2000) <= 20
+    assert mixing.mix(docs.where("size = 0"), shards=4).count() == 0
+
+
 def test_shard_quotas_add_up(spark):
     plan = spark.createDataFrame([(1, 7), (2, 0), (3, 30)], "source_no int, blocks int")
     quotas = [r.quota for r in mixing.shard_quotas(plan, 6).collect()]
