@@ -1,16 +1,20 @@
 """Quality rules: counts every text must satisfy, then a likelihood ratio against trusted text.
 
 Two multinomials over hashed words and word pairs are counted: one over the texts that are trusted,
-one over the whole corpus. A text is accepted if its n-grams are, on average, not much likelier in
-the corpus than in trusted text. All counts cover all texts, and the decision is deterministic.
-
-Defined results: null and empty texts have no words and fail; repeated rows are judged alike; with
-no trusted text at all the ratio is 1 everywhere and only the counts decide.
+one over the whole corpus. Each language and source has the same weight in both, however many of its
+texts are trusted. A text is accepted if its n-grams are, on average, not much likelier in the corpus
+than in trusted text. How much is allowed follows from trusted texts that are left out of the trusted
+counts: nearly all of them have to pass. The decision is deterministic.
+
+Defined results: null and empty texts have no words and fail; repeated rows are judged alike; a
+language and source without trusted text counts alike in both multinomials; with no trusted text at
+all the ratio is 1 everywhere and only the counts decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +26,21 @@ from fleetcast.llm.words import BASE, Words, mix, text_bytes
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Hash buckets of the two multinomials; their counts are all that reaches the Spark driver.
+#: Least number of hash buckets of the two multinomials.
 BUCKETS = 1 << 14
-#: Added to each bucket's count, so that n-grams unseen in trusted text don't decide alone.
-SMOOTHING = 1.0
-#: Least mean log ratio per n-gram, in nats.
-MIN_SCORE = -0.08
+#: Different words and word pairs grow about as the square root of a corpus: buckets per root of its bytes.
+BUCKETS_PER_ROOT = 10
+#: Trusted text of a language and source counts as if so many bytes of its whole text were trusted too,
+#: so that n-grams unseen in little trusted text don't decide alone.
+PRIOR_BYTES = 3000
+#: Weight of a text in the corpus. Weights are whole numbers, whose sums don't depend on their order.
+UNIT = 1 << 10
+#: Texts that may be told apart. They have the same weight in both multinomials.
+GROUPS = ("lang", "source")
+#: One in this many trusted texts is left out of the trusted counts, to find the least score.
+LEFT_OUT = 2
+#: Share of the trusted texts left out that may fall below the least score.
+MISSED = 0.01
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[[ord(c) for c in "#*$%&|<>"]] = True
@@ -36,49 +49,76 @@ FIELDS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_re
           "score double, base_failed boolean, kept boolean")
 
 
-def _ngrams(words: Words) -> tuple[np.ndarray, np.ndarray]:
+def _ngrams(words: Words, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """Bucket and text of each word and each pair of neighbouring words."""
     hashes, owner = words.hashes(), words.text_of_word()
     pairs = mix(hashes[:-1] * BASE + hashes[1:])
     inside = owner[:-1] == owner[1:]
-    return (np.concatenate((hashes, pairs[inside])) % np.uint64(BUCKETS)).astype(np.int64), \
+    return (np.concatenate((hashes, pairs[inside])) % np.uint64(buckets)).astype(np.int64), \
         np.concatenate((owner, owner[:-1][inside]))
 
 
-def count_ngrams(docs: DataFrame, trusted: DataFrame, text: str = "text",
-                 key: str = "doc_id") -> np.ndarray:
-    """N-gram counts by bucket: row 0 over all texts, row 1 over those whose key is in ``trusted``."""
-    ids = saved(trusted.select(key).where(F.col(key).isNotNull()).distinct()
-                .withColumn("is_trusted", F.lit(True)), "trusted")
-    flagged = docs.select(key, text).join(small_side(ids), key, "left").select(text, "is_trusted")
+def _weighted(docs: DataFrame, ids: DataFrame, text: str, key: str) -> tuple[DataFrame, int]:
+    """Each text with its ``weight`` in the trusted multinomial, and the number of buckets to use.
 
+    Every text of a group has a small weight there, its trusted texts a large one; together they weigh
+    as much as the group does in the corpus. Of trusted texts that are not counted, ``stands_for`` is
+    the weight they would have had; it is null for all others. ``ids`` is a saved table of the trusted
+    texts' keys; ``is_counted`` is false for those left out.
+    """
+    by = [c for c in GROUPS if c in docs.columns]
+    flagged = docs.select(text, *by, key).join(small_side(ids), key, "left")
+    size = F.octet_length(text)
+    counted = F.coalesce("is_counted", F.lit(False))
+    groups = saved(flagged.groupBy(*by).agg(F.coalesce(F.sum(size), F.lit(0)).alias("size"),
+                                            F.coalesce(F.sum(F.when(counted, size)), F.lit(0)).alias("trusted_size")), "groups")
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    buckets = max(BUCKETS, 1 << int(np.ceil(np.log2(BUCKETS_PER_ROOT * max(total, 1) ** 0.5))))
+    parts = F.col("trusted_size") + PRIOR_BYTES
+    weights = groups.select(*[F.col(c).alias(f"group_{c}") for c in by],
+                            F.ceil(UNIT * PRIOR_BYTES / parts).alias("any_weight"),
+                            F.round(UNIT * F.col("size") / parts).cast("long").alias("trusted_weight"))
+    same = reduce(lambda x, y: x & y, [F.col(c).eqNullSafe(F.col(f"group_{c}")) for c in by], F.lit(True))
+    weight = F.col("any_weight") + F.when(counted, F.col("trusted_weight")).otherwise(0)
+    left_out = F.when(~F.col("is_counted"), F.col("trusted_weight"))
+    return flagged.join(small_side(weights), same) \
+        .select(text, weight.alias("weight"), left_out.alias("stands_for")), buckets
+
+
+def log_ratios(weighted: DataFrame, buckets: int, text: str = "text") -> np.ndarray:
+    """Per bucket, the log of its share of trusted text over its share of the corpus."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, BUCKETS), np.int64)
+        total = np.zeros((2, buckets), np.int64)
         for batch in batches:
-            good = batch.column("is_trusted").fill_null(False).to_numpy(zero_copy_only=False)
+            weight = batch.column("weight").to_numpy()
             for a, b in row_slices(batch.column(text)):
-                bucket, owner = _ngrams(Words(batch.column(text).slice(a, b - a)))
-                total[0] += np.bincount(bucket, minlength=BUCKETS)
-                total[1] += np.bincount(bucket[good[a:b][owner]], minlength=BUCKETS)
+                bucket, owner = _ngrams(Words(batch.column(text).slice(a, b - a)), buckets)
+                np.add.at(total[0], bucket, UNIT)
+                np.add.at(total[1], bucket, weight[a:b][owner])
         seen = np.flatnonzero(total[0])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0][seen]),
                                           pa.array(total[1][seen])], names=["bucket", "n", "n_trusted"])
 
-    counts = np.zeros((2, BUCKETS), np.int64)
-    rows = flagged.mapInArrow(run, "bucket long, n long, n_trusted long") \
-        .groupBy("bucket").agg(F.sum("n"), F.sum("n_trusted")).collect()
-    for bucket, n, n_trusted in rows:
-        counts[:, bucket] = n, n_trusted
-    return counts
+    counts = weighted.select(text, "weight").mapInArrow(run, "bucket long, n long, n_trusted long").groupBy("bucket") \
+        .agg(F.sum("n").alias("n"), F.sum("n_trusted").alias("n_trusted")) \
+        .select("bucket", F.log(F.col("n_trusted") / F.col("n")).cast("float").alias("ratio")).toArrow()
+    ratios = np.zeros(buckets, np.float32)
+    ratios[counts["bucket"].to_numpy()] = counts["ratio"].to_numpy()
+    return ratios
 
 
-def log_ratios(counts: np.ndarray) -> np.ndarray:
-    """Per bucket, the log of its share of trusted text over its share of the corpus."""
-    if not counts[1].any():
-        return np.zeros(BUCKETS)
-    smooth = counts + SMOOTHING
-    shares = smooth / smooth.sum(axis=1, keepdims=True)
-    return np.log(shares[1] / shares[0])
+def fit(docs: DataFrame, trusted: DataFrame, text: str = "text", key: str = "doc_id") -> tuple[np.ndarray, float]:
+    """The log ratios, and the least mean log ratio per n-gram that a text needs."""
+    counted = F.pmod(F.xxhash64(key), F.lit(LEFT_OUT)) != 0
+    ids = saved(trusted.select(key).where(F.col(key).isNotNull()).distinct().withColumn("is_counted", counted), "trusted")
+    weighted, buckets = _weighted(docs, ids, text, key)
+    ratios = log_ratios(weighted, buckets, text)
+    left_out = map_texts(weighted.where("stands_for IS NOT NULL"), lambda column: judge(column, ratios), FIELDS, text,
+                         keep=["stands_for"])
+    scores = left_out.where("NOT base_failed").groupBy(F.floor(F.col("score") * 1000).alias("score")) \
+        .agg(F.sum("stands_for").alias("n")).orderBy("score").collect()
+    upto = np.cumsum([r.n for r in scores])
+    return ratios, scores[int(np.searchsorted(upto, MISSED * upto[-1]))].score / 1000 if scores else -np.inf
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -104,7 +144,7 @@ def _repeated_lines(text: str | None) -> int:
     return len(lines) - len(set(lines))
 
 
-def judge(column: pa.Array, ratios: np.ndarray, min_score: float = MIN_SCORE) -> dict[str, pa.Array]:
+def judge(column: pa.Array, ratios: np.ndarray, min_score: float = -np.inf) -> dict[str, pa.Array]:
     """The counts, score and verdict of each text."""
     words = Words(column)
     n_words, at = words.counts(), words.at
@@ -112,7 +152,7 @@ def judge(column: pa.Array, ratios: np.ndarray, min_score: float = MIN_SCORE) ->
     per_text = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[at])
     lengths = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))
     chars = np.concatenate(([0], np.cumsum(lengths[words.ends] - lengths[words.starts])))
-    bucket, owner = _ngrams(words)
+    bucket, owner = _ngrams(words, len(ratios))
     sums = np.bincount(owner, ratios[bucket], minlength=len(column))
     sizes = np.bincount(owner, minlength=len(column))
     score = sums / np.maximum(sizes, 1)
@@ -136,18 +176,18 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, keep: list[str] | None =
     ``trusted`` lists the ``doc_id`` of texts known to be good. ``keep`` names the columns of
     ``docs`` to return, all by default.
     """
-    ratios = log_ratios(count_ngrams(docs, trusted))
-    return map_texts(docs, lambda column: judge(column, ratios), FIELDS, keep=keep)
+    ratios, min_score = fit(docs, trusted)
+    return map_texts(docs, lambda column: judge(column, ratios, min_score), FIELDS, keep=keep)
 
 
 def accepted(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The rows of ``docs`` that the rules keep, with their own columns unchanged."""
-    ratios = log_ratios(count_ngrams(docs, trusted))
+    ratios, min_score = fit(docs, trusted)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a, b in row_slices(batch.column("text")):
                 part = batch.slice(a, b - a)
-                yield part.filter(judge(part.column("text"), ratios)["kept"])
+                yield part.filter(judge(part.column("text"), ratios, min_score)["kept"])
 
     return docs.mapInArrow(run, docs.schema)

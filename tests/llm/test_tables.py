@@ -123,6 +123,19 @@ def test_rules_without_trusted_text_rest_on_counts(spark):
     assert got == {i: i in (0, 1, 2, 3, 6, 7) for i in range(9)}
 
 
+def test_good_text_passes_however_few_of_its_language_are_trusted(spark):
+    draw = random.Random(5)
+    letters = {"en": "abcdefgh", "de": "ijklmnop", "junk": "qrstuvwx"}
+    words = {k: ["".join(draw.choices(v, k=5)) for _ in range(2000)] for k, v in letters.items()}
+    kinds = [("en", "en"), ("en", "en"), ("de", "de"), ("en", "junk"), ("de", "junk")]
+    rows = [(i, " ".join(draw.choices(words[kinds[i % 5][1]], k=120)), kinds[i % 5][0], "s", 0) for i in range(1500)]
+    docs = spark.createDataFrame(rows, DOCS)
+    labelled = docs.where("doc_id % 5 < 2 AND doc_id % 3 = 0 OR doc_id % 5 = 2 AND doc_id % 15 = 2 AND doc_id % 4 = 0")
+    kept = {r.doc_id for r in quality.quality_rules(docs, labelled).where("kept").collect()}
+    share = lambda place: sum(i in kept for i in range(place, 1500, 5)) / 300
+    assert min(share(0), share(1), share(2)) > 0.9 and max(share(3), share(4)) < 0.1
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = spark.read.parquet(f"{folder}/documents.parquet")
