@@ -3,7 +3,7 @@
 The automaton holds every run of words of all templates. A text is streamed through it, which gives at
 each word the longest run of some template that ends there. Long runs are chained: runs that follow
 one another both in the text and in a template make one span, and a span that covers enough of its
-template labels the text. Short fixed phrases are templates too; every place of them is reported.
+template labels the text, if the words that tell the template from its variants stand in it. Short fixed phrases are templates too; every place of them is reported.
 
 Defined results: null and empty texts have no words, no places and no labels, and score 0; notices
 are compared by words only, so case, punctuation and line breaks don't matter.
@@ -11,6 +11,7 @@ are compared by words only, so case, punctuation and line breaks don't matter.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 import numpy as np
@@ -27,20 +28,31 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Usual notices; a text gets the label if a span covers enough of one.
+#: Usual notices; a text gets the label if a span covers enough of one. Words in square brackets tell a
+#: notice from its variants: each such run has to stand in the span as it is.
 NOTICES = [
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files (the \"Software\"), to deal in the Software without restriction"),
     ("apache-2", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
                  "in compliance with the License. You may obtain a copy of the License at"),
-    ("gpl-3", "licensed under the GNU General Public License, version 3"),
-    ("gpl-3", "you can redistribute it and/or modify it under the terms of the GNU General Public License as published "
-              "by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
     ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by", "licensed under a Creative Commons Attribution 4.0 International License"),
 ]
+for _label, _name, _version in [("gpl-2", "General", "2"), ("gpl-3", "General", "3"), ("lgpl-2", "Library General", "2"),
+                                ("lgpl-2.1", "Lesser General", "2.1"), ("lgpl-3", "Lesser General", "3"),
+                                ("agpl-3", "Affero General", "3")]:
+    NOTICES += [
+        (_label, f"licensed under the [GNU {_name} Public License], [version {_version}]"),
+        (_label, f"licensed under the [GNU {_name} Public License] [v{_version}]"),
+        (_label, f"you can redistribute it and/or modify it under the terms of the [GNU {_name} Public License] as published "
+                 f"by the Free Software Foundation, either [version {_version}] of the License, or (at your option) any later version"),
+    ]
+for _label, _name in [("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareAlike"), ("cc-by-nd", "Attribution-NoDerivatives"),
+                      ("cc-by-nc", "Attribution-NonCommercial"), ("cc-by-nc-sa", "Attribution-NonCommercial-ShareAlike"),
+                      ("cc-by-nc-nd", "Attribution-NonCommercial-NoDerivatives")]:
+    NOTICES += [(_label, f"licensed under a Creative [Commons {_name} {_major}].0 {_kind} License")
+                for _major, _kind in ((4, "International"), (3, "Unported"), (2, "Generic"))]
 
 #: Words in the shortest run that counts towards a span, and words between runs of one span.
 MIN_RUN = 4
@@ -62,6 +74,7 @@ class Automaton:
     def __init__(self, phrases: dict[str, str] = PHRASES, notices: list[tuple[str, str]] = NOTICES):
         self.phrases = [(label, word_hashes(text)) for text, label in phrases.items()]
         self.notices = [(label, word_hashes(text)) for label, text in notices]
+        self.marks = [[word_hashes(run) for run in re.findall(r"\[(.*?)\]", text)] for _, text in notices]
         self.words = np.unique(np.array([w for _, t in self.phrases + self.notices for w in t], np.uint64))
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
@@ -160,6 +173,30 @@ class Automaton:
                 spans[n].append([first, end, place, length])
 
 
+def _places(run: list[int], words: list[int]) -> list[int]:
+    return [i for i in range(len(words) - len(run) + 1) if words[i:i + len(run)] == run]
+
+
+def notices_found(words: np.ndarray, spans: list[tuple], automaton: Automaton) -> list[tuple]:
+    """Those of ``spans`` (notice, first word, last word, cover) that hold their notice's distinguishing words.
+
+    Where several notices could claim the same last run of them, such as a version, the one that
+    covers most gets it.
+    """
+    found, claimed = [], set()
+    for span in sorted(spans, key=lambda s: (-s[3], -len(automaton.notices[s[0]][1]), s)):
+        n, first, last, _ = span
+        inside = words[first:last + 1].tolist()
+        places = [_places(run, inside) for run in automaton.marks[n]]
+        if places:
+            free = {first + p for p in places[-1]} - claimed
+            if not free or not all(places):
+                continue
+            claimed |= free
+        found.append(span)
+    return sorted(found, key=lambda s: (s[1], s[0]))
+
+
 def scan_texts(column: pa.Array, automaton: Automaton) -> dict[str, pa.Array]:
     """Places, spans, labels and score of each text."""
     words = Words(column, ALPHANUMERIC, lower=True)
@@ -175,9 +212,10 @@ def scan_texts(column: pa.Array, automaton: Automaton) -> dict[str, pa.Array]:
         starts, ends = np.flatnonzero(inside[1:] & ~inside[:-1]), np.flatnonzero(inside[:-1] & ~inside[1:])
         for k in np.flatnonzero(ends - starts >= shortest):
             automaton.scan(hashes[a + starts[k]: a + ends[k]].tolist(), int(starts[k]), places, spans)
-        covers = [(automaton.notices[n][0], first, last, min(1.0, covered / len(automaton.notices[n][1])))
+        covers = [(n, first, last, min(1.0, covered / len(automaton.notices[n][1])))
                   for n, chains in spans.items() for first, last, _, covered in chains]
-        found = [c for c in covers if c[3] >= MIN_COVER]
+        found = [(automaton.notices[n][0], *span) for n, *span in
+                 notices_found(hashes[a:b], [c for c in covers if c[3] >= MIN_COVER], automaton)]
         base = {automaton.phrases[n][0] for _, n in places}
         rows.append({"n_words": int(b - a), "n_base": len(places),
                      "first_word": min(places)[0] if places else None, "last_word": max(places)[0] if places else None,

@@ -60,6 +60,27 @@ def test_a_notice_with_a_changed_word_is_still_recognised():
     assert got["spans"][0].as_py()[0]["first_word"] == 1
 
 
+def test_variants_of_a_licence_get_their_own_label():
+    gnu = ("you can redistribute it and/or modify it under the terms of the GNU {} Public License as published by the Free "
+           "Software Foundation, either version {} of the License, or (at your option) any later version")
+    want = {
+        "licensed under the GNU General Public License, version 2": "gpl-2",
+        "licensed under the GNU General Public License, version 3": "gpl-3",
+        "licensed under the GNU General Public License, version 2 or the GNU General Public License, version 3": "gpl-2,gpl-3",
+        "licensed under the GNU Lesser General Public License, version 3": "lgpl-3",
+        gnu.format("General", 2): "gpl-2",
+        gnu.format("General", 3): "gpl-3",
+        gnu.format("Lesser General", "2.1"): "lgpl-2.1",
+        gnu.format("Lesser General", 3): "lgpl-3",
+        "licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "licensed under a Creative Commons Attribution 3.0 Unported License": "cc-by",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License": "cc-by-nc-sa",
+    }
+    got = licenses.scan_texts(pa.array([f"This work is {t}." for t in want]), licenses.Automaton())
+    assert dict(zip(want, got["labels"].to_pylist())) == want
+
+
 def test_network_learns_shouting_from_quiet_text():
     draw = random.Random(3)
     words = [" ".join("".join(draw.choices("aeinrst", k=4)) for _ in range(60)) for _ in range(300)]
