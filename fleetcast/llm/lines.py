@@ -1,8 +1,7 @@
 """Removes lines that nearly repeat elsewhere in the corpus, using DataFrame operations only.
 
-A line is the set of its distinct shingles: the next twelve characters at the start of each word, and
-at every eighth character of longer words, so that scripts without spaces are covered too. Lines that
-agree in a band of MinHash values are candidates, every link is confirmed on the full sets, and each
+A line is the set of its distinct shingles: the next five characters at every character, so that a
+small change touches few of them in any script, with or without spaces. Lines that agree in a band of MinHash values are candidates, every link is confirmed on the full sets, and each
 component keeps one line: the first of the smallest document.
 
 A pair at 80 percent similarity shares no band with probability 2 in 10,000.
@@ -14,6 +13,8 @@ as one document and keep the same lines; a null ``doc_id`` comes before all othe
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,15 +24,17 @@ from fleetcast.llm.linking import different_bits, similar_components
 MIN_PERCENT = 75
 BANDS = 12
 BAND_VALUES = 3
-SHINGLE = r"(?s)(?=(.{1,12}))\S{1,8}\s*"
-#: Each hash gives two MinHash values, one from either half of its bits.
+SHINGLE = r"(?s)(?=(.{1,5}))."
+#: MinHash values are taken from the lower half of a hash, times an odd number for each of them.
 LOW_BITS = (1 << 32) - 1
 #: A line's sketch has this many longs (a power of two). Each shingle flips one of its bits.
 SKETCH_LONGS = 4
+FACTORS = [random.Random(k).getrandbits(30) * 2 + 1 for k in range(BANDS * BAND_VALUES)]
 
 
 def shingles(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)))
+    """The hashes of a line's distinct shingles."""
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
 def _document(docs: DataFrame, text: str) -> Column:
@@ -47,12 +50,10 @@ def text_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def line_signatures(lines: DataFrame) -> DataFrame:
     """The bands of each different line: (id, size, bands)."""
-    hashed = lines.select("id", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("all")) \
-        .select("id", F.size("all").alias("size"), F.explode_outer("all").alias("h"))
-    values = []
-    for k in range(BANDS * BAND_VALUES // 2):
-        h = F.xxhash64("h", F.lit(k))
-        values += [F.min(h.bitwiseAND(F.lit(LOW_BITS))), F.min(F.shiftrightunsigned(h, 32))]
+    hashed = lines.select("id", shingles(F.col("line")).alias("all")) \
+        .select("id", F.size("all").alias("size"), F.explode_outer("all").alias("h")) \
+        .withColumn("h", F.col("h").bitwiseAND(F.lit(LOW_BITS)))
+    values = [F.min((F.col("h") * F.lit(factor)).bitwiseAND(F.lit(LOW_BITS))) for factor in FACTORS]
     names = [f"v{k}" for k in range(len(values))]
     minima = hashed.groupBy("id", "size").agg(*[v.alias(n) for v, n in zip(values, names)])
     keys = [F.xxhash64(F.lit(b), *names[b * BAND_VALUES:(b + 1) * BAND_VALUES]) for b in range(BANDS)]
@@ -79,7 +80,7 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     def elements_of(ids: DataFrame) -> DataFrame:
         wanted = text_lines(docs, text).select("id", "line").join(small_side(ids), "id", "left_semi")
         return wanted.dropDuplicates(["id"]) \
-            .select("id", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("elements"))
+            .select("id", shingles(F.col("line")).alias("elements"))
 
     signatures = saved(line_signatures(text_lines(docs, text)), "signatures")
     buckets = signatures.select(F.explode("bands").alias("bucket"), "id", "size")

@@ -55,6 +55,16 @@ def test_repeated_lines_go_from_all_but_the_first_document(spark):
     assert remove_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_lines_with_one_changed_character_are_repeats_in_any_script(spark):
+    draw = random.Random(6)
+    han = "".join(chr(draw.randrange(0x4E00, 0x9000)) for _ in range(200))
+    spaced = [prose(100 + k, 12) for k in range(20)]
+    changed = [line[:30] + "z" + line[31:] for line in spaced]
+    texts = [han, han[:3] + "x" + han[3:], "\n".join(spaced), "\n".join(changed)]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.lines_removed for r in remove_repeated_lines(docs).collect()} == {0: 0, 1: 1, 2: 0, 3: 20}
+
+
 def test_mix_meets_targets_and_blocks_are_disjoint(spark):
     docs = spark.range(3000).selectExpr("id AS doc_id", "if(id % 5 = 0, null, concat('s', id % 3)) AS source",
                                         "id % 50 AS size", "id AS shard")
