@@ -8,7 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm import byte_pairs, mixing, quality, text_classifier, web_archive
+from fleetcast.llm import byte_pairs, mixing, quality, sharding, text_classifier, web_archive
+from fleetcast.llm.collocations import collocations
 from fleetcast.llm.common import documents, map_texts, saved, small_side
 from fleetcast.llm.licenses import scan_licenses
 from fleetcast.llm.lines import remove_repeated_lines
@@ -103,3 +104,22 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     records = web_archive.read_records(spark, archives, captures.distinct())
     intact = (F.col("record_type") == "revisit") | (F.sha1("payload") == F.col("payload_digest"))
     return records.withColumn("intact", intact).drop("payload")
+
+
+#: Shards that the documents are dealt into.
+SHARDS = 8
+
+
+def documents_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Deal all documents into shards of nearly equal bytes; equal texts stay together."""
+    data = F.coalesce("text", F.lit(""))
+    sizes = documents(spark, folder).select("doc_id", (F.octet_length(data) + 1).cast("long").alias("size"),
+                                            F.crc32(data.cast("binary")).alias("text_crc32"))
+    packed = sharding.pack(saved(sizes, "sizes"), "size", "text_crc32", order="doc_id", shards=SHARDS)
+    return packed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def phrases_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of all documents whose words keep together, the best ones of each language."""
+    return collocations(documents(spark, folder))
