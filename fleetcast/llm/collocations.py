@@ -106,8 +106,9 @@ def phrases(batch: pa.RecordBatch, size: int, frequent: np.ndarray | None) -> pa
     at = np.arange(n.sum()) + np.repeat(first - (np.cumsum(n) - n), n)
     chunk = np.repeat(np.arange(len(first)), n)
     if frequent is not None and len(at):
-        known = frequent[places(words.hashes(), size - 1)]
-        is_open = known[at] & known[at + 1]
+        place = places(words.hashes(), size - 1)
+        known = frequent[place >> 3] >> (place & 7).astype(np.uint8) & 1
+        is_open = (known[at] & known[at + 1]).view(bool)
         at, chunk = at[is_open], chunk[is_open]
     found = pa.table({"lang": batch.column("lang").take(pa.array(chunk)), "n": batch.column("n").take(pa.array(chunk)),
                       "phrase": strings(words.data, words.starts[at], words.ends[at + size - 1])})
@@ -139,7 +140,7 @@ def bit_table(found: DataFrame, size: int) -> np.ndarray:
         .groupBy(F.shiftright("place", 6).alias("part")).agg(F.bit_or(bit).alias("bits")).toArrow()
     table = np.zeros(BITS // 64, np.int64)
     table[marked["part"].to_numpy()] = marked["bits"].to_numpy()
-    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
+    return table.view(np.uint8)
 
 
 def phrase_counts(parsed: DataFrame) -> DataFrame:
