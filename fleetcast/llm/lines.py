@@ -1,8 +1,9 @@
 """Removes lines that nearly repeat elsewhere in the corpus, using DataFrame operations only.
 
 A line is the set of its distinct shingles: the next five characters at every character, so that a
-small change touches few of them in any script, with or without spaces. Lines that agree in a band of MinHash values are candidates, every link is confirmed on the full sets, and each
-component keeps one line: the first of the smallest document.
+small change touches few of them in any script, with or without spaces. Lines that agree in a band of
+MinHash values are candidates. A sketch of each line rules out most of them, every remaining link is
+confirmed on the full sets, and each component keeps one line: the first of the smallest document.
 
 A pair at 80 percent similarity shares no band with probability 2 in 10,000.
 
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import saved, small_side
-from fleetcast.llm.linking import different_bits, similar_components
+from fleetcast.llm.linking import bucket_members, different_bits, enough_in_common, similar_components
 
 MIN_PERCENT = 75
 BANDS = 12
@@ -27,8 +28,14 @@ BAND_VALUES = 3
 SHINGLE = r"(?s)(?=(.{1,5}))."
 #: MinHash values are taken from the lower half of a hash, times an odd number for each of them.
 LOW_BITS = (1 << 32) - 1
-#: A line's sketch has this many longs (a power of two). Each shingle flips one of its bits.
+#: A line's sketch has two halves of this many longs (a power of two). Each shingle flips one bit.
 SKETCH_LONGS = 4
+#: A line with more shingles than this is sketched from every second, fourth, eighth ... one, by their
+#: hashes, so that long lines are told apart too. The second half is from half as many as the first.
+SKETCHED = 200
+#: Standard deviations by which the differences in such a sample may exceed their mean: one link in a
+#: million is lost. Lines sketched whole lose none.
+MARGIN = 5
 FACTORS = [random.Random(k).getrandbits(30) * 2 + 1 for k in range(BANDS * BAND_VALUES)]
 
 
@@ -48,43 +55,67 @@ def text_lines(docs: DataFrame, text: str = "text") -> DataFrame:
         .where(F.col("line").rlike(r"\S")).withColumn("id", F.xxhash64("line"))
 
 
+def sampling(size: Column) -> Column:
+    """How often the shingles of a line are halved for its sketch."""
+    return F.greatest(F.lit(0), F.ceil(F.log2(size / SKETCHED))).cast("int")
+
+
 def line_signatures(lines: DataFrame) -> DataFrame:
-    """The bands of each different line: (id, size, bands)."""
-    hashed = lines.select("id", shingles(F.col("line")).alias("all")) \
+    """The bands and the sketch of each different line: (id, size, bands, sketch).
+
+    Lines are shuffled once, as text; all rows of a line's shingles then stay in the task that made them.
+    """
+    hashed = lines.select("id", "line").dropDuplicates(["id"]).select("id", shingles(F.col("line")).alias("all")) \
         .select("id", F.size("all").alias("size"), F.explode_outer("all").alias("h")) \
-        .withColumn("h", F.col("h").bitwiseAND(F.lit(LOW_BITS)))
-    values = [F.min((F.col("h") * F.lit(factor)).bitwiseAND(F.lit(LOW_BITS))) for factor in FACTORS]
+        .withColumn("rate", sampling(F.col("size")))
+    low = F.col("h").bitwiseAND(F.lit(LOW_BITS))
+    values = [F.min((low * F.lit(factor)).bitwiseAND(F.lit(LOW_BITS))) for factor in FACTORS]
     names = [f"v{k}" for k in range(len(values))]
-    minima = hashed.groupBy("id", "size").agg(*[v.alias(n) for v, n in zip(values, names)])
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(h, 32) & 63 as int))")
+    part = F.shiftrightunsigned("h", 38).bitwiseAND(F.lit(SKETCH_LONGS - 1))
+    rare = F.shiftrightunsigned("h", 44)
+    parities = [F.bit_xor(F.when((part == k) & (F.expr(f"shiftright(1048575, 20 - rate - {half})").bitwiseAND(rare) == 0), bit)
+                          .otherwise(F.lit(0).cast("long"))) for half in (0, 1) for k in range(SKETCH_LONGS)]
+    minima = hashed.groupBy("id", "size").agg(*[v.alias(n) for v, n in zip(values, names)], F.array(*parities).alias("sketch"))
     keys = [F.xxhash64(F.lit(b), *names[b * BAND_VALUES:(b + 1) * BAND_VALUES]) for b in range(BANDS)]
-    return minima.select("id", "size", F.array(*keys).alias("bands"))
-
+    return minima.select("id", "size", F.array(*keys).alias("bands"), "sketch")
 
-def sketches(sets: DataFrame) -> DataFrame:
-    """A sketch of each set (id, elements): (id, sketch)."""
-    bit = F.expr("shiftleft(1L, cast(h & 63 as int))")
-    part = F.shiftright("h", 6).bitwiseAND(F.lit(SKETCH_LONGS - 1))
-    parities = [F.bit_xor(F.when(part == k, bit).otherwise(F.lit(0).cast("long"))) for k in range(SKETCH_LONGS)]
-    return sets.select("id", F.explode("elements").alias("h")).groupBy("id").agg(F.array(*parities).alias("sketch"))
 
-
-def may_be_similar(mine: Column, theirs: Column, sizes: Column) -> Column:
-    """False only for pairs under ``MIN_PERCENT``: each differing bit is an element that one set lacks."""
-    return (100 + MIN_PERCENT) * different_bits(mine, theirs, SKETCH_LONGS) <= (100 - MIN_PERCENT) * sizes
+def may_be_similar(mine: Column, theirs: Column, size: Column, other_size: Column) -> Column:
+    """False for pairs under ``MIN_PERCENT``: each differing bit is an element that one set lacks."""
+    half = lambda sketch, k: [sketch[k * SKETCH_LONGS + i] for i in range(SKETCH_LONGS)]
+    rate, other_rate = sampling(size), sampling(other_size)
+    bits = F.when(rate == other_rate, different_bits(half(mine, 0), half(theirs, 0))) \
+        .when(rate < other_rate, different_bits(half(mine, 1), half(theirs, 0))) \
+        .otherwise(different_bits(half(mine, 0), half(theirs, 1)))
+    used = F.greatest(rate, other_rate)
+    most = (size + other_size) * ((100 - MIN_PERCENT) / (100 + MIN_PERCENT)) / F.pow(F.lit(2.0), used)
+    return bits <= most + F.when(used > 0, MARGIN * F.sqrt(most)).otherwise(1e-6)
 
 
 def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """The lines to remove: (doc_id, document, gone), ``gone`` listing their places in the text."""
     places = saved(text_lines(docs, text).select("doc_id", "document", "pos", "id"), "line-places")
 
-    def elements_of(ids: DataFrame) -> DataFrame:
-        wanted = text_lines(docs, text).select("id", "line").join(small_side(ids), "id", "left_semi")
-        return wanted.dropDuplicates(["id"]) \
-            .select("id", shingles(F.col("line")).alias("elements"))
-
     signatures = saved(line_signatures(text_lines(docs, text)), "signatures")
+
+    def links_of(pairs: DataFrame) -> DataFrame:
+        """The similar pairs. Only the texts of lines in likely pairs are fetched, and their sets are never stored."""
+        left = signatures.select("id", "size", "sketch")
+        right = signatures.select(F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
+        near = 100 * F.least("size", "other_size") >= MIN_PERCENT * F.greatest("size", "other_size")
+        likely = saved(pairs.join(left, "id").join(right, "other")
+                       .where(near & may_be_similar(*map(F.col, ("sketch", "other_sketch", "size", "other_size"))))
+                       .select("id", "other"), "likely")
+        ids = saved(likely.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "candidates")
+        texts = saved(text_lines(docs, text).select("id", "line").join(small_side(ids), "id", "left_semi")
+                      .dropDuplicates(["id"]), "candidate-lines")
+        both = likely.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("line").alias("other_line")), "other")
+        sets = F.array(F.struct(shingles(F.col("line")).alias("mine"), shingles(F.col("other_line")).alias("theirs")))
+        return both.where(F.exists(sets, lambda x: enough_in_common(x["mine"], x["theirs"], MIN_PERCENT))).select("id", "other")
+
     buckets = signatures.select(F.explode("bands").alias("bucket"), "id", "size")
-    roots = similar_components(buckets, elements_of, MIN_PERCENT, sketches, may_be_similar)
+    roots = similar_components(bucket_members(buckets), links_of, signatures.select("id", "sketch"), MIN_PERCENT, may_be_similar)
     grouped = saved(places.join(roots, "id", "left")
                     .select("doc_id", "document", "pos", F.coalesce("root", "id").alias("root")), "line-groups")
     place = F.struct("doc_id", "document", "pos")

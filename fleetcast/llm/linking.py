@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.common import saved, small_side
 
-#: Members from which on a bucket is compared in blocks, if the caller can do so.
+#: Members from which on a bucket is left to the caller, if it has a way of its own.
 LARGE = 32
+#: Members of a bucket that one task compares with as many others.
+BLOCK = 1024
 
 
 def _flat(parents: DataFrame) -> DataFrame:
@@ -57,56 +59,72 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select("id", F.col("other").alias("root")) if found is None else found
 
 
+def enough_in_common(mine: Column, theirs: Column, min_percent: int) -> Column:
+    """Whether the intersection of two arrays without repeats has the given share of their union."""
+    common = F.size(F.array_intersect(mine, theirs))
+    return 100 * common >= min_percent * (F.size(mine) + F.size(theirs) - common)
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those of ``pairs`` (id, other) whose sets' intersection has at least the given share of their union."""
     left = sets.select("id", F.col("elements").alias("mine"))
     right = sets.select(F.col("id").alias("other"), F.col("elements").alias("theirs"))
-    common = F.size(F.array_intersect("mine", "theirs"))
     return pairs.join(left, "id").join(right, "other") \
-        .where(100 * common >= min_percent * (F.size("mine") + F.size("theirs") - common)) \
-        .select("id", "other")
+        .where(enough_in_common(F.col("mine"), F.col("theirs"), min_percent)).select("id", "other")
 
 
-def different_bits(mine: Column, theirs: Column, longs: int) -> Column:
-    """The number of bits in which two sketches, arrays of that many longs, differ."""
-    return sum(F.bit_count(mine[k].bitwiseXOR(theirs[k])) for k in range(longs))
+def different_bits(mine: list[Column], theirs: list[Column]) -> Column:
+    """The number of bits in which two lists of longs differ."""
+    return sum(F.bit_count(a.bitwiseXOR(b)) for a, b in zip(mine, theirs))
 
 
-def similar_components(buckets: DataFrame, elements_of: Callable[[DataFrame], DataFrame], min_percent: int,
-                       sketches: Callable[[DataFrame], DataFrame],
-                       plausible: Callable[[Column, Column, Column], Column],
-                       compare_large: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
-    """Components (id, root) of the items that share a bucket and are similar enough.
+def bucket_members(buckets: DataFrame) -> DataFrame:
+    """The rows of ``buckets``, a saved table (bucket, id, size), that share their bucket.
 
-    ``buckets`` is a saved table (bucket, id, size), ``size`` being the size of the item's set.
-    ``elements_of`` gets a table of distinct ids and returns their whole sets (id, elements), where
-    elements is an array without repeats. ``sketches`` gets those sets and returns a short summary of
-    each (id, sketch); ``plausible`` gets two sketches and the sum of the sets' sizes, and is false for
-    pairs that cannot be similar enough. ``compare_large`` gets the members (bucket, id, root) of buckets
-    with over ``LARGE`` of them, and the sets, and returns the links (id, other) between different roots;
-    without it they are compared as pairs like the others.
+    ``other`` is the smallest id of the bucket, with which its members are compared first.
     """
     centres = saved(buckets.groupBy("bucket").agg(F.min("id").alias("other"), F.count("*").alias("n"))
                     .where("n > 1").select("bucket", "other"), "centres")
-    members = saved(buckets.join(small_side(centres), "bucket"), "members")
+    return saved(buckets.join(small_side(centres), "bucket"), "members")
+
+
+def _unlike_roots(few: DataFrame, min_percent: int, plausible: Callable[[Column, Column, Column, Column], Column]) -> DataFrame:
+    """Pairs of a bucket with different roots that may be similar. Large buckets are joined block by block."""
+    blocks = F.ceil(F.col("n") / BLOCK)
+    own = few.withColumn("last", blocks - 1).withColumn("own", F.pmod(F.xxhash64("id"), blocks))
+    left = own.withColumn("left", F.col("own")).withColumn("right", F.explode(F.sequence("own", "last")))
+    right = own.select("bucket", F.col("id").alias("other"), F.col("size").alias("other_size"),
+                       F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"),
+                       F.col("own").alias("right"), F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("left"))
+    near = 100 * F.least("size", "other_size") >= min_percent * F.greatest("size", "other_size")
+    alike = plausible(*map(F.col, ("sketch", "other_sketch", "size", "other_size")))
+    once = (F.col("root") < F.col("other_root")) | (F.col("left") < F.col("right")) & (F.col("root") > F.col("other_root"))
+    return left.join(right, ["bucket", "left", "right"]).where(once & near & alike).select("id", "other").distinct()
+
+
+def similar_components(members: DataFrame, links_of: Callable[[DataFrame], DataFrame], sketches: DataFrame,
+                       min_percent: int, plausible: Callable[[Column, Column, Column, Column], Column],
+                       compare_large: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+    """Components (id, root) of the items that share a bucket and are similar enough.
+
+    ``members`` comes from ``bucket_members``. ``links_of`` gets a saved table of pairs (id, other) and
+    returns those that are similar enough. ``sketches`` has a short summary of each item (id, sketch);
+    ``plausible`` gets two sketches and the sizes of their sets, and is false for pairs that cannot be
+    similar enough. ``compare_large`` gets the members (bucket, id, root) of buckets with over ``LARGE`` of
+    them and returns the links (id, other) between different roots; without it they are compared as pairs
+    like the others.
+    """
     pairs = saved(members.where("id <> other").select("id", "other").distinct(), "pairs")
-    sets = saved(elements_of(saved(members.select("id").distinct(), "candidates")), "sets")
-    links = saved(confirmed(pairs, sets, min_percent), "similar")
+    links = saved(links_of(pairs), "similar")
     roots = connected_components(links)
 
     placed = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
     split = placed.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high"),
                                          F.count("*").alias("n")).where("low <> high and n > 2")
     loose = placed.where(F.col("id") != F.col("other")).join(split.select("bucket", "n"), "bucket")
-    loose = saved(loose.join(sketches(sets), "id").select("bucket", "id", "size", "root", "n", "sketch"), "loose")
+    loose = saved(loose.join(sketches, "id").select("bucket", "id", "size", "root", "n", "sketch"), "loose")
     few = loose.where(F.col("n") <= LARGE) if compare_large else loose
-    again = few.select("bucket", F.col("id").alias("other"), F.col("size").alias("other_size"),
-                       F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"))
-    near = 100 * F.least("size", "other_size") >= min_percent * F.greatest("size", "other_size")
-    alike = plausible(F.col("sketch"), F.col("other_sketch"), F.col("size") + F.col("other_size"))
-    rest = few.join(again, "bucket").where((F.col("root") < F.col("other_root")) & near & alike) \
-        .select("id", "other").distinct()
-    more = saved(confirmed(saved(rest, "pairs"), sets, min_percent), "similar")
+    more = saved(links_of(saved(_unlike_roots(few, min_percent, plausible), "pairs")), "similar")
     if compare_large:
-        more = more.unionByName(saved(compare_large(loose.where(F.col("n") > LARGE), sets), "similar"))
+        more = more.unionByName(saved(compare_large(loose.where(F.col("n") > LARGE)), "similar"))
     return roots if more.isEmpty() else connected_components(links.unionByName(more))

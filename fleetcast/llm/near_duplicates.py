@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import map_texts, saved, small_side
-from fleetcast.llm.linking import different_bits, similar_components
+from fleetcast.llm.linking import bucket_members, confirmed, different_bits, similar_components
 from fleetcast.llm.words import BASE, Words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -173,15 +173,15 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     buckets = saved(firsts.where("id is not null")
                     .select(F.explode("bands").alias("bucket"), "id", F.col("n_shingles").alias("size")), "buckets")
 
-    def elements_of(ids: DataFrame) -> DataFrame:
-        wanted = texts.join(small_side(ids), "id", "left_semi")
-        return map_texts(wanted, _elements, "elements array<long>", keep=["id"]).dropDuplicates(["id"])
+    members = bucket_members(buckets)
+    wanted = texts.join(small_side(saved(members.select("id").distinct(), "candidates")), "id", "left_semi")
+    sets = saved(map_texts(wanted, _elements, "elements array<long>", keep=["id"]).dropDuplicates(["id"]), "sets")
 
-    def plausible(mine: Column, theirs: Column, _: Column) -> Column:
-        return different_bits(mine, theirs, SKETCH_BITS // 64) <= MAX_DIFFERENT_BITS
+    def plausible(mine: Column, theirs: Column, *_: Column) -> Column:
+        return different_bits([mine[0], mine[1]], [theirs[0], theirs[1]]) <= MAX_DIFFERENT_BITS
 
-    roots = similar_components(buckets, elements_of, MIN_PERCENT, lambda _: firsts.select("id", "sketch"), plausible,
-                               compare_large_buckets)
+    roots = similar_components(members, lambda pairs: confirmed(pairs, sets, MIN_PERCENT), firsts.select("id", "sketch"),
+                               MIN_PERCENT, plausible, lambda loose: compare_large_buckets(loose, sets))
     first = F.coalesce("first_id", "id")
     return prints.select("id", "n_shingles", "set_print").join(copies, "set_print", "left") \
         .select("id", "n_shingles", first.alias("first_id")) \

@@ -26,10 +26,9 @@ from fleetcast.llm.words import BASE, Words, mix, text_bytes
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: Least number of hash buckets of the two multinomials.
-BUCKETS = 1 << 14
-#: Different words and word pairs grow about as the square root of a corpus: buckets per root of its bytes.
-BUCKETS_PER_ROOT = 10
+#: Hash buckets of the two multinomials for each time that the corpus doubles from one byte: 33,000 for
+#: 200 MB, 56,000 for 100 TB. A task's counters and what reaches the driver thus stay below a megabyte.
+BUCKETS_PER_DOUBLING = 1200
 #: Trusted text of a language and source counts as if so many bytes of its whole text were trusted too,
 #: so that n-grams unseen in little trusted text don't decide alone.
 PRIOR_BYTES = 3000
@@ -73,7 +72,7 @@ def _weighted(docs: DataFrame, ids: DataFrame, text: str, key: str) -> tuple[Dat
     groups = saved(flagged.groupBy(*by).agg(F.coalesce(F.sum(size), F.lit(0)).alias("size"),
                                             F.coalesce(F.sum(F.when(counted, size)), F.lit(0)).alias("trusted_size")), "groups")
     total = groups.agg(F.sum("size")).first()[0] or 0
-    buckets = max(BUCKETS, 1 << int(np.ceil(np.log2(BUCKETS_PER_ROOT * max(total, 1) ** 0.5))))
+    buckets = BUCKETS_PER_DOUBLING * max(total, 2).bit_length()
     parts = F.col("trusted_size") + PRIOR_BYTES
     weights = groups.select(*[F.col(c).alias(f"group_{c}") for c in by],
                             F.ceil(UNIT * PRIOR_BYTES / parts).alias("any_weight"),

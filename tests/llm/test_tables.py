@@ -151,3 +151,37 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, out = docs.columns, corpus_pipeline.run(spark, folder)
     assert out.columns[: len(columns)] == columns and out.where("n_tokens <> size(ids)").count() == 0 and out.count() > 0
+
+
+def test_repeated_lines_equal_a_search_of_all_pairs(spark):
+    draw = random.Random(31)
+    lines = [prose(100 + i, draw.choice([3, 12, 40, 150, 600])) for i in range(40)]
+    for _ in range(80):
+        words = draw.choice(lines).split()
+        for _ in range(draw.choice([0, 1, 2, len(words) // 12])):
+            words[draw.randrange(len(words))] = draw.choice(["", "new", "x"])
+        lines.append(" ".join(words).strip() or "x")
+    texts = ["\n".join(draw.choices(lines, k=4)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], DOCS)
+
+    places = [(i, k, line.strip()) for i, t in enumerate(texts) for k, line in enumerate(t.split("\n"))]
+    sets = {line: {line[k:k + 5] for k in range(len(line))} for _, _, line in places}
+    first = {}
+
+    def root(line):
+        while first.setdefault(line, line) != line:
+            line = first[line]
+        return line
+
+    for a in sets:
+        for b in sets:
+            if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                first[root(a)] = root(b)
+    seen, gone = set(), {}
+    for i, k, line in places:
+        if root(line) in seen:
+            gone.setdefault(i, set()).add(k)
+        seen.add(root(line))
+    want = {i: "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone.get(i, ())) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == want
+    assert sum(map(len, gone.values())) > 120

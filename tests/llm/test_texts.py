@@ -16,7 +16,7 @@ ODD = [None, "", " \n\t", "one", "a b c a b c a b c", "x\ny\nx\n\nx", "é中 文
 
 
 def test_quality_counts_equal_a_plain_count():
-    got = quality.judge(pa.array(ODD, pa.string()), np.zeros(quality.BUCKETS))
+    got = quality.judge(pa.array(ODD, pa.string()), np.zeros(1 << 14))
     for i, text in enumerate(ODD):
         text = text or ""
         words = WORD.findall(text)
