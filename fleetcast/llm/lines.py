@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import saved, small_side
-from fleetcast.llm.linking import bucket_members, different_bits, enough_in_common, similar_components
+from fleetcast.llm.linking import bucket_members, confirmed, different_bits, similar_components
 
 MIN_PERCENT = 75
 BANDS = 12
@@ -30,9 +30,9 @@ SHINGLE = r"(?s)(?=(.{1,5}))."
 LOW_BITS = (1 << 32) - 1
 #: A line's sketch has two halves of this many longs (a power of two). Each shingle flips one bit.
 SKETCH_LONGS = 4
-#: A line with more shingles than this is sketched from every second, fourth, eighth ... one, by their
-#: hashes, so that long lines are told apart too. The second half is from half as many as the first.
-SKETCHED = 200
+#: A line with more shingles than this is sketched from every fourth, eighth, sixteenth ... one, by their
+#: hashes, so that long lines are told apart too. The second half is taken as for the next longer lines.
+SKETCHED = 400
 #: Standard deviations by which the differences in such a sample may exceed their mean: one link in a
 #: million is lost. Lines sketched whole lose none.
 MARGIN = 5
@@ -57,7 +57,7 @@ def text_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def sampling(size: Column) -> Column:
     """How often the shingles of a line are halved for its sketch."""
-    return F.greatest(F.lit(0), F.ceil(F.log2(size / SKETCHED))).cast("int")
+    return F.when(size <= SKETCHED, 0).otherwise(F.ceil(F.log2(2 * size / SKETCHED)).cast("int"))
 
 
 def line_signatures(lines: DataFrame) -> DataFrame:
@@ -74,8 +74,8 @@ def line_signatures(lines: DataFrame) -> DataFrame:
     bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(h, 32) & 63 as int))")
     part = F.shiftrightunsigned("h", 38).bitwiseAND(F.lit(SKETCH_LONGS - 1))
     rare = F.shiftrightunsigned("h", 44)
-    parities = [F.bit_xor(F.when((part == k) & (F.expr(f"shiftright(1048575, 20 - rate - {half})").bitwiseAND(rare) == 0), bit)
-                          .otherwise(F.lit(0).cast("long"))) for half in (0, 1) for k in range(SKETCH_LONGS)]
+    parities = [F.bit_xor(F.when((part == k) & (F.expr(f"shiftright(1048575, 20 - {rate})").bitwiseAND(rare) == 0), bit)
+                          .otherwise(F.lit(0).cast("long"))) for rate in ("rate", "greatest(rate + 1, 2)") for k in range(SKETCH_LONGS)]
     minima = hashed.groupBy("id", "size").agg(*[v.alias(n) for v, n in zip(values, names)], F.array(*parities).alias("sketch"))
     keys = [F.xxhash64(F.lit(b), *names[b * BAND_VALUES:(b + 1) * BAND_VALUES]) for b in range(BANDS)]
     return minima.select("id", "size", F.array(*keys).alias("bands"), "sketch")
@@ -100,7 +100,7 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     signatures = saved(line_signatures(text_lines(docs, text)), "signatures")
 
     def links_of(pairs: DataFrame) -> DataFrame:
-        """The similar pairs. Only the texts of lines in likely pairs are fetched, and their sets are never stored."""
+        """The similar pairs. Only lines in likely pairs are read again, and stored as sets of 31-bit hashes."""
         left = signatures.select("id", "size", "sketch")
         right = signatures.select(F.col("id").alias("other"), F.col("size").alias("other_size"), F.col("sketch").alias("other_sketch"))
         near = 100 * F.least("size", "other_size") >= MIN_PERCENT * F.greatest("size", "other_size")
@@ -108,11 +108,10 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
                        .where(near & may_be_similar(*map(F.col, ("sketch", "other_sketch", "size", "other_size"))))
                        .select("id", "other"), "likely")
         ids = saved(likely.select(F.explode(F.array("id", "other")).alias("id")).distinct(), "candidates")
-        texts = saved(text_lines(docs, text).select("id", "line").join(small_side(ids), "id", "left_semi")
-                      .dropDuplicates(["id"]), "candidate-lines")
-        both = likely.join(texts, "id").join(texts.select(F.col("id").alias("other"), F.col("line").alias("other_line")), "other")
-        sets = F.array(F.struct(shingles(F.col("line")).alias("mine"), shingles(F.col("other_line")).alias("theirs")))
-        return both.where(F.exists(sets, lambda x: enough_in_common(x["mine"], x["theirs"], MIN_PERCENT))).select("id", "other")
+        short = F.transform(shingles(F.col("line")), lambda h: h.bitwiseAND(F.lit((1 << 31) - 1)).cast("int"))
+        sets = saved(text_lines(docs, text).select("id", "line").join(small_side(ids), "id", "left_semi")
+                     .dropDuplicates(["id"]).select("id", F.array_distinct(short).alias("elements")), "sets")
+        return confirmed(likely, sets, MIN_PERCENT)
 
     buckets = signatures.select(F.explode("bands").alias("bucket"), "id", "size")
     roots = similar_components(bucket_members(buckets), links_of, signatures.select("id", "sketch"), MIN_PERCENT, may_be_similar)
@@ -127,7 +126,7 @@ def repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with repeated lines taken out of ``text``, their number in ``lines_removed``."""
-    gone = saved(repeated_lines(docs, text), "repeated-lines") \
+    gone = small_side(saved(repeated_lines(docs, text), "repeated-lines")) \
         .select(F.col("doc_id").alias("gone_id"), F.col("document").alias("gone_document"), "gone")
     own = [c for c in docs.columns if c not in (text, "lines_removed")]
     matched = docs.select(F.struct(*own).alias("row"), F.col(text).alias("whole"), F.col("doc_id").alias("row_id"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import saved, small_side
@@ -18,6 +18,9 @@ from fleetcast.llm.common import saved, small_side
 LARGE = 32
 #: Members of a bucket that one task compares with as many others.
 BLOCK = 1024
+#: Members of a large bucket with which all others are compared first. Near copies of one text are then
+#: nearly all in one component, and few pairs are left to compare.
+HUBS = 8
 
 
 def _flat(parents: DataFrame) -> DataFrame:
@@ -59,18 +62,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select("id", F.col("other").alias("root")) if found is None else found
 
 
-def enough_in_common(mine: Column, theirs: Column, min_percent: int) -> Column:
-    """Whether the intersection of two arrays without repeats has the given share of their union."""
-    common = F.size(F.array_intersect(mine, theirs))
-    return 100 * common >= min_percent * (F.size(mine) + F.size(theirs) - common)
-
-
 def confirmed(pairs: DataFrame, sets: DataFrame, min_percent: int) -> DataFrame:
     """Those of ``pairs`` (id, other) whose sets' intersection has at least the given share of their union."""
     left = sets.select("id", F.col("elements").alias("mine"))
     right = sets.select(F.col("id").alias("other"), F.col("elements").alias("theirs"))
+    common = F.size(F.array_intersect("mine", "theirs"))
     return pairs.join(left, "id").join(right, "other") \
-        .where(enough_in_common(F.col("mine"), F.col("theirs"), min_percent)).select("id", "other")
+        .where(100 * common >= min_percent * (F.size("mine") + F.size("theirs") - common)) \
+        .select("id", "other")
 
 
 def different_bits(mine: list[Column], theirs: list[Column]) -> Column:
@@ -88,18 +87,29 @@ def bucket_members(buckets: DataFrame) -> DataFrame:
     return saved(buckets.join(small_side(centres), "bucket"), "members")
 
 
-def _unlike_roots(few: DataFrame, min_percent: int, plausible: Callable[[Column, Column, Column, Column], Column]) -> DataFrame:
-    """Pairs of a bucket with different roots that may be similar. Large buckets are joined block by block."""
-    blocks = F.ceil(F.col("n") / BLOCK)
-    own = few.withColumn("last", blocks - 1).withColumn("own", F.pmod(F.xxhash64("id"), blocks))
-    left = own.withColumn("left", F.col("own")).withColumn("right", F.explode(F.sequence("own", "last")))
-    right = own.select("bucket", F.col("id").alias("other"), F.col("size").alias("other_size"),
-                       F.col("root").alias("other_root"), F.col("sketch").alias("other_sketch"),
-                       F.col("own").alias("right"), F.explode(F.sequence(F.lit(0).cast("long"), "own")).alias("left"))
+def _other_side(few: DataFrame, *more: str) -> DataFrame:
+    return few.select("bucket", *more, *[F.col(c).alias(f"other_{c}") for c in ("size", "root", "sketch")], F.col("id").alias("other"))
+
+
+def _likely(joined: DataFrame, min_percent: int, plausible: Callable[[Column, Column, Column, Column], Column],
+            once: Column) -> DataFrame:
     near = 100 * F.least("size", "other_size") >= min_percent * F.greatest("size", "other_size")
     alike = plausible(*map(F.col, ("sketch", "other_sketch", "size", "other_size")))
-    once = (F.col("root") < F.col("other_root")) | (F.col("left") < F.col("right")) & (F.col("root") > F.col("other_root"))
-    return left.join(right, ["bucket", "left", "right"]).where(once & near & alike).select("id", "other").distinct()
+    return joined.where(once & near & alike).select("id", "other")
+
+
+def _unlike_roots(few: DataFrame, min_percent: int, plausible: Callable[[Column, Column, Column, Column], Column]) -> DataFrame:
+    """Pairs of a bucket with different roots that may be similar. Large buckets are joined block by block."""
+    ordered = F.col("root") < F.col("other_root")
+    small = few.where(F.col("n") <= BLOCK).repartition("bucket")
+    large = few.where(F.col("n") > BLOCK).withColumn("blocks", F.ceil(F.col("n") / BLOCK))
+    large = large.withColumn("own", F.pmod(F.xxhash64("id"), "blocks"))
+    left = large.withColumn("left", F.col("own")).withColumn("right", F.explode(F.sequence("own", F.col("blocks") - 1)))
+    right = _other_side(large, "own").withColumn("right", F.col("own")) \
+        .withColumn("left", F.explode(F.sequence(F.lit(0).cast("long"), "own"))).drop("own")
+    once = ordered | (F.col("left") < F.col("right")) & (F.col("root") > F.col("other_root"))
+    return _likely(small.join(_other_side(small), "bucket"), min_percent, plausible, ordered) \
+        .unionByName(_likely(left.join(right, ["bucket", "left", "right"]), min_percent, plausible, once)).distinct()
 
 
 def similar_components(members: DataFrame, links_of: Callable[[DataFrame], DataFrame], sketches: DataFrame,
@@ -111,8 +121,8 @@ def similar_components(members: DataFrame, links_of: Callable[[DataFrame], DataF
     returns those that are similar enough. ``sketches`` has a short summary of each item (id, sketch);
     ``plausible`` gets two sketches and the sizes of their sets, and is false for pairs that cannot be
     similar enough. ``compare_large`` gets the members (bucket, id, root) of buckets with over ``LARGE`` of
-    them and returns the links (id, other) between different roots; without it they are compared as pairs
-    like the others.
+    them and returns the links (id, other) between different roots; without it they are compared with a few
+    of their members first, then as pairs like the others.
     """
     pairs = saved(members.where("id <> other").select("id", "other").distinct(), "pairs")
     links = saved(links_of(pairs), "similar")
@@ -123,8 +133,19 @@ def similar_components(members: DataFrame, links_of: Callable[[DataFrame], DataF
                                          F.count("*").alias("n")).where("low <> high and n > 2")
     loose = placed.where(F.col("id") != F.col("other")).join(split.select("bucket", "n"), "bucket")
     loose = saved(loose.join(sketches, "id").select("bucket", "id", "size", "root", "n", "sketch"), "loose")
-    few = loose.where(F.col("n") <= LARGE) if compare_large else loose
-    more = saved(links_of(saved(_unlike_roots(few, min_percent, plausible), "pairs")), "similar")
     if compare_large:
-        more = more.unionByName(saved(compare_large(loose.where(F.col("n") > LARGE)), "similar"))
+        more = saved(links_of(saved(_unlike_roots(loose.where(F.col("n") <= LARGE), min_percent, plausible), "pairs")), "similar") \
+            .unionByName(saved(compare_large(loose.where(F.col("n") > LARGE)), "similar"))
+        return roots if more.isEmpty() else connected_components(links.unionByName(more))
+
+    large = loose.where(F.col("n") > LARGE)
+    chance = Window.partitionBy("bucket").orderBy(F.xxhash64("id"))
+    hubs = _other_side(large.withColumn("rank", F.row_number().over(chance)).where(F.col("rank") <= HUBS))
+    unlike = F.col("root") != F.col("other_root")
+    near_hubs = saved(_likely(large.join(hubs, "bucket"), min_percent, plausible, unlike).distinct(), "pairs")
+    if not near_hubs.isEmpty():
+        links = links.unionByName(saved(links_of(near_hubs), "similar"))
+        roots = connected_components(links)
+        loose = loose.drop("root").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    more = saved(links_of(saved(_unlike_roots(loose, min_percent, plausible), "pairs")), "similar")
     return roots if more.isEmpty() else connected_components(links.unionByName(more))
