@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from fleetcast.operators import interruptions as I
 from fleetcast.operators import labels as L
 from fleetcast.operators import metrics as ME
+from fleetcast.operators import monitoring as MON
 from fleetcast.operators import readings as R
 from fleetcast.operators import utilization as U
+from fleetcast.plans import backtest as B
 from fleetcast.plans import matrix as M
 from fleetcast.plans import model as MO
 from fleetcast.plans import scoring as S
@@ -554,3 +556,61 @@ def score_requests_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return S.score_requests_as_of(T.requests(spark, folder), T.sensor_files(spark, folder),
                                   T.sensor_readings(spark, folder), T.utilization(spark, folder),
                                   trained_model(spark, folder))
+
+
+# ---- the model over time ----------------------------------------------------------------------
+
+DEFAULT_AUDIT_TIME = dt.datetime(2025, 8, 15)
+
+
+def _monthly_models(spark: SparkSession, folder: str, out: str) -> B.MonthlyModels:
+    """Models trained on what was known at the start of each month of the matrix, kept under ``out``."""
+    M.write_matrix(matrix(spark, folder), f"{out}/matrix")
+    months = B.months_of(M.read_matrix(spark, f"{out}/matrix"))
+    history = B.sensor_mean_history(T.sensor_readings(spark, folder), T.sensor_files(spark, folder))
+    known = B.known_matrices(history, T.utilization(spark, folder), T.interruptions(spark, folder), months)
+    known.repartition("month").write.partitionBy("month").parquet(f"{out}/known")
+    return B.MonthlyModels(spark.read.schema(known.schema).parquet(f"{out}/known"), months)
+
+
+def backtest_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month would have gone with a model trained on what was known when it began."""
+    out = new_workspace(spark, "backtest")
+    return B.backtest(_monthly_models(spark, folder, out), M.read_matrix(spark, f"{out}/matrix"))
+
+
+def warning_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether, and how early, each month's own model would have warned of each interruption."""
+    models = _monthly_models(spark, folder, new_workspace(spark, "lead-time"))
+    days = S.scorable_days(T.sensor_readings(spark, folder), T.utilization(spark, folder))
+    path = new_workspace(spark, "scorable-days")
+    days.write.parquet(path)
+    return B.warning_lead_time(_events(spark, folder), models.predict(spark.read.schema(days.schema).parquet(path)))
+
+
+def tune_tree_depth(spark: SparkSession, folder: str) -> DataFrame:
+    """Compares tree depths on aircraft that the model has not seen and saves a model of the best one."""
+    return B.tune_tree_depth(spark, matrix(spark, folder), new_workspace(spark, "tree-depth"))
+
+
+def maintenance_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """The alerts a planner works through: one per aircraft and spell of flagged days."""
+    return MON.maintenance_alerts(score_all_days(spark, folder), _events(spark, folder))
+
+
+def audit_past_verdicts(spark: SparkSession, folder: str, cutoff: dt.datetime = DEFAULT_AUDIT_TIME) -> DataFrame:
+    """Verdicts given to requests by ``cutoff`` against what had been reported by then."""
+    asked = T.requests(spark, folder).select("request_id", "requested_at")
+    verdicts = score_requests_as_of(spark, folder).where(F.col("status") == "scored").join(asked, "request_id")
+    return MON.audit_verdicts(verdicts, T.interruptions(spark, folder), cutoff)
+
+
+def signal_before_interruption(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the sensor rises before interruptions, and how many days ahead."""
+    return MON.signal_before_interruption(daily_sensor_mean(spark, folder), _events(spark, folder), new_workspace(spark, "excess"))
+
+
+def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each feature's distribution in a month has moved from that of the months before."""
+    days = S.scorable_days(T.sensor_readings(spark, folder), T.utilization(spark, folder))
+    return MON.feature_drift(days, new_workspace(spark, "feature-values"))

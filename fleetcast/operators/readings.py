@@ -60,14 +60,14 @@ def normalize_readings(readings: DataFrame) -> DataFrame:
     return typed_readings(readings).select("aircraftid", "timeid", "value")
 
 
-def readings_of_days(readings: DataFrame, first: dt.date | None, last: dt.date | None) -> DataFrame:
+def readings_of_days(readings: DataFrame, first: dt.date | str | None, last: dt.date | str | None) -> DataFrame:
     """Raw lines written on the days ``first`` to ``last``, none if a day is missing.
 
     The range is compared with the text as it is stored, so Parquet can skip row groups.
     """
     if first is None or last is None:
         return readings.where(F.lit(False))
-    return readings.where((F.col("date") >= first.isoformat()) & (F.col("date") < last.isoformat() + "~"))
+    return readings.where((F.col("date") >= str(first)) & (F.col("date") < f"{last}~"))
 
 
 def daily_sensor_mean(readings: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Keeping stored tables current run after run: landing files once, upserting keys by day.
 
-Tables are Parquet folders partitioned by day. An upsert rewrites only the day partitions that hold
-touched keys (dynamic partition overwrite), after staging the merged rows, so a table is never read
-and overwritten in the same step. Every run is idempotent: repeating it, or re-running one that
-stopped half-way, leaves the same table.
+Tables are partitioned by day (:mod:`fleetcast.sources.versioned`). An upsert writes the day partitions
+that hold touched keys anew and switches readers to them at the end. Every run is idempotent:
+repeating it, or re-running one that stopped at any point, leaves the same table.
 """
 
 from __future__ import annotations
@@ -19,7 +18,8 @@ from fleetcast.functions.columns import HORIZON_DAYS
 from fleetcast.operators.labels import label_horizon
 from fleetcast.operators.readings import typed_readings
 from fleetcast.operators.utilization import daily_kpis
-from fleetcast.sources.storage import delete_own, path_exists
+from fleetcast.sources import versioned
+from fleetcast.sources.storage import path_exists
 
 LANDED_COLUMNS = ["file_name", "aircraftid", "timeid", "value"]
 LANDED_SCHEMA = StructType([
@@ -31,30 +31,6 @@ LANDED_SCHEMA = StructType([
 ])
 
 
-def _overwrite_partitions(df: DataFrame, path: str, partition_col: str,
-                          one_file_each: bool = True) -> None:
-    """Replace the partitions present in ``df``; with ``one_file_each`` each is one file.
-
-    One file per partition suits day-keyed tables, whose days hold one row per aircraft; landed
-    lines keep the writing tasks' parallelism, since one delivery can be arbitrarily large.
-    """
-    if one_file_each:
-        df = df.repartition(partition_col)
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col)
-     .parquet(path))
-
-
-def partition_values(df: DataFrame, partition_col: str) -> list:
-    """The distinct days in ``df``, as a literal list for static partition pruning.
-
-    Days are bounded by the calendar, so the list stays small whatever the data volume; reading
-    only those partitions is guaranteed, unlike pruning inferred from a join at run time.
-    """
-    return [r[0] for r in df.select(partition_col).distinct().collect()]
-
-
 def replace_keys(
     spark: SparkSession,
     path: str,
@@ -67,55 +43,13 @@ def replace_keys(
     """Replace every row of the ``touched`` keys in the table at ``path`` with ``rows``.
 
     ``rows`` holds the complete new rows of the touched keys. Only the day partitions of touched
-    keys are rewritten, from a staged copy (:func:`replace_days`).
+    keys are read and rewritten; readers see all of the change or nothing of it.
     """
     touched = touched.select(*keys).distinct()
-    rows = rows.select(*[f.name for f in schema.fields])
-    if path_exists(spark, path):
-        days = partition_values(touched, partition_col)
-        current = without_markers(spark.read.schema(schema).parquet(path)
-                                  .where(F.col(partition_col).isin(days)), keys)
-        merged = current.join(touched, keys, "left_anti").unionByName(rows)
-    else:
-        days, merged = [], rows
-    replace_days(spark, path, schema, merged, days, partition_col)
-
-
-def replace_days(spark: SparkSession, path: str, schema: StructType, rows: DataFrame, days: list,
-                 partition_col: str = "timeid") -> None:
-    """Replace the partitions of the days in ``rows``, and empty those of ``days`` that have no rows.
-
-    The rows are staged in a folder of this call's own. If the overwrite fails they stay there, and
-    :func:`finish_replacement` completes it.
-    """
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    rows.write.parquet(staging)
-    try:
-        finish_replacement(spark, path, schema, staging, days, partition_col)
-    except Exception as error:
-        error.add_note(f"The new rows are kept in {staging}; finish_replacement() writes them.")
-        raise
-    delete_own(spark, staging)
-
-
-def finish_replacement(spark: SparkSession, path: str, schema: StructType, staging: str, days: list,
-                       partition_col: str = "timeid") -> None:
-    """Write staged rows over the table's partitions of the same days; can be repeated.
-
-    An overwrite replaces only partitions it has rows for. A day that became empty therefore gets a
-    marker, a row that is null but for the day, which readers skip (:func:`without_markers`).
-    """
-    rows = spark.read.schema(schema).parquet(staging)
-    if days:
-        kind = schema[partition_col].dataType.simpleString()
-        empty = spark.createDataFrame([(d,) for d in days], f"{partition_col} {kind}") \
-            .join(rows.select(partition_col).distinct(), partition_col, "left_anti")
-        rows = rows.unionByName(empty, allowMissingColumns=True)
-    _overwrite_partitions(rows, path, partition_col)
-
-
-def without_markers(rows: DataFrame, keys: list[str] = KEY) -> DataFrame:
-    return rows.where(F.col(keys[0]).isNotNull())
+    days = versioned.partition_values(touched, partition_col)
+    current = versioned.read(spark, path, schema, partition_col, days)
+    merged = current.join(touched, keys, "left_anti").unionByName(rows.select(*schema.names))
+    versioned.replace_partitions(merged, path, partition_col, emptied=days)
 
 
 # ---- landing sensor files exactly once ------------------------------------------------------
@@ -174,6 +108,11 @@ def read_landed(spark: SparkSession, table_path: str, log_path: str, run: str |
 
 # ---- features kept current per delivery ------------------------------------------------------
 
+def in_days(days: list[str]) -> F.Column:
+    """Whether ``timeid`` is one of the given days, as literals by which Spark prunes partitions."""
+    return F.col("timeid").isin([F.lit(d).cast("date") for d in days])
+
+
 def touched_keys(lines: DataFrame) -> DataFrame:
     """Aircraft-days that received at least one line with a valid day."""
     return lines.where(F.col("timeid").isNotNull()).select(*KEY).distinct()
@@ -203,10 +142,10 @@ def upsert_features(
     work per run follows the delivery, not the whole history.
     """
     fresh = read_landed(spark, landed_table, log_path, run)
-    days = partition_values(fresh.where(F.col("timeid").isNotNull()), "timeid")
+    days = versioned.partition_values(fresh.where(F.col("timeid").isNotNull()), "timeid")
     if not days:
         return
-    landed = read_landed(spark, landed_table, log_path).where(F.col("timeid").isin(days))
+    landed = read_landed(spark, landed_table, log_path).where(in_days(days))
     keys = touched_keys(fresh)
     rows = features_for_keys(landed, utilization, keys)
     replace_keys(spark, features_path, schema, rows, keys)
@@ -214,6 +153,8 @@ def upsert_features(
 
 # ---- labels kept current as interruptions are entered -------------------------------------
 
+ADMITTED_SCHEMA = StructType([StructField("aircraftid", StringType()), StructField("run", StringType())])
+
 def affected_keys(new_events: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:
     """Aircraft-days whose label a new event can change: ``startday - horizon .. startday``."""
     return (new_events.where(F.col("startday").isNotNull())
@@ -241,29 +182,25 @@ def relabel(
     stored rows of admitted aircraft (:func:`admitted_matrix`).
     """
     keys = affected_keys(new_events, horizon)
-    days = partition_values(keys, "timeid")
-    current = (spark.read.schema(schema).parquet(matrix_path)
-               .where(F.col("timeid").isin(days))
-               .join(keys, KEY, "left_semi"))
+    days = versioned.partition_values(keys, "timeid")
+    current = versioned.read(spark, matrix_path, schema, "timeid", days).join(keys, KEY, "left_semi")
     rows = label_horizon(current.drop("maintenance"), known_events, horizon,
                          keep_event_free=True)
     replace_keys(spark, matrix_path, schema, rows, keys)
     admitted = new_events.select(F.col("aircraftregistration").alias("aircraftid")).distinct()
-    _overwrite_partitions(admitted.withColumn("run", F.lit(run)), admitted_path, "run")
+    versioned.replace_partitions(admitted.withColumn("run", F.lit(run)), admitted_path, "run", emptied=[run])
 
 
 def start_matrix(features: DataFrame, path: str) -> None:
     """Store every distinct feature row with label 0, before any interruption is applied."""
     rows = features.select(*KEY, *KPIS, "sensorvalue").distinct().withColumn(
         "maintenance", F.lit(0).cast("int"))
-    rows.repartition("timeid").write.mode("overwrite").partitionBy("timeid").parquet(path)
+    versioned.replace_partitions(rows, path, "timeid", whole_table=True)
 
 
 def admitted_matrix(spark: SparkSession, matrix_path: str, schema: StructType,
                     admitted_path: str) -> DataFrame:
     """Stored rows of the aircraft that have at least one known unscheduled event."""
-    matrix = spark.read.schema(schema).parquet(matrix_path)
-    if not path_exists(spark, admitted_path):
-        return matrix.where(F.lit(False))
-    admitted = spark.read.parquet(admitted_path).select("aircraftid").distinct()
+    matrix = versioned.read(spark, matrix_path, schema, "timeid")
+    admitted = versioned.read(spark, admitted_path, ADMITTED_SCHEMA, "run").select("aircraftid").distinct()
     return matrix.join(admitted, "aircraftid", "left_semi").select(*MATRIX_KEY, "maintenance")

@@ -27,8 +27,7 @@ from fleetcast.operators.interruptions import unscheduled_interruptions
 from fleetcast.operators.labels import label_horizon, sensor_kpi_features
 from fleetcast.operators.readings import daily_sensor_mean, readings_of_days
 from fleetcast.operators.utilization import daily_kpis
-from fleetcast.plans.incremental import partition_values, replace_days, without_markers
-from fleetcast.sources.storage import path_exists
+from fleetcast.sources import versioned
 
 MATRIX_SCHEMA = StructType([
     StructField("aircraftid", StringType()),
@@ -75,16 +74,11 @@ def write_daily(daily: DataFrame, path: str) -> None:
     Later steps (the matrix, scoring) read this table instead of re-aggregating the raw
     readings; a join on the day lets Spark prune the day partitions it does not need.
     """
-    (daily.select("aircraftid", "timeid", "sensorvalue")
-     .repartition("timeid")
-     .write.mode("overwrite")
-     .partitionBy("timeid")
-     .parquet(path))
+    versioned.replace_partitions(daily.select(*DAILY_SCHEMA.names), path, "timeid", whole_table=True)
 
 
 def read_daily(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(DAILY_SCHEMA).parquet(path)
-            .select("aircraftid", "timeid", "sensorvalue"))
+    return versioned.read(spark, path, DAILY_SCHEMA, "timeid")
 
 
 def matrix_from_daily(
@@ -131,16 +125,12 @@ def write_matrix(matrix: DataFrame, path: str) -> None:
     Rows are first clustered by day so that each day is one file, written by one task; a day holds
     one row per aircraft, so its size is bounded by the fleet, not by the volume of readings.
     """
-    (matrix.select(*MATRIX_COLUMNS)
-     .repartition("timeid")
-     .write.mode("overwrite")
-     .partitionBy("timeid")
-     .parquet(path))
+    versioned.replace_partitions(matrix.select(*MATRIX_COLUMNS), path, "timeid", whole_table=True)
 
 
 def read_matrix(spark: SparkSession, path: str) -> DataFrame:
     """A matrix stored by :func:`write_matrix`, with its declared schema."""
-    return without_markers(spark.read.schema(MATRIX_SCHEMA).parquet(path)).select(*MATRIX_COLUMNS)
+    return versioned.read(spark, path, MATRIX_SCHEMA, "timeid")
 
 
 def matrix_days(matrix: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
@@ -160,15 +150,12 @@ def rebuild_matrix_days(
     """Recompute the stored matrix for the days ``first..last`` and replace only those partitions.
 
     Readings and KPIs are restricted to the range before aggregation; events are not, so those
-    after ``last`` still label the final days and admit their aircraft. Dynamic partition
-    overwrite leaves every other day's files untouched, and a day that has no rows any more is
-    overwritten with a marker that :func:`read_matrix` skips.
+    after ``last`` still label the final days and admit their aircraft. Every other day's files stay
+    untouched, and a day that has no rows any more becomes empty.
     """
-    held = []
-    if path_exists(spark, path):
-        held = partition_values(matrix_days(spark.read.schema(MATRIX_SCHEMA).parquet(path), first, last), "timeid")
+    days = [str(first + dt.timedelta(days=k)) for k in range((last - first).days + 1)]
     fresh = training_matrix(readings_of_days(readings, first, last), utilization, interruptions, horizon)
-    replace_days(spark, path, MATRIX_SCHEMA, matrix_days(fresh, first, last).select(*MATRIX_COLUMNS), held)
+    versioned.replace_partitions(matrix_days(fresh, first, last).select(*MATRIX_COLUMNS), path, "timeid", emptied=days)
 
 
 __all__ = [

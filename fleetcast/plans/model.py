@@ -8,6 +8,9 @@ the label's own meaning (1 = maintenance), even when positives are the majority
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -115,19 +118,24 @@ def matrix_feature_profile(matrix: DataFrame) -> DataFrame:
     )
 
 
-def fit_model(
-    matrix: DataFrame,
-    train: DataFrame,
-    max_categories: int = MAX_CATEGORIES,
-    seed: int = SPLIT_SALT,
-    **tree_params,
-) -> PipelineModel:
+def fit_model(matrix: DataFrame, train: DataFrame, **tree_params) -> PipelineModel:
     """Fit the indexers on all usable rows and the tree on the training rows.
 
     The indexers see every row, so a category present only in
     test rows is still known. The tree uses Spark's defaults (gini, depth 5, 32 bins, one row per
     leaf, no minimum gain) unless ``tree_params`` say otherwise.
     """
+    return fit_models(matrix, train, [tree_params])[0]
+
+
+def fit_models(
+    matrix: DataFrame,
+    train: DataFrame,
+    trees: list[dict],
+    max_categories: int = MAX_CATEGORIES,
+    seed: int = SPLIT_SALT,
+) -> list[PipelineModel]:
+    """As :func:`fit_model`, one model for each of ``trees``; the rows are indexed only once."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     labels = StringIndexer(inputCol=LABEL, outputCol="label_index",
                            stringOrderType="frequencyDesc").fit(matrix)
@@ -138,16 +146,27 @@ def fit_model(
     prepared = prepared.select("indexed_features", "label_index").persist(
         StorageLevel.MEMORY_AND_DISK)
     try:
-        tree = DecisionTreeClassifier(
+        fitted = [DecisionTreeClassifier(
             featuresCol="indexed_features", labelCol="label_index",
             predictionCol="predicted_index", rawPredictionCol="raw_scores",
-            probabilityCol="class_probability", seed=seed, **tree_params,
-        ).fit(prepared)
+            probabilityCol="class_probability", seed=seed, **params,
+        ).fit(prepared) for params in trees]
     finally:
         prepared.unpersist()
     decoder = IndexToString(inputCol="predicted_index", outputCol="predicted_label",
                             labels=labels.labels)
-    return PipelineModel(stages=[assembler, indexer, tree, decoder])
+    return [PipelineModel(stages=[assembler, indexer, tree, decoder]) for tree in fitted]
+
+
+def fit_predictors(train: DataFrame, trees: list[dict]) -> list[Callable[[DataFrame], DataFrame]]:
+    """Functions that add ``prediction``, one for each of ``trees``, learned from ``train`` alone.
+
+    A tree needs two different labels. Where all rows of ``train`` have the same, it is predicted.
+    """
+    labels = [r[0] for r in train.select(LABEL).distinct().collect()]
+    if len(labels) == 1:
+        return [lambda rows: rows.withColumn(PREDICTION, F.lit(float(labels[0])))] * len(trees)
+    return [partial(predict, model) for model in fit_models(train, train, trees)]
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -175,17 +194,18 @@ def train_and_evaluate(matrix: DataFrame, model_path: str, split=None,
     do not depend on partitioning. Rows with a NULL or NaN feature are skipped and counted. The
     model is saved before the metrics
     are computed, so it is written even when a metric is NULL. Returns one row of counts and
-    metrics; the counts compare the decoded prediction with the original label.
+    metrics; the counts compare the decoded prediction with the original label. Without training rows
+    there is no model, no prediction and no metric.
     """
     split = (split or key_hash_split)(matrix)
     usable = usable_rows(split)
     train = usable.where(F.col("split") == "train")
-    model = fit_model(usable, train, **tree_params)
-    save_model(model, model_path)
-    is_test = (F.col("split") == "test") & ~has_bad_feature()
-    scored = predict(load_model(model_path), split.where(is_test))
-    rest = split.where(~is_test).withColumn(PREDICTION, F.lit(None).cast("double"))
-    rows = scored.unionByName(rest).withColumn("_test", F.col("split") == "test")
+    rows = split.withColumn(PREDICTION, F.lit(None).cast("double"))
+    if not train.isEmpty():
+        save_model(fit_model(usable, train, **tree_params), model_path)
+        is_test = (F.col("split") == "test") & ~has_bad_feature()
+        rows = predict(load_model(model_path), split.where(is_test)).unionByName(rows.where(~is_test))
+    rows = rows.withColumn("_test", F.col("split") == "test")
     bad = has_bad_feature()
     counts = rows.agg(
         F.count_if((F.col("split") == "train") & ~bad).cast("bigint").alias("n_train"),

@@ -51,7 +51,9 @@ def asked_keys(requests: DataFrame) -> DataFrame:
 
 def readings_asked_about(readings: DataFrame, requests: DataFrame) -> DataFrame:
     """Raw lines from the first to the last day that some valid request asks about."""
-    days = parsed_requests(requests).agg(F.min("timeid").alias("first"), F.max("timeid").alias("last")).first()
+    # As text: Spark has days, such as those of the year 0, that Python dates cannot hold.
+    days = parsed_requests(requests).agg(F.min("timeid").cast("string").alias("first"),
+                                         F.max("timeid").cast("string").alias("last")).first()
     return readings_of_days(readings, days["first"], days["last"])
 
 

@@ -40,13 +40,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Remove a folder that the calling job created itself in this run (staging data)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker or manifest) through Hadoop's FileSystem."""
     fs, p = _fs(spark, path)
@@ -55,3 +48,22 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, none if it does not exist."""
+    fs, p = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
+
+
+def rename_new(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file its final name in one step; fails if that name is taken."""
+    fs, p = _fs(spark, source)
+    final = _fs(spark, target)[1]
+    if fs.exists(final) or not fs.rename(p, final):
+        raise FileExistsError(f"{target} was written by another job")

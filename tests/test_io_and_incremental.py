@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from fleetcast.functions.columns import local_time
 from fleetcast.plans import incremental as INC
 from fleetcast.plans.matrix import training_matrix
+from fleetcast.sources import versioned
 from fleetcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
 from fleetcast.sources.sensor_csv import read_aircraft_files, read_sensor_files
 
@@ -62,6 +63,16 @@ def test_scan_accepts_other_columns_and_line_ends(spark, scratch):
     assert got == [("2024-01-01 08:00:00", "10"), ("x", None), (None, None)]
 
 
+def test_scan_reads_quotes_and_byte_order_marks_as_spark_does(spark, scratch):
+    text = 'date;value\n"2024-01-01 08:00:00";"1;5"\nx;"a""b"\ny;"a\\"b"\nz;a"b\n'
+    write_files(f"{scratch}/plain", {"F1_XY-AAA.csv": text})
+    write_files(f"{scratch}/marked", {"F1_XY-AAA.csv": "\ufeff" + text})
+    want = sorted(map(tuple, spark.read.csv(f"{scratch}/plain", sep=";", header=True).collect()))
+    assert ("2024-01-01 08:00:00", "1;5") in want
+    for folder in ("plain", "marked"):
+        assert sorted((r.date, r.value) for r in read_sensor_files(spark, f"{scratch}/{folder}").collect()) == want
+
+
 def test_files_are_scanned_once_without_a_shuffle(spark, scratch):
     write_files(scratch, FILES)
     plan = read_sensor_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
@@ -153,28 +164,32 @@ def test_a_day_that_becomes_empty_loses_its_rows(spark, scratch):
     first = spark.createDataFrame([("A", day, 1.0), ("A", dt.date(2024, 1, 2), 3.0)], DAILY_SCHEMA)
     INC.replace_keys(spark, path, DAILY_SCHEMA, first, first)
     INC.replace_keys(spark, path, DAILY_SCHEMA, first.limit(0), first.where("sensorvalue = 1"))
-    got = INC.without_markers(spark.read.schema(DAILY_SCHEMA).parquet(path)).collect()
+    got = versioned.read(spark, path, DAILY_SCHEMA, "timeid").collect()
     assert [(r.aircraftid, r.sensorvalue) for r in got] == [("A", 3.0)]
 
 
-def test_a_failed_overwrite_is_finished_from_the_staged_rows(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("step", ["write_text", "rename_new"])
+def test_an_upsert_that_stopped_loses_nothing(spark, scratch, monkeypatch, step):
     from fleetcast.streaming.sensor_streams import DAILY_SCHEMA
     path, day = f"{scratch}/daily", dt.date(2024, 1, 1)
     first = spark.createDataFrame([("A", day, 1.0), ("B", day, 2.0)], DAILY_SCHEMA)
     INC.replace_keys(spark, path, DAILY_SCHEMA, first, first)
     new = spark.createDataFrame([("A", day, 9.0)], DAILY_SCHEMA)
 
-    def broken(*args, **kwargs):
+    def rows():
+        return sorted((r.aircraftid, r.sensorvalue) for r in versioned.read(spark, path, DAILY_SCHEMA, "timeid").collect())
+
+    def broken(*args):
         raise OSError("made-up failure")
 
     with monkeypatch.context() as stop:
-        stop.setattr(INC, "_overwrite_partitions", broken)
-        with pytest.raises(OSError) as failure:
+        stop.setattr(versioned, step, broken)
+        with pytest.raises(OSError):
             INC.replace_keys(spark, path, DAILY_SCHEMA, new, new)
-    staging = failure.value.__notes__[0].split(" kept in ")[1].split(";")[0]
-    INC.finish_replacement(spark, path, DAILY_SCHEMA, staging, [day])
-    got = sorted((r.aircraftid, r.sensorvalue) for r in spark.read.schema(DAILY_SCHEMA).parquet(path).collect())
-    assert got == [("A", 9.0), ("B", 2.0)]
+    assert rows() == [("A", 1.0), ("B", 2.0)]
+    for _ in range(2):
+        INC.replace_keys(spark, path, DAILY_SCHEMA, new, new)
+        assert rows() == [("A", 9.0), ("B", 2.0)]
 
 
 def test_replace_keys_rewrites_only_touched_keys(spark, scratch):
@@ -187,8 +202,7 @@ def test_replace_keys_rewrites_only_touched_keys(spark, scratch):
     update = spark.createDataFrame([("A", dt.date(2024, 1, 1), 9.0)], DAILY_SCHEMA)
     INC.replace_keys(spark, path, DAILY_SCHEMA, update, update)
     INC.replace_keys(spark, path, DAILY_SCHEMA, update, update)
-    got = sorted(tuple(r) for r in spark.read.schema(DAILY_SCHEMA).parquet(path)
-                 .select("aircraftid", "timeid", "sensorvalue").collect())
+    got = sorted(tuple(r) for r in versioned.read(spark, path, DAILY_SCHEMA, "timeid").collect())
     assert got == [("A", dt.date(2024, 1, 1), 9.0), ("A", dt.date(2024, 1, 2), 3.0),
                    ("B", dt.date(2024, 1, 1), 2.0)]
 
