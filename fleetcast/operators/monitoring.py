@@ -98,19 +98,18 @@ def feature_drift(rows: DataFrame, path: str) -> DataFrame:
     """
     month = F.trunc("timeid", "month")
     sizes = sorted((r.month, r.n) for r in rows.groupBy(month.cast("string").alias("month")).agg(F.count("*").alias("n")).collect())
+    if len(sizes) < 2:
+        return rows.sparkSession.createDataFrame([], "month date, feature string, rows long, rows_before long, distance double")
     value = lambda c: F.round(c, 6) if c == "sensorvalue" else F.col(c).cast("double")
     long = rows.select(month.cast("string").alias("month"), F.explode(F.array(*[
         F.struct(F.lit(c).alias("feature"), value(c).alias("value")) for c in FEATURES])).alias("x")).select("month", "x.*")
     names = [f"n{k}" for k in range(len(sizes))]
     counts = long.groupBy("feature", "value").agg(*[F.count_if(F.col("month") == m).alias(c) for c, (m, _) in zip(names, sizes)])
-    upto = running_counts(counts, "feature", "value", names, path) if sizes else counts
-    found, before, earlier = [], sizes[0][1] if sizes else 0, F.col(names[0]) if sizes else None
+    found, before, earlier = [], sizes[0][1], F.col(names[0])
     for name, (m, n) in list(zip(names, sizes))[1:]:
         distance = F.max(F.abs(F.col(name) / n - earlier / before))
         found.append(F.struct(F.lit(m).cast("date").alias("month"), F.lit(n).cast("long").alias("rows"),
                               F.lit(before).cast("long").alias("rows_before"), distance.alias("distance")))
         before, earlier = before + n, earlier + F.col(name)
-    if not found:
-        return rows.sparkSession.createDataFrame([], "month date, feature string, rows long, rows_before long, distance double")
-    return upto.groupBy("feature").agg(F.array(*found).alias("months")).select("feature", F.inline("months")) \
-        .select("month", "feature", "rows", "rows_before", "distance")
+    return running_counts(counts, "feature", "value", names, path).groupBy("feature").agg(F.array(*found).alias("months")) \
+        .select("feature", F.inline("months")).select("month", "feature", "rows", "rows_before", "distance")

@@ -135,10 +135,11 @@ def tune_tree_depth(spark: SparkSession, matrix: DataFrame, out: str, depths: tu
 
     Stores the rows with their fold in ``out/rows`` and the model, trained on all rows, in ``out/model``.
     The greatest accuracy wins, of equals the least depth. With fewer than two folds in use there is no
-    result and no model.
+    result and no model; with a single label there is nothing to learn and no model either.
     """
-    usable_rows(matrix).withColumn("fold", aircraft_fold()).write.partitionBy("fold").parquet(f"{out}/rows")
-    rows = spark.read.schema(matrix.schema.add("fold", "int")).parquet(f"{out}/rows")
+    dealt = usable_rows(matrix).withColumn("fold", aircraft_fold())
+    dealt.write.partitionBy("fold").parquet(f"{out}/rows")
+    rows = spark.read.schema(dealt.schema).parquet(f"{out}/rows")
     folds = sorted(r.fold for r in rows.select("fold").distinct().collect())
     scored = []
     for fold in folds if len(folds) > 1 else []:
