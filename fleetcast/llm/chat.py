@@ -73,42 +73,70 @@ def _seen(marker: str | None, blank: bool, asks: bool) -> list[float]:
     return out
 
 
+def best_path(seen: list[list[float]]) -> list[int]:
+    """The likeliest states of the lines, given each line's observation."""
+    score = [math.log(FIRST[role]) + e if begins else -math.inf for (role, begins), e in zip(STATES, seen[0])]
+    back = []
+    for now in seen[1:]:
+        best = [max(range(len(STATES)), key=lambda a: score[a] + STEPS[a][b]) for b in range(len(STATES))]
+        score = [score[a] + STEPS[a][b] + now[b] for b, a in enumerate(best)]
+        back.append(best)
+    path = [max(range(len(STATES)), key=score.__getitem__)]
+    for best in reversed(back):
+        path.append(best[path[-1]])
+    return path[::-1]
+
+
+def _marked(lines: list[str]) -> list[tuple[str | None, int]]:
+    """The speaker that each line is marked with, and where its text begins.
+
+    ``Q`` and ``A`` mark speakers only where both occur and no longer name does; elsewhere they are text.
+    """
+    found = [MARKER.match(line) for line in lines]
+    names = [next(filter(None, m.groups())).lower() if m else None for m in found]
+    letters = {"q", "a"}
+    if set(names) - {None} != letters:
+        names = [None if name in letters else name for name in names]
+    return [(SPEAKERS[name], m.end()) if name else (None, 0) for name, m in zip(names, found)]
+
+
 def parse(transcript: str | None) -> list[tuple[str, str]]:
-    """The turns (role, text) of one transcript."""
-    lines, blank = [], False
+    """The turns (role, text) of one transcript. Blank lines between turns belong to neither."""
+    lines, gaps, gap = [], [], []
     for raw in (transcript or "").split("\n"):
         if raw.strip():
-            found = MARKER.match(raw)
-            name = next(filter(None, found.groups())).lower() if found else None
-            lines.append((raw, SPEAKERS.get(name), found.end() if found else 0, blank))
-        blank = not raw.strip()
+            lines.append(raw)
+            gaps.append(gap)
+            gap = []
+        else:
+            gap.append(raw)
     if not lines:
         return []
-    score = [math.log(FIRST[role]) if begins else -math.inf for role, begins in STATES]
-    back = []
-    for n, (raw, marker, _, after_blank) in enumerate(lines):
-        seen = _seen(marker, after_blank and n > 0, raw.rstrip().endswith("?"))
-        if n:
-            best = [max(range(len(STATES)), key=lambda a: score[a] + STEPS[a][b]) for b in range(len(STATES))]
-            score = [score[a] + STEPS[a][b] for b, a in enumerate(best)]
-            back.append(best)
-        score = [s + e for s, e in zip(score, seen)]
-    path = [max(range(len(STATES)), key=score.__getitem__)]
-    for best in reversed(back):
-        path.append(best[path[-1]])
+    marked = _marked(lines)
+    path = best_path([_seen(marker, bool(gap) and n > 0, raw.rstrip().endswith("?"))
+                      for n, (raw, gap, (marker, _)) in enumerate(zip(lines, gaps, marked))])
     turns: list[tuple[str, list[str]]] = []
-    for state, (raw, marker, end, after_blank) in zip(reversed(path), lines):
+    for state, raw, gap, (_, end) in zip(path, lines, gaps, marked):
         role, begins = STATES[state]
         if begins:
             turns.append((role, [raw[end:]] if raw[end:].strip() else []))
         else:
-            turns[-1][1].extend([""] * after_blank + [raw])
-    return [(role, "\n".join(text).strip()) for role, text in turns]
+            turns[-1][1].extend([*gap, raw] if turns[-1][1] else [raw])
+    return [(role, "\n".join(text)) for role, text in turns]
+
+
+def escaped(text: str) -> str:
+    """``text`` without role and end marks: a backslash goes between ``<`` and ``|``."""
+    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
+
+
+def unescaped(text: str) -> str:
+    return re.sub(r"<\\(\\*)\|", r"<\1|", text)
 
 
 def render(turns: list[tuple[str, str]]) -> str:
     """The canonical form: each turn after a line with its role, closed by an end mark."""
-    return "".join(f"<|{role}|>\n{text}\n<|end|>\n" for role, text in turns)
+    return "".join(f"<|{role}|>\n{escaped(text)}\n<|end|>\n" for role, text in turns)
 
 
 def format_transcripts(table: DataFrame, text: str = "transcript", keep: list[str] | None = None) -> DataFrame:

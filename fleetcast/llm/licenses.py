@@ -37,7 +37,13 @@ NOTICES = [
                  "in compliance with the License. You may obtain a copy of the License at"),
     ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
             "that the following conditions are met"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("mpl-2", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 2.0]"),
+    ("mpl-1.1", "This Source Code Form is subject to the terms of the [Mozilla Public License, v. 1.1]"),
+    ("mpl-1.1", "The contents of this file are subject to the [Mozilla Public License Version 1.1]"),
+    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("cc0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    ("cc0", "released under [CC0 1.0 Universal]"),
 ]
 for _label, _name, _version in [("gpl-2", "General", "2"), ("gpl-3", "General", "3"), ("lgpl-2", "Library General", "2"),
                                 ("lgpl-2.1", "Lesser General", "2.1"), ("lgpl-3", "Lesser General", "3"),
@@ -54,6 +60,13 @@ for _label, _name in [("cc-by", "Attribution"), ("cc-by-sa", "Attribution-ShareA
     NOTICES += [(_label, f"licensed under a Creative [Commons {_name} {_major}].0 {_kind} License")
                 for _major, _kind in ((4, "International"), (3, "Unported"), (2, "Generic"))]
 
+#: Licence names as they stand in SPDX tags, each with its label.
+SPDX_NAMES = {"MIT": "mit", "Apache-2.0": "apache-2", "BSD-2-Clause": "bsd", "BSD-3-Clause": "bsd", "ISC": "isc", "CC0-1.0": "cc0",
+              "MPL-1.1": "mpl-1.1", "MPL-2.0": "mpl-2", "GPL-2.0": "gpl-2", "GPL-3.0": "gpl-3", "LGPL-2.0": "lgpl-2",
+              "LGPL-2.1": "lgpl-2.1", "LGPL-3.0": "lgpl-3", "AGPL-3.0": "agpl-3", "CC-BY-4.0": "cc-by", "CC-BY-SA-4.0": "cc-by-sa",
+              "CC-BY-ND-4.0": "cc-by-nd", "CC-BY-NC-4.0": "cc-by-nc", "CC-BY-NC-SA-4.0": "cc-by-nc-sa", "CC-BY-NC-ND-4.0": "cc-by-nc-nd"}
+NOTICES += [(_label, f"[SPDX-License-Identifier: {_name}]") for _name, _label in SPDX_NAMES.items()]
+
 #: Words in the shortest run that counts towards a span, and words between runs of one span.
 MIN_RUN = 4
 MAX_GAP = 8

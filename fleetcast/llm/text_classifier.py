@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetcast.llm.common import map_texts
@@ -23,9 +23,9 @@ FILTERS = 16
 WIDTH = 8
 #: Chunks have twice this many bytes and begin at every multiple of it.
 HALF_CHUNK = 256
-#: Texts in the training sample, and bytes in the longest of them.
+#: Texts in the training sample, and bytes of text after which it ends.
 SAMPLE_TEXTS = 3000
-SAMPLE_BYTES = 1 << 15
+SAMPLE_BYTES = 32 << 20
 EPOCHS = 8
 BATCH_TEXTS = 50
 RATE = 0.01
@@ -131,12 +131,17 @@ def train(texts: list[str], labels: list[int], seed: int = 5) -> Network:
 def train_on_sample(docs: DataFrame, labels: DataFrame, label: str) -> Network:
     """Fit to at most ``SAMPLE_TEXTS`` labelled texts, chosen by a hash of their ``doc_id``.
 
-    The sample's ids are picked from the labels first, so only its texts reach the driver.
+    The sample's ids are picked from the labels first, so only its texts reach the driver. They are whole
+    texts of any length, and end with the one that fills ``SAMPLE_BYTES``.
     """
     picked = labels.where(F.col(label).isNotNull()).select("doc_id", F.col(label).cast("int").alias("label")) \
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_TEXTS)
-    rows = docs.where(F.octet_length("text") <= SAMPLE_BYTES).select("doc_id", "text") \
-        .join(F.broadcast(picked), "doc_id").orderBy("doc_id", "text").select("text", "label").collect()
+    before = Window.orderBy(F.xxhash64("doc_id"), "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = docs.select("doc_id", F.octet_length("text").alias("size")).join(F.broadcast(picked), "doc_id") \
+        .withColumn("before", F.coalesce(F.sum("size").over(before), F.lit(0))) \
+        .where(F.col("before") < SAMPLE_BYTES).select("doc_id", "label").distinct()
+    rows = docs.select("doc_id", "text").join(F.broadcast(sizes), "doc_id").where("text IS NOT NULL") \
+        .orderBy("doc_id", "text").select("text", "label").collect()
     return train([r.text for r in rows], [r.label for r in rows])
 
 
