@@ -101,7 +101,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = web_archive.archive_folder(spark)
     web_archive.write_archives(pages, archives)
     captures = web_archive.look_up(web_archive.build_index(spark, archives), pages.select("url").distinct())
-    records = web_archive.read_records(spark, archives, captures.distinct())
+    records = web_archive.read_records(captures)
     intact = (F.col("record_type") == "revisit") | (F.sha1("payload") == F.col("payload_digest"))
     return records.withColumn("intact", intact).drop("payload")
 

@@ -5,7 +5,8 @@ frames to the shared file system one after another, with an empty skippable fram
 
 The index has two levels. Captures are sorted by URL key, host reversed, and packed into compressed
 blocks; a sparse directory holds the first key of each block. A look-up searches the directory by
-bisection, then one block, and then reads only the records' byte ranges.
+bisection, then one block, and then reads only the records' byte ranges. Tasks open archives through
+Arrow, so these must lie in a folder mounted everywhere or in HDFS, S3, Google or Azure storage.
 
 Defined results: a null page is an empty payload, a null URL has an empty key; equal payloads of at
 least ``MIN_SHARED`` bytes are stored once, with the largest page id, and the others refer to it.
@@ -18,22 +19,31 @@ import datetime
 import json
 import urllib.parse
 from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import pyarrow as pa
 import zstandard
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetcast.llm.common import BROADCAST_ROWS, saved, small_side
+from fleetcast.llm.common import saved, small_side
 from fleetcast.sources.storage import new_workspace
 
 #: Bytes from which on an equal payload is stored only once.
 MIN_SHARED = 1000
 #: Captures in a block of the index.
 BLOCK_CAPTURES = 1000
+#: Blocks in a page of the directory.
+PAGE_BLOCKS = 1024
+#: Records in one archive file at most, so that many tasks can scan them.
+FILE_RECORDS = 100_000
 SKIPPABLE_FRAME = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
 CHUNK = 1 << 16
+#: Bytes fetched at once when neighbouring records are read; a longer record is fetched alone.
+READ = 1 << 20
 PAGE = "urn:page:"
 
 CAPTURE = "path string, offset long, length long"
@@ -89,19 +99,35 @@ def write_archives(pages: DataFrame, path: str, date: str | None = None) -> None
 
     # A cast doesn't change the bytes, and the text writer writes them as they are.
     rows.mapInArrow(run, "frame binary").select(F.col("frame").cast("string").alias("value")) \
-        .write.option("lineSep", SKIPPABLE_FRAME).text(path)
-
-
-def _frame(data: memoryview, start: int) -> tuple[bytes, int]:
-    """The content of the frame at ``start``, and where it ends."""
-    unpack, out, at = zstandard.ZstdDecompressor().decompressobj(), [], start
-    while not unpack.eof:
-        piece = data[at: at + CHUNK]
-        if not len(piece):
-            raise ValueError(f"archive ends within the record at byte {start}")
-        out.append(unpack.decompress(piece))
-        at += len(piece)
-    return b"".join(out), at - len(unpack.unused_data)
+        .write.option("lineSep", SKIPPABLE_FRAME).option("maxRecordsPerFile", FILE_RECORDS).text(path)
+
+
+def opened(path: str) -> pa.NativeFile:
+    """An archive opened for reads at any place, in a mounted folder or a store that Arrow reaches."""
+    if urllib.parse.urlsplit(path).scheme in ("", "file"):
+        return fs.LocalFileSystem().open_input_file(path.removeprefix("file:"))
+    store, name = fs.FileSystem.from_uri(urllib.parse.quote(path.replace("s3a://", "s3://", 1), safe=":/@?=&"))
+    return store.open_input_file(name)
+
+
+def frames(file: pa.NativeFile) -> Iterator[tuple[bytes, int, int]]:
+    """Each record of an archive with its offset and length, reading the file chunk by chunk."""
+    at, data = 0, file.read(CHUNK)
+    while data:
+        unpack, out, length = zstandard.ZstdDecompressor().decompressobj(), [], 0
+        while not unpack.eof:
+            data = data or file.read(CHUNK)
+            if not data:
+                raise ValueError(f"archive ends within the record at byte {at}")
+            out.append(unpack.decompress(data))
+            length, data = length + len(data), b""
+        data = unpack.unused_data
+        length -= len(data)
+        yield b"".join(out), at, length
+        at += length + len(SKIPPABLE_FRAME)
+        if len(data) <= len(SKIPPABLE_FRAME):
+            data += file.read(CHUNK)
+        data = data[len(SKIPPABLE_FRAME):]
 
 
 def parse_record(record: bytes) -> dict:
@@ -115,92 +141,131 @@ def parse_record(record: bytes) -> dict:
     return found
 
 
-def _files(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).select("path", "content")
+def _columns(rows: list[tuple], fields: str) -> pa.RecordBatch:
+    """Rows as a batch with the columns of a DDL list."""
+    kinds = {"long": pa.int64(), "string": pa.string(), "binary": pa.binary(), "array<string>": pa.list_(pa.string())}
+    names, types = zip(*(field.split() for field in fields.split(", ")))
+    return pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], kinds[t]) for k, t in enumerate(types)], names=list(names))
 
 
 def build_index(spark: SparkSession, archives: str) -> DataFrame:
     """The index's blocks (block, first_key, captures); ``captures`` is a packed list sorted by key."""
+    located = f"key string, {CAPTURE}"
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, content in zip(batch.column("path").to_pylist(), batch.column("content")):
-                data, at, rows = memoryview(content.as_buffer()), 0, []
-                while at < len(data):
-                    record, end = _frame(data, at)
-                    rows.append((url_key(parse_record(record)["warc-target-uri"]), path, at, end - at))
-                    at = end + len(SKIPPABLE_FRAME)
-                yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in
-                                                  enumerate((pa.string(), pa.string(), pa.int64(), pa.int64()))],
-                                                 names=["key", "path", "offset", "length"])
+            for path in batch.column("path").to_pylist():
+                with opened(path) as file:
+                    rows = ((url_key(parse_record(record)["warc-target-uri"]), path, at, size) for record, at, size in frames(file))
+                    while part := list(islice(rows, BLOCK_CAPTURES)):
+                        yield _columns(part, located)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for a in range(0, len(batch), BLOCK_CAPTURES):
                 rows = [[r["key"], r["path"], r["offset"], r["length"]] for r in batch.slice(a, BLOCK_CAPTURES).to_pylist()]
-                yield pa.RecordBatch.from_arrays([pa.array([rows[0][0]]), pa.array([zstandard.compress(json.dumps(rows).encode())])],
-                                                 names=["first_key", "captures"])
+                yield _columns([(rows[0][0], zstandard.compress(json.dumps(rows).encode()))], "first_key string, captures binary")
 
-    captures = _files(spark, archives).mapInArrow(scan, f"key string, {CAPTURE}")
+    # Only the names are listed here; the tasks read the files themselves.
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(archives).select("path")
+    captures = files.mapInArrow(scan, located)
     blocks = saved(captures, "captures").orderBy("key", "path", "offset").mapInArrow(pack, "first_key string, captures binary")
     return saved(blocks.withColumn("block", F.monotonically_increasing_id()), "capture-index")
 
 
+def parts_with(firsts: list[str], key: str) -> range:
+    """Which parts of a sorted list can hold ``key``, given the first key of each part."""
+    return range(max(0, bisect_left(firsts, key) - 1), bisect_right(firsts, key))
+
+
 def look_up(index: DataFrame, urls: DataFrame) -> DataFrame:
-    """Where the captures of the given URLs are: (path, offset, length). ``urls`` has a column ``url``."""
-    directory = index.select("first_key", "block").orderBy("block")
-    if index.count() > BROADCAST_ROWS // 10:
-        raise ValueError("the directory is too large to search in one piece; index the archives in parts")
-    rows = directory.collect()
-    firsts, numbers = [r.first_key for r in rows], [r.block for r in rows]
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Where the captures of the given URLs are: (path, offset, length). ``urls`` has a column ``url``.
+
+    The directory is cut into pages of ``PAGE_BLOCKS`` blocks. Only the first key of each page, one for
+    about a million captures, is sent to the tasks; pages and blocks are joined with the keys they may hold.
+    Keys travel sorted and in lists, so that a page or block is sent once for many of them.
+    """
+    page = F.floor(F.col("block") / PAGE_BLOCKS).alias("page")
+    pages = index.groupBy(page).agg(F.array_sort(F.collect_list(F.struct("block", "first_key"))).alias("entries"))
+    tops = index.groupBy(page).agg(F.min("first_key").alias("first_key")).orderBy("page").collect()
+    numbers, firsts = [r.page for r in tops], [r.first_key for r in tops]
+
+    def to_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _columns([(url_key(u),) for u in batch.column("url").to_pylist()], "key string")
+
+    def by_part(keys: list[str], starts: list[str], parts: list[int]) -> list[tuple[int, list[str]]]:
+        found = defaultdict(list)
+        for key in keys:
+            for k in parts_with(starts, key):
+                found[parts[k]].append(key)
+        return list(found.items())
+
+    def to_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, blocks = [], []
-            for key in {url_key(u) for u in batch.column("url").to_pylist()}:
-                for k in range(max(0, bisect_left(firsts, key) - 1), bisect_right(firsts, key)):
-                    keys.append(key)
-                    blocks.append(numbers[k])
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.string()), pa.array(blocks, pa.int64())], names=["key", "block"])
+            yield _columns(by_part(batch.column("key").to_pylist(), firsts, numbers), "page long, keys array<string>")
+
+    def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, entries in zip(batch.column("keys").to_pylist(), batch.column("entries").to_pylist()):
+                starts, parts = [e["first_key"] for e in entries], [e["block"] for e in entries]
+                yield _columns(by_part(keys, starts, parts), "block long, keys array<string>")
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = []
-            for keys, packed in zip(batch.column("keys").to_pylist(), batch.column("captures").to_pylist()):
-                captures = json.loads(zstandard.decompress(packed))
+            for keys, packed in zip(batch.column("keys").to_pylist(), batch.column("captures")):
+                captures = json.loads(zstandard.decompress(packed.as_py()))
                 order = [c[0] for c in captures]
-                for key in keys:
-                    found += [c[1:] for c in captures[bisect_left(order, key): bisect_right(order, key)]]
-            yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], t) for k, t in
-                                              enumerate((pa.string(), pa.int64(), pa.int64()))], names=["path", "offset", "length"])
+                yield _columns([c[1:] for key in keys for c in captures[bisect_left(order, key): bisect_right(order, key)]], CAPTURE)
+
+    keys = urls.select("url").mapInArrow(to_keys, "key string").distinct().orderBy("key")
+    wanted = keys.mapInArrow(to_pages, "page long, keys array<string>").join(pages, "page").select("keys", "entries") \
+        .mapInArrow(to_blocks, "block long, keys array<string>")
+    return wanted.join(index.select("block", "captures"), "block").select("keys", "captures").mapInArrow(find, CAPTURE)
+
 
-    wanted = urls.select("url").mapInArrow(search, "key string, block long").groupBy("block").agg(F.collect_set("key").alias("keys"))
-    return wanted.join(index.select("block", "captures"), "block").mapInArrow(find, CAPTURE)
+def adjacent(places: Iterator[tuple[str, int, int]]) -> Iterator[list[tuple[str, int, int]]]:
+    """Places (path, offset, length) in runs that follow one another in a file, each about ``READ`` bytes at most."""
+    run: list[tuple[str, int, int]] = []
+    for path, offset, length in places:
+        if run and ((path, offset) != (run[-1][0], sum(run[-1][1:]) + len(SKIPPABLE_FRAME)) or offset + length > run[0][1] + READ):
+            yield run
+            run = []
+        run.append((path, offset, length))
+    if run:
+        yield run
 
 
-def read_records(spark: SparkSession, archives: str, captures: DataFrame) -> DataFrame:
-    """Read the records at the given places. A revisit has its payload's size and digest, not its bytes."""
-    ranges = captures.groupBy("path").agg(F.sort_array(F.collect_list(F.struct("offset", "length"))).alias("ranges"))
+def read_records(captures: DataFrame) -> DataFrame:
+    """Read the records at the given places (path, offset, length), and nothing else of their files.
+
+    A revisit has its payload's size and digest, not its bytes.
+    """
+    fields = f"{RECORD}, payload binary"
 
     def number(name: str | None) -> int | None:
         digits = (name or "").strip("<>").removeprefix(PAGE)
         return int(digits) if digits else None
 
+    def row(data: bytes) -> tuple:
+        record = parse_record(zstandard.ZstdDecompressor().decompressobj().decompress(data))
+        digest = base64.b32decode(record["warc-payload-digest"].removeprefix("sha1:")).hex()
+        return (number(record["warc-record-id"]), record["payload_bytes"], digest, record["warc-type"],
+                number(record.get("warc-refers-to")), record["payload"])
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, places in zip(batch.column("content"), batch.column("ranges").to_pylist()):
-                data, rows = memoryview(content.as_buffer()), []
-                for place in places:
-                    record = parse_record(_frame(data[place["offset"]: place["offset"] + place["length"]], 0)[0])
-                    digest = base64.b32decode(record["warc-payload-digest"].removeprefix("sha1:")).hex()
-                    rows.append((number(record["warc-record-id"]), record["payload_bytes"], digest, record["warc-type"],
-                                 number(record.get("warc-refers-to")), record["payload"]))
-                    if len(rows) == 200 or place is places[-1]:
-                        kinds = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64(), pa.binary())
-                        yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)],
-                                                         names=[f.split()[0] for f in RECORD.split(", ")] + ["payload"])
-                        rows = []
-
-    return _files(spark, archives).join(ranges, "path").select("content", "ranges").mapInArrow(read, f"{RECORD}, payload binary")
+        places = (place for batch in batches for place in zip(*(batch.column(c).to_pylist() for c in ("path", "offset", "length"))))
+        for path, runs in groupby(adjacent(places), key=lambda run: run[0][0]):
+            with opened(path) as file:
+                for run in runs:
+                    start = run[0][1]
+                    file.seek(start)
+                    data = file.read(sum(run[-1][1:]) - start)
+                    yield _columns([row(data[at - start: at - start + size]) for _, at, size in run], fields)
+
+    stretch = F.floor(F.col("offset") / READ)
+    return captures.select("path", "offset", "length").repartition("path", stretch).sortWithinPartitions("path", "offset") \
+        .mapInArrow(read, fields)
 
 
 def archive_folder(spark: SparkSession) -> str:

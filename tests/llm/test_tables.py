@@ -118,14 +118,41 @@ def test_archives_store_equal_payloads_once(spark, scratch):
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     web_archive.write_archives(pages, f"{scratch}/warc")
     index = web_archive.build_index(spark, f"{scratch}/warc")
-    read = web_archive.read_records(spark, f"{scratch}/warc", web_archive.look_up(index, pages.select("url")).distinct())
-    got = {r.page_id: r for r in read.collect()}
+    got = {r.page_id: r for r in web_archive.read_records(web_archive.look_up(index, pages.select("url"))).collect()}
     assert got[1].record_type == "revisit" and got[1].refers_to == 2 and got[2].payload == big.encode()
     for page, _, html in rows:
         data = (html or "").encode()
         assert (got[page].payload_bytes, got[page].payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
     one = web_archive.look_up(index, pages.where("page_id = 1").select("url"))
-    assert {r.page_id for r in web_archive.read_records(spark, f"{scratch}/warc", one).collect()} == {1, 3}
+    assert {r.page_id for r in web_archive.read_records(one).collect()} == {1, 3}
+
+
+def test_captures_are_found_across_blocks_and_directory_pages(spark, scratch, monkeypatch):
+    monkeypatch.setattr(web_archive, "BLOCK_CAPTURES", 3)
+    monkeypatch.setattr(web_archive, "PAGE_BLOCKS", 4)
+    urls = [f"http://s{i % 7}.example.com/{'same' if i % 3 else i}" for i in range(400)]
+    pages = spark.createDataFrame([(i, u, f"page {i}") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    web_archive.write_archives(pages, f"{scratch}/warc")
+    index = web_archive.build_index(spark, f"{scratch}/warc")
+    assert index.count() > 130
+    asked = [urls[1], urls[3], "http://a.first/", "http://s3.example.com/none", "zz"]
+    places = web_archive.look_up(index, spark.createDataFrame([(u,) for u in asked * 2], "url string"))
+    found = sorted(r.page_id for r in web_archive.read_records(places).collect())
+    assert found == [i for i, u in enumerate(urls) if u in asked]
+
+
+def test_a_record_is_read_without_the_rest_of_its_file(spark, scratch):
+    pages = spark.createDataFrame([(i, f"u{i}", prose(i, 300)) for i in range(40)], "page_id long, url string, html string").coalesce(1)
+    web_archive.write_archives(pages, f"{scratch}/warc")
+    place = web_archive.look_up(web_archive.build_index(spark, f"{scratch}/warc"), pages.where("page_id = 20").select("url")).first()
+    name = place.path.removeprefix("file:")
+    with open(name, "rb") as file:
+        data = file.read()
+    # Everything but the wanted record is overwritten, in a copy made for this test.
+    with open(f"{scratch}/blank", "wb") as file:
+        file.write(bytes(place.offset) + data[place.offset: place.offset + place.length] + bytes(len(data)))
+    copy = spark.createDataFrame([(f"{scratch}/blank", place.offset, place.length)], web_archive.CAPTURE)
+    assert [r.payload.decode() for r in web_archive.read_records(copy).collect()] == [prose(20, 300)]
 
 
 def test_rules_without_trusted_text_rest_on_counts(spark):
