@@ -1,12 +1,14 @@
 """Finds nearest neighbours by cosine with an adaptive scan of dimensions inside probed lists.
 
 Vectors are put into lists around centres fitted to a bounded sample. A query probes the lists whose
-centres are nearest. There, vectors are rotated at random, so that their first dimensions say as much
+centres are nearest; how many lists there are, and how many are probed, follows from the true neighbours
+within the sample: the cheapest choice that finds nearly all of them is taken. There, vectors are rotated at random, so that their first dimensions say as much
 as any others, and compared block of columns by block of columns: after each block a test on the
 partial distance abandons the candidates that are very unlikely to come among the nearest. What is
 left is scored exactly on the original vectors, in double precision.
 
-Lists are searched in blocks of bounded size, so a list that holds many equal vectors is spread out.
+Lists are searched in blocks of bounded size, each a join key of its own, so a list that holds many
+equal vectors is spread over many tasks.
 
 Defined results: vectors that are null, zero, of an unusual length, or hold a null or non-finite
 component take no part; a query with fewer than ``neighbours`` other vectors gets them all; equal
@@ -25,13 +27,15 @@ from pyspark.sql import functions as F
 
 from fleetcast.llm.common import saved, small_side
 
-#: Vectors in the sample that the centres are fitted to, and vectors per list aimed at.
-SAMPLE = 20_000
-LIST_SIZE = 400
-MAX_LISTS = 256
-#: Share of the lists that each query probes. Vectors without clusters need a large share: 0.5
-#: finds 94 percent of the true neighbours among 50,000 such vectors.
-PROBED = 0.75
+#: Vectors in the sample that the centres are fitted to, and how many of them are searched for to
+#: measure how many lists must be probed.
+SAMPLE, MEASURED = 20_000, 500
+#: Numbers of lists to choose from. Each needs about 20 vectors of the sample.
+LISTS = (1, 16, 64, 256, 1024)
+#: Share of the sample's true neighbours that the probed lists must hold.
+HELD = 0.98
+#: Sending a query to a list costs about as much as comparing it with this many vectors.
+SENDING = 100
 COLUMNS = 16
 #: Standard errors by which a partial distance must exceed the limit for a candidate to be abandoned.
 DOUBT = 2.1
@@ -55,17 +59,41 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def fit_centres(sample: np.ndarray, lists: int, seed: int = 3) -> np.ndarray:
     """Unit centres of the sample's unit vectors, by k-means with cosines."""
-    random = np.random.default_rng(seed)
-    centres = sample[random.choice(len(sample), lists, replace=False)]
+    centres = sample[np.random.default_rng(seed).choice(len(sample), lists, replace=False)]
     for _ in range(8):
         nearest = np.argmax(sample @ centres.T, axis=1)
-        for k in range(lists):
-            total = sample[nearest == k].sum(axis=0)
-            if np.abs(total).max() > 1e-9:
-                centres[k] = total / np.linalg.norm(total)
+        order = np.argsort(nearest, kind="stable")
+        used, starts = np.unique(nearest[order], return_index=True)
+        totals = np.add.reduceat(sample[order], starts, axis=0)
+        lengths = np.linalg.norm(totals, axis=1)
+        good = lengths > 1e-6
+        centres[used[good]] = totals[good] / lengths[good, None]
     return centres
 
 
+def choose_lists(sample: np.ndarray, total: int, neighbours: int) -> tuple[np.ndarray, int]:
+    """Centres for ``total`` vectors like the sample's unit vectors, and how many lists to probe."""
+    sample = np.unique(sample.astype(np.float32), axis=0)
+    asked = np.random.default_rng(5).permutation(len(sample))[:MEASURED]
+    cosines = sample[asked] @ sample.T
+    cosines[np.arange(len(asked)), asked] = -np.inf
+    true = np.argsort(-cosines, axis=1)[:, :min(neighbours, len(sample) - 1)]
+    best = None
+    for lists in LISTS:
+        if lists > max(1, len(sample) // 20):
+            break
+        centres = fit_centres(sample, lists)
+        home = np.argmax(sample @ centres.T, axis=1)
+        order = np.argsort(-(sample[asked] @ centres.T), axis=1)
+        turns = np.take_along_axis(np.argsort(order, axis=1), home[true], axis=1)
+        probes = 1 + int(np.quantile(turns, HELD, method="higher")) if turns.size else 1
+        met = np.bincount(home, minlength=lists)[order[:, :probes]].sum(axis=1).mean() / len(sample)
+        cost = lists + met * total + probes * SENDING
+        if best is None or cost < best[0]:
+            best = cost, centres, probes
+    return best[1], best[2]
+
+
 def rotation(size: int, seed: int = 4) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(seed).normal(size=(size, size)))[0]
 
@@ -115,30 +143,34 @@ def nearest_neighbours(table: DataFrame, is_query: str, neighbours: int = 5, key
     size, total = (lengths["size"], lengths["count"]) if lengths else (1, 0)
     sample = given.where(F.size("vector") == size).orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("vector").toArrow()
     fitted, _ = _matrix(sample.column("vector").combine_chunks(), max(size, 1))
-    lists = max(1, min(MAX_LISTS, total // LIST_SIZE, len(fitted)))
-    centres = fit_centres(_unit(fitted), lists) if len(fitted) else np.zeros((1, max(size, 1)))
-    turn, probes = rotation(max(size, 1)), max(1, round(PROBED * lists))
+    centres, probed = choose_lists(_unit(fitted), total, neighbours) if len(fitted) else (np.zeros((1, max(size, 1))), 1)
+    turn = rotation(max(size, 1))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors, rows = _matrix(batch.column("vector"), size)
-            nearest = np.argsort(-(_unit(vectors) @ centres.T), axis=1, kind="stable")[:, :probes] if len(rows) else []
             kept = batch.take(pa.array(rows, pa.int64()))
-            yield kept.append_column("probes", pa.array(list(nearest), pa.list_(pa.int32())))
+            near = _unit(vectors).astype(np.float32) @ centres.T.astype(np.float32)
+            asks = kept.column("is_query").fill_null(False).to_numpy(zero_copy_only=False)
+            order = iter(np.argsort(-near[asks], axis=1, kind="stable")[:, :probed])
+            probes = [next(order) if ask else None for ask in asks]
+            yield kept.append_column("list", pa.array(near.argmax(axis=1), pa.int32())) \
+                .append_column("probes", pa.array(probes, pa.list_(pa.int32())))
 
     kind = given.schema["vector"].dataType.simpleString()
-    placed = saved(given.mapInArrow(place, f"id long, is_query boolean, vector {kind}, probes array<int>"), "placed")
-
-    def in_blocks(rows: DataFrame, most: int, name: str) -> DataFrame:
-        """Rows of each list in blocks of about ``most``."""
-        counts = saved(rows.groupBy("list").count(), "list-sizes")
-        block = F.pmod(F.xxhash64("id"), F.ceil(F.col("count") / most))
-        return rows.join(small_side(counts), "list").groupBy("list", block.alias(f"{name}_block")) \
-            .agg(F.collect_list(F.struct("id", "vector")).alias(name))
-
-    vectors = in_blocks(placed.select(F.col("probes")[0].alias("list"), "id", "vector"), BLOCK, "members")
-    queries = in_blocks(placed.where("is_query").select(F.explode("probes").alias("list"), "id", "vector"), QUERY_BLOCK, "queries")
-    pairs = vectors.join(queries, "list").select("members", "queries")
+    placed = saved(given.mapInArrow(place, f"id long, is_query boolean, vector {kind}, list int, probes array<int>"), "placed")
+
+    def in_blocks(rows: DataFrame, most: int, name: str) -> tuple[DataFrame, DataFrame]:
+        """Rows of each list in blocks of about ``most``, and the number of blocks of each list."""
+        counts = small_side(saved(rows.groupBy("list").agg(F.ceil(F.count("*") / most).alias("blocks")), "list-sizes"))
+        block = F.pmod(F.xxhash64("id"), F.col("blocks")).alias(f"{name}_block")
+        return rows.join(counts, "list").groupBy("list", block).agg(F.collect_list(F.struct("id", "vector")).alias(name)), counts
+
+    vectors, blocks = in_blocks(placed.select("list", "id", "vector"), BLOCK, "members")
+    asked = placed.where("is_query").select(F.explode("probes").alias("list"), "id", "vector")
+    queries = in_blocks(asked, QUERY_BLOCK, "queries")[0].join(blocks, "list") \
+        .withColumn("members_block", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pairs = vectors.join(queries, ["list", "members_block"]).select("members", "queries")
 
     def unpack(cell: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
         ids, values = cell.values.flatten()
