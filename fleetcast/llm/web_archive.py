@@ -44,6 +44,8 @@ SKIPPABLE_FRAME = "\x50\x2a\x4d\x18\x00\x00\x00\x00"
 CHUNK = 1 << 16
 #: Bytes fetched at once when neighbouring records are read; a longer record is fetched alone.
 READ = 1 << 20
+#: Bytes of records that one task reads.
+TASK_BYTES = 32 << 20
 PAGE = "urn:page:"
 
 CAPTURE = "path string, offset long, length long"
@@ -263,9 +265,11 @@ def read_records(captures: DataFrame) -> DataFrame:
                     data = file.read(sum(run[-1][1:]) - start)
                     yield _columns([row(data[at - start: at - start + size]) for _, at, size in run], fields)
 
+    # The places are few bytes, so Spark would give far too many of them to one task.
+    captures = saved(captures.select("path", "offset", "length"), "places")
+    tasks = 1 + (captures.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES
     stretch = F.floor(F.col("offset") / READ)
-    return captures.select("path", "offset", "length").repartition("path", stretch).sortWithinPartitions("path", "offset") \
-        .mapInArrow(read, fields)
+    return captures.repartition(tasks, "path", stretch).sortWithinPartitions("path", "offset").mapInArrow(read, fields)
 
 
 def archive_folder(spark: SparkSession) -> str:

@@ -112,6 +112,28 @@ def test_neighbours_equal_brute_force(spark):
     assert nearest.nearest_neighbours(table.limit(0), "true").count() == 0
 
 
+def test_neighbours_are_found_across_many_lists(spark):
+    draw = np.random.default_rng(8)
+    groups = draw.normal(size=(150, 24))
+    vectors = groups[draw.integers(0, 150, 9000)] + 0.4 * draw.normal(size=(9000, 24))
+    vectors[6000:] = vectors[5]  # a third of the rows are copies of one vector
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    centres, probed = nearest.choose_lists(unit, 10_000_000, 5)
+    assert len(centres) >= 64 and probed < len(centres) / 4
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest.nearest_neighbours(table, "vec_id % 50 = 0").collect():
+        found.setdefault(r.query_id, {})[r.vec_id] = r.score
+    hits = 0
+    for q in range(0, 9000, 50):
+        cosines = unit @ unit[q]
+        cosines[q] = -2
+        least = np.sort(cosines)[-5]
+        assert len(found[q]) == 5 and all(abs(cosines[i] - score) < 1e-9 for i, score in found[q].items())
+        hits += sum(score >= least - 1e-9 for score in found[q].values())
+    assert hits >= 0.9 * 5 * 180
+
+
 def test_archives_store_equal_payloads_once(spark, scratch):
     big = "é" * 700
     rows = [(1, "http://a.example.com/x", big), (2, None, big), (3, "http://a.example.com/x", "small"), (4, "u\n", "small"), (5, "v", None)]
