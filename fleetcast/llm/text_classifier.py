@@ -32,11 +32,14 @@ RATE = 0.01
 
 
 def _halves(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Texts laid out in half chunks, filled up with zero bytes, and where each text's begin."""
+    """Texts laid out in half chunks, filled up with zero bytes, and where each text's begin.
+
+    Zero bytes come before each text too, so that no filter reaches from one text into the next.
+    """
     counts = (np.diff(at) + WIDTH - 1) // HALF_CHUNK + 1
     first = np.concatenate(([0], np.cumsum(counts)))
     out = np.zeros(first[-1] * HALF_CHUNK + WIDTH, np.uint8)
-    shift = np.repeat(first[:-1] * HALF_CHUNK - at[:-1], np.diff(at))
+    shift = np.repeat(first[:-1] * HALF_CHUNK + WIDTH - 1 - at[:-1], np.diff(at))
     out[np.arange(len(data)) + shift] = data
     return out, first
 

@@ -100,6 +100,25 @@ def test_network_learns_shouting_from_quiet_text():
     assert np.isfinite(network.predict(pa.array(ODD, pa.string()))).all()
 
 
+def test_scores_equal_a_plain_forward_pass_of_each_text_alone():
+    network, width, half = text_classifier.Network(), text_classifier.WIDTH, text_classifier.HALF_CHUNK
+    texts = [None, "", "a", "zé" * 90, *("Some words, " * 20 + "x" * k for k in range(0, 24, 3)), prose_of(1500)]
+    found = network.predict(pa.array(texts, pa.large_string()))
+    for text, score in zip(texts, found):
+        data = bytes(width - 1) + (text or "").encode()
+        halves = len(data) // half + 1
+        data += bytes(halves * half + width - len(data))
+        responses = np.array([sum(network.filters[k][data[i + k]] for k in range(width)) for i in range(halves * half)])
+        chunks = [np.maximum(responses[a * half: (a + 2) * half].max(axis=0) + network.bias, 0) for a in range(halves)]
+        features = np.concatenate((np.max(chunks, axis=0), np.mean(chunks, axis=0)))
+        assert score == pytest.approx(1 / (1 + math.exp(-float(features @ network.out + network.shift[0]))), abs=1e-5)
+
+
+def prose_of(n):
+    draw = random.Random(n)
+    return "".join(draw.choices("abcdefgh ,.\n", k=n))
+
+
 def test_classifier_gradient_equals_differences():
     network = text_classifier.Network()
     texts, labels = pa.array(["some words here", "OTHER ONES " * 60], pa.large_string()), np.array([1, 0], np.float32)
