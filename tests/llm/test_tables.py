@@ -4,9 +4,14 @@ All rows are made up for the tests.
 """
 
 import hashlib
+import math
 import random
+from collections import Counter
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from fleetcast.llm import mixing, near_duplicates, nearest, quality, web_archive
@@ -37,6 +42,29 @@ def test_near_duplicates_link_copies_and_small_changes(spark):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_groups_equal_a_search_of_all_pairs(spark):
+    draw = random.Random(17)
+    texts = [prose(200 + k, draw.choice([3, 30, 90, 300])) for k in range(25)]
+    for _ in range(95):
+        words = draw.choice(texts).split()
+        for _ in range(draw.choice([0, 1, 2, 4])):
+            words[draw.randrange(len(words))] = draw.choice(["new", "x", "Y"])
+        texts.append(" ".join(words))
+    sets = []
+    for text in texts:
+        words = text.lower().split()
+        sets.append({tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))})
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 75 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], DOCS)
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(group))
+    assert 25 < len(set(group)) < 100
+
+
 def test_block_links_equal_pairwise_comparison():
     draw = np.random.default_rng(0)
     sets = [np.unique(draw.integers(0, 40, 30)) for _ in range(40)]
@@ -82,6 +110,41 @@ def test_mix_meets_targets_and_blocks_are_disjoint(spark):
     assert mixing.mix(docs.limit(0), shards=5).count() == 0
 
 
+def test_targets_equal_sharing_out_step_by_step(spark):
+    draw = random.Random(12)
+    for n in (1, 2, 5, 14):
+        sizes = {name: draw.choice([0, 3, 40, 900, 20_000]) for name in draw.sample("abcdefghijKLMNOPé", n)} | {None: 50}
+        names = sorted(filter(None, sizes)) + [None]
+        weight = {name: (5, 2, 1)[k % 3] for k, name in enumerate(names)}
+        target, left, open_to = dict.fromkeys(names, Fraction(0)), Fraction(sum(sizes.values())), set(names)
+        while left and open_to:
+            share, left = left / sum(weight[x] for x in open_to), Fraction(0)
+            for x in open_to:
+                target[x] += share * weight[x]
+            for x in [x for x in open_to if target[x] >= 3 * sizes[x]]:
+                left += target[x] - 3 * sizes[x]
+                target[x] = Fraction(3 * sizes[x])
+                open_to.discard(x)
+        table = spark.createDataFrame(list(sizes.items()), "source string, source_size long")
+        got = {r.source: r.target for r in mixing.source_targets(table).collect()}
+        assert got == {x: pytest.approx(float(t), abs=1e-6) for x, t in target.items()}
+
+
+def test_log_ratios_equal_plain_counts(spark):
+    texts = [(" ".join(random.Random(k).choices(["one", "two", "three", "four", "five"], k=9)), 1024 * (1 + 6 * (k % 3))) for k in range(12)]
+    grams = lambda text: (w := text.split()) + list(zip(w, w[1:]))
+    corpus_counts, trusted_counts = Counter(), Counter()
+    for text, weight in texts:
+        for gram in grams(text):
+            corpus_counts[gram] += quality.UNIT
+            trusted_counts[gram] += weight
+    ratios = quality.log_ratios(spark.createDataFrame(texts, "text string, weight long"), 1_000_003)
+    scores = quality.judge(pa.array([t for t, _ in texts], pa.large_string()), ratios)["score"].to_pylist()
+    for (text, _), score in zip(texts, scores):
+        each = [math.log(trusted_counts[g] / corpus_counts[g]) for g in grams(text)]
+        assert score == pytest.approx(sum(each) / len(each), abs=1e-5)
+
+
 def test_sources_without_words_leave_the_others_mixed(spark):
     docs = spark.range(300).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "if(id % 3 = 1, 0, 10) AS size")
     plan = {r.source: r for r in mixing.source_plan(docs, shards=4).collect()}
