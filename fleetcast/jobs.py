@@ -24,7 +24,7 @@ from fleetcast.plans import model as MO
 from fleetcast.plans import scoring as S
 from fleetcast.sources import tables as T
 from fleetcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
-from fleetcast.sources.storage import new_workspace
+from fleetcast.sources.storage import new_workspace, state_of_files
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 DEFAULT_FIRST_DAY = dt.date(2025, 6, 1)
@@ -438,16 +438,18 @@ def train_evaluate_random_split(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{out}/metrics")
 
 
-_MODELS: dict[str, str] = {}
+_MODELS: dict[tuple[str, int], str] = {}
 
 
 def trained_model_path(spark: SparkSession, folder: str) -> str:
-    """Where the model trained on ``folder``'s tables is saved; trained once per process."""
-    if folder not in _MODELS:
+    """Where the model trained on ``folder``'s tables is saved; trained again once their files change."""
+    tables = [T.table_path(folder, name) for name in (T.SENSOR_READINGS, T.UTILIZATION, T.INTERRUPTIONS)]
+    trained_on = folder, state_of_files(spark, tables)
+    if trained_on not in _MODELS:
         out = new_workspace(spark, "model")
         train(spark, folder, out)
-        _MODELS[folder] = f"{out}/model"
-    return _MODELS[folder]
+        _MODELS[trained_on] = f"{out}/model"
+    return _MODELS[trained_on]
 
 
 def trained_model(spark: SparkSession, folder: str):

@@ -17,9 +17,13 @@ REQUESTS = "scoring_requests"
 TABLES = (SENSOR_FILES, SENSOR_READINGS, UTILIZATION, INTERRUPTIONS, REQUESTS)
 
 
+def table_path(folder: str, name: str) -> str:
+    return f"{folder.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One table, ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(folder, name))
 
 
 def sensor_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from fleetcast import jobs
 from fleetcast.operators.metrics import evaluation
 from fleetcast.plans import model as MO
 from fleetcast.plans import scoring as S
@@ -144,3 +145,14 @@ def test_random_split_does_not_depend_on_row_order(spark):
     again = {r.id: r.split for r in random_split(rows.repartition(7, "x").orderBy("x")).collect()}
     assert first == again
     assert 0.65 < sum(s == "train" for s in first.values()) / 2000 < 0.75
+
+
+def test_the_model_is_trained_again_when_a_table_changes(spark, scratch, monkeypatch):
+    trained = []
+    monkeypatch.setattr(jobs, "train", lambda spark, folder, out: trained.append(out))
+    for name in ("sensor_readings", "aircraft_utilization", "operation_interruptions"):
+        spark.range(3).write.parquet(f"{scratch}/{name}.parquet")
+    first = jobs.trained_model_path(spark, scratch)
+    assert jobs.trained_model_path(spark, scratch) == first and len(trained) == 1
+    spark.range(2).write.mode("append").parquet(f"{scratch}/aircraft_utilization.parquet")
+    assert jobs.trained_model_path(spark, scratch) != first and len(trained) == 2
