@@ -12,6 +12,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetcast import FEATURES
+from fleetcast.operators import history as H
 from fleetcast.operators import interruptions as I
 from fleetcast.operators import labels as L
 from fleetcast.operators import metrics as ME
@@ -19,12 +21,14 @@ from fleetcast.operators import monitoring as MON
 from fleetcast.operators import readings as R
 from fleetcast.operators import utilization as U
 from fleetcast.plans import backtest as B
+from fleetcast.plans import incremental as INC
 from fleetcast.plans import matrix as M
 from fleetcast.plans import model as MO
 from fleetcast.plans import scoring as S
+from fleetcast.plans import service as SV
 from fleetcast.sources import tables as T
 from fleetcast.sources.matrix_csv import read_matrix_csv, write_matrix_csv
-from fleetcast.sources.storage import new_workspace, state_of_files
+from fleetcast.sources.storage import new_workspace, path_exists, state_of_files
 
 DEFAULT_CUTOFF = dt.datetime(2025, 7, 1)
 DEFAULT_FIRST_DAY = dt.date(2025, 6, 1)
@@ -441,17 +445,21 @@ def train_evaluate_random_split(spark: SparkSession, folder: str) -> DataFrame:
 _MODELS: dict[tuple[str, int], str] = {}
 
 
-def trained_model_path(spark: SparkSession, folder: str) -> str:
-    """Where the model trained on ``folder``'s tables is saved; trained again once their files change."""
+def training_run(spark: SparkSession, folder: str) -> str:
+    """The folder with the matrix of ``folder``'s tables and its model; trained again once their files change."""
     tables = [T.table_path(folder, name) for name in (T.SENSOR_READINGS, T.UTILIZATION, T.INTERRUPTIONS)]
     trained_on = folder, state_of_files(spark, tables)
     if trained_on not in _MODELS:
         out = new_workspace(spark, "model")
         train(spark, folder, out)
-        _MODELS[trained_on] = f"{out}/model"
+        _MODELS[trained_on] = out
     return _MODELS[trained_on]
 
 
+def trained_model_path(spark: SparkSession, folder: str) -> str:
+    return f"{training_run(spark, folder)}/model"
+
+
 def trained_model(spark: SparkSession, folder: str):
     """The model trained on ``folder``'s tables, loaded from where it was saved."""
     return MO.load_model(trained_model_path(spark, folder))
@@ -565,14 +573,19 @@ def score_requests_as_of(spark: SparkSession, folder: str) -> DataFrame:
 DEFAULT_AUDIT_TIME = dt.datetime(2025, 8, 15)
 
 
+def _known_matrices(spark: SparkSession, folder: str, months: list[str], path: str) -> DataFrame:
+    """The labelled rows known at the start of each month, stored by month in the new folder ``path``."""
+    history = B.sensor_mean_history(T.sensor_readings(spark, folder), T.sensor_files(spark, folder))
+    known = B.known_matrices(history, T.utilization(spark, folder), T.interruptions(spark, folder), months)
+    known.repartition("month").write.partitionBy("month").parquet(path)
+    return spark.read.schema(known.schema).parquet(path)
+
+
 def _monthly_models(spark: SparkSession, folder: str, out: str) -> B.MonthlyModels:
     """Models trained on what was known at the start of each month of the matrix, kept under ``out``."""
     M.write_matrix(matrix(spark, folder), f"{out}/matrix")
     months = B.months_of(M.read_matrix(spark, f"{out}/matrix"))
-    history = B.sensor_mean_history(T.sensor_readings(spark, folder), T.sensor_files(spark, folder))
-    known = B.known_matrices(history, T.utilization(spark, folder), T.interruptions(spark, folder), months)
-    known.repartition("month").write.partitionBy("month").parquet(f"{out}/known")
-    return B.MonthlyModels(spark.read.schema(known.schema).parquet(f"{out}/known"), months)
+    return B.MonthlyModels(_known_matrices(spark, folder, months, f"{out}/known"), months)
 
 
 def backtest_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -616,3 +629,78 @@ def feature_drift_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature's distribution in a month has moved from that of the months before."""
     days = S.scorable_days(T.sensor_readings(spark, folder), T.utilization(spark, folder))
     return MON.feature_drift(days, new_workspace(spark, "feature-values"))
+
+
+def retrain_in_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month a candidate is trained on what is known and takes over if it does better on recent days."""
+    out = new_workspace(spark, "service")
+    months = B.months_of(T.utilization(spark, folder))
+    return SV.retrain_in_service(_known_matrices(spark, folder, months, f"{out}/known"), out)
+
+
+def alert_thresholds(spark: SparkSession, folder: str) -> DataFrame:
+    """What alerts would catch, and how many would be false, at every level of the trained model's risk."""
+    run = training_run(spark, folder)
+    rows = MO.usable_rows(MO.key_hash_split(M.read_matrix(spark, f"{run}/matrix"))).where(F.col("split") == "test")
+    if not path_exists(spark, f"{run}/model"):
+        return SV.alert_thresholds(rows.withColumn("risk", F.lit(0.0)).limit(0))
+    return SV.alert_thresholds(MO.with_risk(MO.load_model(f"{run}/model"), rows))
+
+
+def verdicts_on_one_reading(spark: SparkSession, folder: str) -> DataFrame:
+    """Verdicts that a single faulty reading may have caused."""
+    return SV.verdicts_on_one_reading(T.sensor_readings(spark, folder), score_all_days(spark, folder), trained_model(spark, folder))
+
+
+# ---- history ------------------------------------------------------------------------------------
+
+SENSOR_MEAN_HISTORY_SQL = f"""
+WITH s AS (SELECT aircraftid, timeid, delivered_at AS known_from, COUNT(*) AS lines, SUM(value) AS total, COUNT(value) AS n
+           FROM ({R.TYPED_READINGS_SQL}) r JOIN sensor_files USING (file_name) WHERE timeid IS NOT NULL GROUP BY ALL)
+SELECT aircraftid, timeid, known_from, LEAD(known_from) OVER w AS known_until, CAST(SUM(lines) OVER w AS BIGINT) AS readings,
+       SUM(total) OVER w / NULLIF(SUM(n) OVER w, 0) AS sensorvalue
+FROM s WINDOW w AS (PARTITION BY aircraftid, timeid ORDER BY known_from)
+"""
+
+FEATURES_WITH_HISTORY_SQL = f"""
+WITH d AS (SELECT aircraftid, timeid, flighthours, flightcycles, delayedminutes, sensorvalue
+           FROM ({R.DAILY_SENSOR_MEAN_SQL}) m JOIN ({U.UTILIZATION_ONE_PER_DAY_SQL}) k USING (aircraftid, timeid) WHERE {_USABLE}),
+     w AS (SELECT d.*, COUNT(b.timeid) AS days_before, AVG(b.sensorvalue) AS sensor_before, SUM(b.flighthours) AS hours_before,
+                  SUM(b.delayedminutes) AS delay_before
+           FROM d LEFT JOIN d b ON b.aircraftid = d.aircraftid AND b.timeid BETWEEN d.timeid - 7 AND d.timeid - 1 GROUP BY ALL),
+     e AS (SELECT aircraftregistration, startday, reported_at
+           FROM ({I.UNSCHEDULED_INTERRUPTIONS_SQL}) u JOIN operation_interruptions USING (interruption_id, aircraftregistration)),
+     l AS (SELECT w.aircraftid, w.timeid, MAX(startday) AS startday FROM w JOIN e ON w.aircraftid = e.aircraftregistration
+             AND startday < timeid AND reported_at < timeid GROUP BY ALL)
+SELECT w.aircraftid, w.timeid, flighthours, flightcycles, delayedminutes, sensorvalue, days_before, sensor_before,
+       ROUND(sensorvalue - sensor_before, 6) AS sensor_change, hours_before, delay_before,
+       CAST(w.timeid - l.startday AS INTEGER) AS days_since
+FROM w LEFT JOIN l USING (aircraftid, timeid)
+"""
+
+
+def sensor_mean_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every state of each aircraft-day's sensor mean, in a table to which each month's deliveries are added."""
+    path = new_workspace(spark, "mean-history")
+    files, month = T.sensor_files(spark, folder), F.trunc("delivered_at", "month")
+    for run in sorted(r[0] for r in files.select(month.cast("string")).distinct().collect()):
+        INC.record_deliveries(spark, path, T.sensor_readings(spark, folder), files.where(month == F.lit(run).cast("date")))
+    return INC.read_mean_history(spark, path)
+
+
+def features_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every scorable aircraft-day with the week before it and the days since the last interruption."""
+    days = S.scorable_days(T.sensor_readings(spark, folder), T.utilization(spark, folder))
+    return H.features_with_history(days, T.interruptions(spark, folder))
+
+
+def train_with_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether models that know an aircraft's recent history do better on aircraft they have not seen."""
+    rows = L.label_rows(H.without_gaps(features_with_history(spark, folder)), _events(spark, folder))
+    sets = {"same_day": FEATURES, "with_history": [*FEATURES, *H.HISTORY]}
+    return B.compare_feature_sets(rows, sets, new_workspace(spark, "feature-sets"))
+
+
+def hours_until_next_interruption(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of interruptions after which an aircraft flies a given number of hours without the next."""
+    return H.hours_until_next_interruption(T.utilization(spark, folder), _events(spark, folder))

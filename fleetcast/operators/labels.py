@@ -55,11 +55,14 @@ def label_horizon(
     with a NULL start counts) are left out: without any event there is nothing to learn from.
     """
     rows = features.select(*KEY, *KPIS, "sensorvalue").distinct()
+    return label_rows(rows, events, horizon, keep_event_free)
+
+
+def label_rows(rows: DataFrame, events: DataFrame, horizon: int = HORIZON_DAYS, keep_event_free: bool = False) -> DataFrame:
+    """``rows`` as they are, with ``maintenance`` as :func:`label_horizon` gives it."""
     positive = labelled_days(events, horizon).withColumn("_hit", F.lit(1))
     matrix = rows.join(positive, KEY, "left").select(
-        *KEY, *KPIS, "sensorvalue",
-        F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("maintenance"),
-    )
+        *rows.columns, F.coalesce(F.col("_hit"), F.lit(0)).cast("int").alias("maintenance"))
     if keep_event_free:
         return matrix
     with_events = events.select(F.col("aircraftregistration").alias("aircraftid")).distinct()

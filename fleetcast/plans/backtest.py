@@ -24,16 +24,20 @@ DEPTHS = (3, 5, 7, 9)
 FOLDS = 5
 
 
-def sensor_mean_history(readings: DataFrame, files: DataFrame) -> DataFrame:
-    """Every state of each aircraft-day's sensor mean, as its files were delivered.
+def delivered_sums(readings: DataFrame, files: DataFrame) -> DataFrame:
+    """What each delivered file adds to each aircraft-day: its lines, their total and how many have a value."""
+    return typed_readings(readings).where(F.col("timeid").isNotNull()).groupBy(*KEY, "file_name") \
+        .agg(F.count("*").alias("lines"), F.sum("value").alias("total"), F.count("value").alias("n")) \
+        .join(files.select("file_name", "delivered_at"), "file_name")
+
+
+def mean_states(sums: DataFrame) -> DataFrame:
+    """Every state of each aircraft-day's sensor mean, from what its files added.
 
     A state holds from ``known_from`` until before ``known_until``, which is null for the latest.
-    Readings are reduced to one row per file and day before anything is shuffled by day.
     """
-    per_file = typed_readings(readings).where(F.col("timeid").isNotNull()).groupBy(*KEY, "file_name") \
-        .agg(F.count("*").alias("lines"), F.sum("value").alias("total"), F.count("value").alias("n"))
-    deliveries = per_file.join(files.select("file_name", F.col("delivered_at").alias("known_from")), "file_name") \
-        .groupBy(*KEY, "known_from").agg(*[F.sum(c).alias(c) for c in ("lines", "total", "n")])
+    deliveries = sums.groupBy(*KEY, F.col("delivered_at").alias("known_from")) \
+        .agg(*[F.sum(c).alias(c) for c in ("lines", "total", "n")])
     in_order = Window.partitionBy(*KEY).orderBy("known_from")
     so_far = [F.sum(c).over(in_order).alias(c) for c in ("lines", "total", "n")]
     return deliveries.select(*KEY, "known_from", F.lead("known_from").over(in_order).alias("known_until"), *so_far) \
@@ -41,6 +45,14 @@ def sensor_mean_history(readings: DataFrame, files: DataFrame) -> DataFrame:
                 F.when(F.col("n") > 0, F.col("total") / F.col("n")).alias("sensorvalue"))
 
 
+def sensor_mean_history(readings: DataFrame, files: DataFrame) -> DataFrame:
+    """Every state of each aircraft-day's sensor mean, as its files were delivered.
+
+    Readings are reduced to one row per file and day before anything is shuffled by day.
+    """
+    return mean_states(delivered_sums(readings, files))
+
+
 def months_of(rows: DataFrame) -> list[str]:
     """The first days of the months that ``timeid`` falls in, as text: a list bounded by the calendar."""
     return sorted(r[0] for r in rows.select(F.trunc("timeid", "month").cast("string")).distinct().collect())
@@ -130,6 +142,14 @@ def aircraft_fold(salt: int = SPLIT_SALT, folds: int = FOLDS) -> F.Column:
     return (F.conv(head, 16, 10).cast("bigint") % folds).cast("int")
 
 
+def deal_folds(rows: DataFrame, path: str) -> tuple[DataFrame, list[int]]:
+    """Store ``rows`` by fold in the new folder ``path``; returns them and the folds in use."""
+    dealt = rows.withColumn("fold", aircraft_fold())
+    dealt.write.partitionBy("fold").parquet(path)
+    stored = rows.sparkSession.read.schema(dealt.schema).parquet(path)
+    return stored, sorted(r.fold for r in stored.select("fold").distinct().collect())
+
+
 def tune_tree_depth(spark: SparkSession, matrix: DataFrame, out: str, depths: tuple[int, ...] = DEPTHS) -> DataFrame:
     """Cross-validate the tree's depth with whole aircraft held out, and save a model of the best one.
 
@@ -137,10 +157,7 @@ def tune_tree_depth(spark: SparkSession, matrix: DataFrame, out: str, depths: tu
     The greatest accuracy wins, of equals the least depth. With fewer than two folds in use there is no
     result and no model; with a single label there is nothing to learn and no model either.
     """
-    dealt = usable_rows(matrix).withColumn("fold", aircraft_fold())
-    dealt.write.partitionBy("fold").parquet(f"{out}/rows")
-    rows = spark.read.schema(dealt.schema).parquet(f"{out}/rows")
-    folds = sorted(r.fold for r in rows.select("fold").distinct().collect())
+    rows, folds = deal_folds(usable_rows(matrix), f"{out}/rows")
     scored = []
     for fold in folds if len(folds) > 1 else []:
         models = fit_predictors(rows.where(F.col("fold") != fold), [{"maxDepth": d} for d in depths])
@@ -157,3 +174,23 @@ def tune_tree_depth(spark: SparkSession, matrix: DataFrame, out: str, depths: tu
     if rows.select(LABEL).distinct().count() > 1:
         save_model(fit_model(rows, rows, maxDepth=best), f"{out}/model")
     return stored.withColumn("chosen", F.col("depth") == best)
+
+
+def compare_feature_sets(rows: DataFrame, sets: dict[str, list[str]], out: str) -> DataFrame:
+    """How well models with each set of features do on aircraft that they have not seen, one row for each set.
+
+    ``rows`` has no missing feature. They are stored by fold in the new folder ``out``. With fewer than two
+    folds in use there is no result.
+    """
+    stored, folds = deal_folds(rows, out)
+    scored = []
+    for fold in folds if len(folds) > 1 else []:
+        train, held_out = stored.where(F.col("fold") != fold), stored.where(F.col("fold") == fold)
+        scored += [fit_predictors(train, [{}], features)[0](held_out).select(F.lit(name).alias("features"), LABEL, PREDICTION)
+                   for name, features in sets.items()]
+    if not scored:
+        return rows.sparkSession.createDataFrame([], "features string, rows long, positives long, tp long, fp long, fn long, "
+                                                     "tn long, accuracy double, recall_pos double, precision_pos double")
+    counts = _union(scored).groupBy("features").agg(F.count("*").alias("rows"), F.sum(LABEL).alias("positives"),
+                                                    *confusion_aggs(PREDICTION, LABEL))
+    return evaluation(counts).select(*counts.columns, "accuracy", "recall_pos", "precision_pos")

@@ -11,13 +11,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType,
+)
 
 from fleetcast import KEY, KPIS, MATRIX_KEY
 from fleetcast.functions.columns import HORIZON_DAYS
 from fleetcast.operators.labels import label_horizon
 from fleetcast.operators.readings import typed_readings
 from fleetcast.operators.utilization import daily_kpis
+from fleetcast.plans.backtest import delivered_sums, mean_states
 from fleetcast.sources import versioned
 from fleetcast.sources.storage import path_exists
 
@@ -151,6 +154,37 @@ def upsert_features(
     replace_keys(spark, features_path, schema, rows, keys)
 
 
+# ---- every state of the daily means ---------------------------------------------------------
+
+DELIVERED_SCHEMA = StructType([
+    StructField("aircraftid", StringType()),
+    StructField("timeid", DateType()),
+    StructField("file_name", StringType()),
+    StructField("lines", LongType()),
+    StructField("total", DoubleType()),
+    StructField("n", LongType()),
+    StructField("delivered_at", TimestampNTZType()),
+    StructField("delivered_on", DateType()),
+])
+
+
+def record_deliveries(spark: SparkSession, path: str, readings: DataFrame, files: DataFrame) -> None:
+    """Add what the delivered ``files`` hold to the table at ``path``, by day of delivery.
+
+    A file given again replaces what it added before, so a run can be repeated and days of delivery may be
+    split between runs. Only sums are kept, so the table grows with the files and not with their lines.
+    """
+    files = files.select("file_name", "delivered_at").withColumn("delivered_on", F.to_date("delivered_at"))
+    sums = delivered_sums(readings.join(files, "file_name", "left_semi"), files)
+    replace_keys(spark, path, DELIVERED_SCHEMA, sums.withColumn("delivered_on", F.to_date("delivered_at")), files,
+                 ["file_name", "delivered_on"], "delivered_on")
+
+
+def read_mean_history(spark: SparkSession, path: str) -> DataFrame:
+    """Every state of each aircraft-day's sensor mean, from the deliveries recorded so far."""
+    return mean_states(versioned.read(spark, path, DELIVERED_SCHEMA, "delivered_on"))
+
+
 # ---- labels kept current as interruptions are entered -------------------------------------
 
 ADMITTED_SCHEMA = StructType([StructField("aircraftid", StringType()), StructField("run", StringType())])

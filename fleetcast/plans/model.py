@@ -14,7 +14,8 @@ from functools import partial
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
+from pyspark.ml.feature import IndexToString, SQLTransformer, StringIndexer, VectorAssembler, VectorIndexer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -134,9 +135,10 @@ def fit_models(
     trees: list[dict],
     max_categories: int = MAX_CATEGORIES,
     seed: int = SPLIT_SALT,
+    features: list[str] = FEATURES,
 ) -> list[PipelineModel]:
     """As :func:`fit_model`, one model for each of ``trees``; the rows are indexed only once."""
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+    assembler = VectorAssembler(inputCols=features, outputCol="features")
     labels = StringIndexer(inputCol=LABEL, outputCol="label_index",
                            stringOrderType="frequencyDesc").fit(matrix)
     assembled = assembler.transform(matrix)
@@ -158,15 +160,26 @@ def fit_models(
     return [PipelineModel(stages=[assembler, indexer, tree, decoder]) for tree in fitted]
 
 
-def fit_predictors(train: DataFrame, trees: list[dict]) -> list[Callable[[DataFrame], DataFrame]]:
-    """Functions that add ``prediction``, one for each of ``trees``, learned from ``train`` alone.
+def constant_model(label: int) -> PipelineModel:
+    """A model that answers ``label`` for every row; it is saved, loaded and applied like a tree."""
+    return PipelineModel(stages=[SQLTransformer(statement=f"SELECT *, '{label}' AS predicted_label FROM __THIS__")])
+
+
+def fit_alone(train: DataFrame, trees: list[dict], features: list[str] = FEATURES) -> list[PipelineModel]:
+    """One model for each of ``trees``, learned from ``train`` alone.
 
     A tree needs two different labels. Where all rows of ``train`` have the same, it is predicted.
     """
     labels = [r[0] for r in train.select(LABEL).distinct().collect()]
     if len(labels) == 1:
-        return [lambda rows: rows.withColumn(PREDICTION, F.lit(float(labels[0])))] * len(trees)
-    return [partial(predict, model) for model in fit_models(train, train, trees)]
+        return [constant_model(labels[0])] * len(trees)
+    return fit_models(train, train, trees, features=features)
+
+
+def fit_predictors(train: DataFrame, trees: list[dict],
+                   features: list[str] = FEATURES) -> list[Callable[[DataFrame], DataFrame]]:
+    """Functions that add ``prediction``, one for each model of :func:`fit_alone`."""
+    return [partial(predict, model) for model in fit_alone(train, trees, features)]
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -177,6 +190,13 @@ def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:
         PREDICTION, F.col("predicted_label").cast("double")).drop("predicted_label")
 
 
+def with_risk(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows with ``risk``: the tree's probability of label 1, rounded to six decimals."""
+    labels = model.stages[-1].getLabels()
+    chance = vector_to_array("class_probability")[labels.index("1")] if "1" in labels else F.lit(0.0)
+    return model.transform(rows).select(*rows.columns, F.round(chance, 6).alias("risk"))
+
+
 def save_model(model: PipelineModel, path: str) -> None:
     """Save the whole model, replacing the previous one."""
     model.write().overwrite().save(path)
