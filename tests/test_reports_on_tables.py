@@ -6,6 +6,7 @@ import math
 import pytest
 
 from fleetcast import jobs
+from fleetcast.operators import history as H
 from fleetcast.operators import interruptions as I
 from fleetcast.operators import labels as L
 from fleetcast.operators import readings as R
@@ -35,6 +36,8 @@ CASES = {
     "request_status": (jobs.request_status, jobs.REQUEST_STATUS_SQL),
     "fixed_rule_evaluation": (jobs.fixed_rule_evaluation, jobs.FIXED_RULE_EVALUATION_SQL),
     "matrix_feature_profile": (jobs.matrix_feature_profile, jobs.MATRIX_FEATURE_PROFILE_SQL),
+    "features_with_history": (jobs.features_with_history, jobs.FEATURES_WITH_HISTORY_SQL),
+    "hours_until_next_interruption": (jobs.hours_until_next_interruption, H.HOURS_UNTIL_NEXT_INTERRUPTION_SQL),
     "key_hash_split": (jobs.key_hash_split, jobs.KEY_HASH_SPLIT_SQL),
 }
 
