@@ -218,11 +218,17 @@ def train_and_evaluate(matrix: DataFrame, model_path: str, split=None,
     there is no model, no prediction and no metric.
     """
     split = (split or key_hash_split)(matrix)
-    usable = usable_rows(split)
+    # Kept while the model is fitted: the indexers and the tree each read the rows again.
+    usable = usable_rows(split).persist(StorageLevel.MEMORY_AND_DISK)
     train = usable.where(F.col("split") == "train")
     rows = split.withColumn(PREDICTION, F.lit(None).cast("double"))
-    if not train.isEmpty():
-        save_model(fit_model(usable, train, **tree_params), model_path)
+    try:
+        can_learn = not train.isEmpty()
+        if can_learn:
+            save_model(fit_model(usable, train, **tree_params), model_path)
+    finally:
+        usable.unpersist()
+    if can_learn:
         is_test = (F.col("split") == "test") & ~has_bad_feature()
         rows = predict(load_model(model_path), split.where(is_test)).unionByName(rows.where(~is_test))
     rows = rows.withColumn("_test", F.col("split") == "test")
