@@ -65,7 +65,7 @@ def known_matrices(history: DataFrame, utilization: DataFrame, interruptions: Da
     Only days are taken whose whole horizon lies before the month, and only aircraft with an unscheduled
     interruption reported by then. Utilization has no load time and is used whole.
     """
-    starts = F.array(*[F.lit(m).cast("date") for m in months])
+    starts = F.array(*[F.lit(m) for m in months]).cast("array<date>")
     began = lambda m: m.cast("timestamp_ntz")
     holds = F.filter(starts, lambda m: (F.col("known_from") <= began(m)) & (F.date_add("timeid", horizon) < m)
                      & F.coalesce(F.col("known_until") > began(m), F.lit(True)))
