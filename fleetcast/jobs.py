@@ -682,9 +682,10 @@ FROM w LEFT JOIN l USING (aircraftid, timeid)
 def sensor_mean_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every state of each aircraft-day's sensor mean, in a table to which each month's deliveries are added."""
     path = new_workspace(spark, "mean-history")
-    files, month = T.sensor_files(spark, folder), F.trunc("delivered_at", "month")
-    for run in sorted(r[0] for r in files.select(month.cast("string")).distinct().collect()):
-        INC.record_deliveries(spark, path, T.sensor_readings(spark, folder), files.where(month == F.lit(run).cast("date")))
+    files, month = T.sensor_files(spark, folder), F.trunc("delivered_at", "month").cast("string")
+    lines = INC.lines_by_run(T.sensor_readings(spark, folder), files, month, new_workspace(spark, "delivered-lines"))
+    for run in sorted(r[0] for r in files.select(month).distinct().collect()):
+        INC.record_deliveries(spark, path, lines.where(F.col("run") == run).drop("run"), files.where(month == run))
     return INC.read_mean_history(spark, path)
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType, DoubleType, LongType, StringType, StructField, StructType, TimestampNTZType,
@@ -57,6 +57,17 @@ def replace_keys(
 
 # ---- landing sensor files exactly once ------------------------------------------------------
 
+def lines_by_run(readings: DataFrame, files: DataFrame, run: Column, path: str) -> DataFrame:
+    """The readings of the delivered ``files``, stored in the new folder ``path`` by the run that takes them.
+
+    ``run`` gives each file's run as text. Readings are joined with their files once, and each run then
+    reads its own lines only, so the work does not grow with the number of runs.
+    """
+    lines = readings.join(files.select("file_name", run.alias("run")).distinct(), "file_name")
+    lines.write.partitionBy("run").parquet(path)
+    return readings.sparkSession.read.schema(lines.schema).parquet(path)
+
+
 LOG_SCHEMA = "file_name STRING, attempt STRING, run STRING"
 
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetcast.functions.columns import local_time
+from fleetcast import jobs
 from fleetcast.plans import incremental as INC
 from fleetcast.plans.matrix import training_matrix
 from fleetcast.sources import versioned
@@ -114,6 +115,25 @@ def test_matrix_csv_rejects_other_headers(spark, scratch):
         read_matrix_csv(spark, f"{scratch}/bad").collect()
 
 
+def test_each_month_of_the_history_is_given_its_own_lines_only(spark, scratch, monkeypatch):
+    # Made-up readings of three files, the last of which was never delivered.
+    names = ["F1_XY-AAA.csv", "F2_XY-AAA.csv", "F3_XY-AAA.csv"]
+    readings = spark.createDataFrame([(n, "2024-01-01 10:00:00", "1") for n in names] * 2, "file_name string, date string, value string")
+    files = spark.createDataFrame([(n, "date;value", dt.datetime(2024, 1 + i, 5)) for i, n in enumerate(names[:2])],
+                                  "file_name string, header string, delivered_at timestamp_ntz")
+    readings.write.parquet(f"{scratch}/sensor_readings.parquet")
+    files.write.parquet(f"{scratch}/sensor_files.parquet")
+    given, record = [], INC.record_deliveries
+
+    def watched(spark, path, lines, delivered):
+        given.append(sorted(r.file_name for r in lines.collect()))
+        record(spark, path, lines, delivered)
+
+    monkeypatch.setattr(INC, "record_deliveries", watched)
+    assert sorted(r.readings for r in jobs.sensor_mean_history(spark, scratch).collect()) == [2, 4]
+    assert given == [[names[0]] * 2, [names[1]] * 2]
+
+
 def test_landing_is_exactly_once_whatever_the_cuts(spark, scratch):
     names = [f"F{i}_XY-AAA.csv" for i in range(6)]
     readings = spark.createDataFrame(
