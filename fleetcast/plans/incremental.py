@@ -133,9 +133,12 @@ def touched_keys(lines: DataFrame) -> DataFrame:
 
 
 def features_for_keys(landed: DataFrame, utilization: DataFrame, keys: DataFrame) -> DataFrame:
-    """Distinct feature rows of the given keys, from all landed lines of those keys."""
-    lines = landed.where(F.col("timeid").isNotNull()).join(keys, KEY, "left_semi")
-    daily = lines.groupBy(*KEY).agg(F.avg("value").alias("sensorvalue"))
+    """Distinct feature rows of the given keys, from all landed lines of those keys.
+
+    Lines are reduced to one row per aircraft-day before anything is joined.
+    """
+    lines = landed.where(F.col("timeid").isNotNull())
+    daily = lines.groupBy(*KEY).agg(F.avg("value").alias("sensorvalue")).join(keys, KEY, "left_semi")
     kpis = daily_kpis(utilization).join(keys, KEY, "left_semi")
     return daily.join(kpis, KEY).select(*KEY, *KPIS, "sensorvalue").distinct()
 

@@ -134,6 +134,20 @@ def test_each_month_of_the_history_is_given_its_own_lines_only(spark, scratch, m
     assert given == [[names[0]] * 2, [names[1]] * 2]
 
 
+def test_features_reduce_lines_before_they_are_joined(spark):
+    landed = spark.sql("SELECT 'XY-AAA' aircraftid, DATE'2024-01-01' timeid, double(id) value FROM range(4)")
+    kpis = spark.sql("SELECT 'XY-AAA' aircraftid, DATE'2024-01-01' timeid, 1D flighthours, 2D flightcycles, 3D delayedminutes")
+    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables too large to send to every task
+    try:
+        found = INC.features_for_keys(landed, kpis, kpis.select("aircraftid", "timeid"))
+        plan = found._jdf.queryExecution().optimizedPlan().toString()
+        assert "avg(" in plan and plan.index("Join LeftSemi") < plan.index("avg(")
+        assert [r.sensorvalue for r in found.collect()] == [1.5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", size)
+
+
 def test_landing_is_exactly_once_whatever_the_cuts(spark, scratch):
     names = [f"F{i}_XY-AAA.csv" for i in range(6)]
     readings = spark.createDataFrame(
