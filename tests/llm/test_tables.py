@@ -8,14 +8,17 @@ import math
 import random
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fleetcast.llm import mixing, near_duplicates, nearest, quality, web_archive
+from fleetcast.llm import mixing, near_duplicates, nearest, quality, similar_lines, web_archive
 from fleetcast.llm.lines import remove_repeated_lines
+from fleetcast.sources.storage import checkpoint_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -296,4 +299,37 @@ def test_repeated_lines_equal_a_search_of_all_pairs(spark):
         seen.add(root(line))
     want = {i: "\n".join(x for k, x in enumerate(t.split("\n")) if k not in gone.get(i, ())) for i, t in enumerate(texts)}
     assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == want
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs, find=similar_lines.repeated_lines).collect()} == want
     assert sum(map(len, gone.values())) > 120
+
+
+def test_dropping_repeated_lines_stores_less_than_the_text(spark):
+    lines = [prose(2000 + i, 40) for i in range(3000)]
+    texts = ["\n".join(lines[i:i + 10]) for i in range(0, 3000, 10)] + [lines[0]]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], DOCS).coalesce(1)
+    stored = lambda: sum(p.stat().st_size for p in Path(checkpoint_root(spark).removeprefix("file:")).rglob("*.parquet"))
+    before = stored()
+    assert corpus_pipeline.drop_repeated_lines(spark, docs, "").count() == 300
+    assert stored() - before < sum(map(len, texts)) / 2
+
+
+def test_large_buckets_of_lines_are_compared_in_parts(spark):
+    line = prose(7, 40)
+    rows = [(i, f"{line} {i % 90}") for i in range(100)] + [(100 + i, prose(300 + i, 40)) for i in range(20)]
+    keys = spark.createDataFrame(rows, "id long, line string").mapInArrow(similar_lines.line_keys, similar_lines.KEYS)
+    whole, parts = similar_lines.bucket_members(keys), similar_lines.bucket_members(keys, most=16)
+    assert {r.id for r in parts.collect()} == {r.id for r in whole.collect()} == set(range(100))
+    met = parts.join(parts.select("bucket", F.col("id").alias("with")), "bucket").select("id", "with").distinct()
+    assert met.count() == 100 * 100
+
+
+def test_every_slightly_changed_line_meets_its_original(spark):
+    draw, rows = random.Random(9), []
+    for i in range(0, 800, 2):
+        line = prose(5000 + i, 40)
+        changed = list(line)
+        for _ in range(3):
+            changed[draw.randrange(len(line))] = "z"
+        rows += [(i, line), (i + 1, "".join(changed))]
+    keys = spark.createDataFrame(rows, "id long, line string").mapInArrow(similar_lines.line_keys, similar_lines.KEYS)
+    assert {r.id for r in similar_lines.bucket_members(keys).collect()} == set(range(800))
