@@ -77,7 +77,9 @@ def test_scan_reads_quotes_and_byte_order_marks_as_spark_does(spark, scratch):
 def test_files_are_scanned_once_without_a_shuffle(spark, scratch):
     write_files(scratch, FILES)
     plan = read_sensor_files(spark, scratch)._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("FileScan") == 1 and "Exchange" not in plan and "Join" not in plan
+    # Only names are dealt over the tasks, below the one step that reads files; the driver lists none.
+    above, below = plan.split("MapInArrow _read_files")
+    assert "Exchange" not in above and below.count("Exchange") == 1 and "Join" not in plan and "FileScan" not in plan
 
 
 def test_matrix_is_built_from_files(spark, scratch):
@@ -94,6 +96,9 @@ def test_scan_of_one_aircraft_skips_other_files(spark, scratch):
     df = read_aircraft_files(spark, scratch, "XY-BBB")
     assert [r.value for r in df.collect()] == ["ERR"]
     assert all("XY-BBB" in f for f in df.inputFiles())
+    # A bad header fails the job if its file is read.
+    write_files(scratch, {"AAABBB_20240105_0800_1_XY-AAA.csv": "neither\n1\n"})
+    assert [r.value for r in read_aircraft_files(spark, scratch, "XY-BBB").collect()] == ["ERR"]
     assert read_aircraft_files(spark, scratch, "XY-ZZZ").count() == 0
 
 
