@@ -6,6 +6,7 @@ All rows are made up for the tests.
 import hashlib
 import math
 import random
+import time
 from collections import Counter
 from fractions import Fraction
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from fleetcast.llm import mixing, near_duplicates, nearest, quality, similar_lines, web_archive
+from fleetcast.llm.common import saved
 from fleetcast.llm.lines import remove_repeated_lines
 from fleetcast.sources.storage import checkpoint_root
 
@@ -333,3 +335,29 @@ def test_every_slightly_changed_line_meets_its_original(spark):
         rows += [(i, line), (i + 1, "".join(changed))]
     keys = spark.createDataFrame(rows, "id long, line string").mapInArrow(similar_lines.line_keys, similar_lines.KEYS)
     assert {r.id for r in similar_lines.bucket_members(keys).collect()} == set(range(800))
+
+
+def test_shuffled_data_goes_when_a_scratch_table_is_written(spark):
+    def shuffled():
+        return spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles() \
+            .mkString(" ").count("/shuffle_")
+
+    before = shuffled()
+    table = saved(spark.range(5000).groupBy((F.col("id") % 4000).alias("k")).count(), "counts")
+    # Spark removes the files in the background.
+    end = time.monotonic() + 10
+    while shuffled() > before and time.monotonic() < end:
+        time.sleep(0.1)
+    assert shuffled() <= before and table.count() == 4000
+
+
+def test_pipeline_drops_lines_without_python_in_tasks(spark, monkeypatch):
+    rows = [(k, f"line {k} is all its own {k * k}\nthis footer stands on each and every page", 60) for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+
+    def fail(*_):
+        raise AssertionError("Python runs in tasks")
+
+    monkeypatch.setattr(type(docs), "mapInArrow", fail)
+    found = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_lines(spark, docs, "").collect()}
+    assert found == {k: text if k == 0 else text.split("\n")[0] for k, text, _ in rows}
